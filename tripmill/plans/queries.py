@@ -19,7 +19,7 @@ from tripmill.plans.flow import TripFlow
 from tripmill.plans.layers import (GOLD_LOCATIONS, GOLD_VENDORS, SILVER_INVALID, SILVER_VALID,
                                    Layers, full_refresh_from_dir)
 from tripmill.schema import GREEN_COLUMNS, TRIP_KEY, VENDORS_SCHEMA, YELLOW_COLUMNS
-from tripmill.sources import sinks, storage
+from tripmill.sources import csv_lines, feeds, sinks, storage
 
 
 def _flow(spark: SparkSession, source_dir: str) -> TripFlow:
@@ -293,3 +293,29 @@ def layer_overwrite(spark: SparkSession, source_dir: str) -> DataFrame:
     sinks.write_parquet(flow.merged, path, mode="overwrite")
     return sinks.read_parquet(spark, path)
 
+
+
+# Raw CSV lines of separate feed files --------------------------------------------
+
+def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return spark.read.parquet(feeds.feed_lines_path(source_dir))
+
+
+def csv_feed_parse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every record of every raw file in long form: one row per header column."""
+    return csv_lines.parse_long(_lines(spark, source_dir))
+
+
+def csv_layout_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per raw file: detected layout and counts of data, blank, short and long lines."""
+    return csv_lines.layout_audit(_lines(spark, source_dir))
+
+
+def csv_malformed_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw lines whose field count differs from their file's header."""
+    return csv_lines.malformed_lines(_lines(spark, source_dir))
+
+
+def feed_lines_conform(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records of every raw file, parsed by its own header, on the canonical text columns."""
+    return csv_lines.conform_lines(_lines(spark, source_dir))

@@ -325,3 +325,86 @@ UNION ALL SELECT 'gold/locations',
     (SELECT count(*) FROM (SELECT PickUpLocationId FROM deduped GROUP BY 1))
   + (SELECT count(*) FROM (SELECT DropOffLocationId FROM deduped GROUP BY 1))
 UNION ALL SELECT 'gold/vendors', (SELECT count(*) FROM (SELECT VendorId FROM deduped GROUP BY 1))"""
+
+
+# Raw CSV lines: split at commas outside double quotes (commas inside quoted
+# parts are protected with chr(1) first), unquote, empty -> NULL.
+_YELLOW_SORTED = sorted(c.lower() for c in (
+    "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count",
+    "trip_distance", "RatecodeID", "store_and_fwd_flag", "PULocationID", "DOLocationID",
+    "payment_type", "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
+    "improvement_surcharge", "total_amount", "congestion_surcharge"))
+_GREEN_SORTED = sorted(c.lower() for c in (
+    "VendorID", "lpep_pickup_datetime", "lpep_dropoff_datetime", "store_and_fwd_flag",
+    "RatecodeID", "PULocationID", "DOLocationID", "passenger_count", "trip_distance",
+    "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "ehail_fee",
+    "improvement_surcharge", "total_amount", "payment_type", "trip_type",
+    "congestion_surcharge"))
+
+
+def _list(values) -> str:
+    return "[" + ", ".join(f"'{v}'" for v in values) + "]"
+
+
+_FIELDS = (
+    "list_transform(string_split(array_to_string(list_transform(string_split(line, chr(34)), "
+    "lambda p, i: CASE WHEN i % 2 = 0 THEN replace(p, ',', chr(1)) ELSE p END), chr(34)), ','), "
+    "lambda f: nullif(replace(CASE WHEN length(f) >= 2 AND starts_with(f, chr(34)) "
+    "AND ends_with(f, chr(34)) THEN f[2:-2] ELSE f END, chr(1), ','), ''))"
+)
+
+WITH_RECORDS = f"""WITH
+lines_parsed AS (
+  SELECT file_name, line_no, line, {_FIELDS} AS fields FROM feed_lines
+), heads AS (
+  SELECT file_name, fields AS header, len(fields) AS expected_count,
+         CASE WHEN list_sort(list_transform(fields, lambda h: lower(h))) = {_list(_YELLOW_SORTED)} THEN 'yellow'
+              WHEN list_sort(list_transform(fields, lambda h: lower(h))) = {_list(_GREEN_SORTED)} THEN 'green'
+              ELSE 'unknown' END AS layout
+  FROM lines_parsed WHERE line_no = 1
+), recs AS (
+  SELECT r.file_name, r.line_no, r.line, r.fields, len(r.fields) AS field_count,
+         h.header, h.expected_count, h.layout
+  FROM lines_parsed r JOIN heads h USING (file_name)
+  WHERE r.line_no > 1 AND r.line <> ''
+)"""
+
+CSV_FEED_PARSE_SQL = WITH_RECORDS + """
+SELECT file_name, line_no, header[i] AS column_name, fields[i] AS value
+FROM recs, LATERAL (SELECT unnest(range(1, expected_count + 1)) AS i)"""
+
+CSV_LAYOUT_AUDIT_SQL = WITH_RECORDS + """
+SELECT h.file_name, h.layout,
+       count(*) FILTER (WHERE l.line_no > 1 AND l.line <> '') AS data_rows,
+       count(*) FILTER (WHERE l.line_no > 1 AND l.line = '') AS blank_lines,
+       count(*) FILTER (WHERE l.line_no > 1 AND l.line <> '' AND len(l.fields) < h.expected_count) AS short_rows,
+       count(*) FILTER (WHERE l.line_no > 1 AND l.line <> '' AND len(l.fields) > h.expected_count) AS long_rows
+FROM heads h JOIN lines_parsed l USING (file_name)
+GROUP BY h.file_name, h.layout"""
+
+CSV_MALFORMED_LINES_SQL = WITH_RECORDS + """
+SELECT file_name, line_no, line, CAST(field_count AS INTEGER) AS field_count,
+       CAST(expected_count AS INTEGER) AS expected_count
+FROM recs WHERE field_count <> expected_count"""
+
+
+def _pos(*names: str) -> str:
+    parts = [f"coalesce(list_position(list_transform(header, lambda h: lower(h)), '{n}'), 0)" for n in names]
+    return parts[0] if len(parts) == 1 else f"greatest({', '.join(parts)})"
+
+
+_LINE_SOURCES = {
+    "VendorId": ("vendorid",),
+    "PickUpDateTime": ("lpep_pickup_datetime", "tpep_pickup_datetime"),
+    "DropOffDateTime": ("lpep_dropoff_datetime", "tpep_dropoff_datetime"),
+    "PickUpLocationId": ("pulocationid",),
+    "DropOffLocationId": ("dolocationid",),
+    "PassengerCount": ("passenger_count",),
+    "TripDistance": ("trip_distance",),
+    "TipAmount": ("tip_amount",),
+    "TotalAmount": ("total_amount",),
+}
+
+FEED_LINES_CONFORM_SQL = WITH_RECORDS + "\nSELECT file_name, CAST(line_no AS INTEGER) AS line_no, " + ", ".join(
+    f"CASE WHEN {_pos(*src)} > 0 THEN fields[{_pos(*src)}] END AS {c}" for c, src in _LINE_SOURCES.items()
+) + "\nFROM recs WHERE layout <> 'unknown'"
