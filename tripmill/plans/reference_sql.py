@@ -408,3 +408,8 @@ _LINE_SOURCES = {
 FEED_LINES_CONFORM_SQL = WITH_RECORDS + "\nSELECT file_name, CAST(line_no AS INTEGER) AS line_no, " + ", ".join(
     f"CASE WHEN {_pos(*src)} > 0 THEN fields[{_pos(*src)}] END AS {c}" for c, src in _LINE_SOURCES.items()
 ) + "\nFROM recs WHERE layout <> 'unknown'"
+
+SILVER_MANIFEST_SQL = WITH_DEDUPED + """
+SELECT 'silver/valid' AS dataset, (SELECT count(*) FROM valid) AS row_count
+UNION ALL SELECT 'silver/invalid', (SELECT count(*) FROM parsed WHERE NOT is_valid)
+UNION ALL SELECT 'silver/deduped', (SELECT count(*) FROM deduped)"""

@@ -1,0 +1,124 @@
+"""Gold reports kept current from upserts, without rescanning the trips.
+
+A report's state is, per group, the row count and the exact decimal sum and
+non-NULL count of each measure. Sums and counts can be retracted, so an
+upsert that replaces ``old`` rows by ``new`` rows changes the state by
+``aggregate(new) - aggregate(old)``: a replaced duplicate stops counting the
+moment its better copy lands. Each epoch writes a complete new version of the
+(small: one row per group) state under ``epoch=<n>``; replaying an epoch
+rewrites the same version from the previous one, so it is idempotent.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tripmill.schema import LOCATIONS_SCHEMA, VENDORS_SCHEMA
+
+SUM_TYPE = "decimal(38,2)"
+
+
+@dataclass(frozen=True)
+class StateSpec:
+    """One aggregate state: its grouping column and measured columns."""
+
+    name: str
+    group: str
+    measures: Sequence[str]
+
+
+VENDORS = StateSpec("vendors", "VendorId", ("TotalAmount", "TipAmount"))
+PICKUPS = StateSpec("pickups", "PickUpLocationId", ("TotalAmount", "TipAmount", "TripDistance"))
+DROPOFFS = StateSpec("dropoffs", "DropOffLocationId", ("TripDistance",))
+SPECS = (VENDORS, PICKUPS, DROPOFFS)
+
+
+def _partials(spec: StateSpec, rows: DataFrame, sign: int) -> DataFrame:
+    aggs = [(F.count(F.lit(1)) * sign).alias("n")]
+    for m in spec.measures:
+        aggs.append((F.coalesce(F.sum(m), F.lit(0)) * sign).cast(SUM_TYPE).alias(f"sum_{m}"))
+        aggs.append((F.count(m) * sign).alias(f"cnt_{m}"))
+    return rows.groupBy(spec.group).agg(*aggs)
+
+
+def _combine(spec: StateSpec, parts: DataFrame) -> DataFrame:
+    aggs = [F.sum("n").alias("n")]
+    for m in spec.measures:
+        aggs.append(F.sum(f"sum_{m}").cast(SUM_TYPE).alias(f"sum_{m}"))
+        aggs.append(F.sum(f"cnt_{m}").alias(f"cnt_{m}"))
+    return parts.groupBy(spec.group).agg(*aggs).where(F.col("n") > 0)
+
+
+def _total(spec_measure: str) -> Column:
+    return F.when(F.col(f"cnt_{spec_measure}") > 0, F.col(f"sum_{spec_measure}").cast("double"))
+
+
+def _mean(spec_measure: str) -> Column:
+    return F.when(F.col(f"cnt_{spec_measure}") > 0,
+                  F.col(f"sum_{spec_measure}").cast("double") / F.col(f"cnt_{spec_measure}"))
+
+
+@dataclass(frozen=True)
+class GoldState:
+    """Versioned aggregate states under ``<root>``."""
+
+    spark: SparkSession
+    root: str
+
+    def _base(self, spec: StateSpec) -> str:
+        return f"{self.root.rstrip('/')}/{spec.name}"
+
+    def _latest_epoch(self, spec: StateSpec, before: int | None = None) -> int | None:
+        try:
+            versions = self.spark.read.parquet(self._base(spec)).select("epoch").distinct()
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+                return None
+            raise
+        if before is not None:
+            versions = versions.where(F.col("epoch") < before)
+        return versions.agg(F.max("epoch")).first()[0]
+
+    def state(self, spec: StateSpec, before: int | None = None) -> DataFrame | None:
+        epoch = self._latest_epoch(spec, before)
+        if epoch is None:
+            return None
+        return self.spark.read.parquet(f"{self._base(spec)}/epoch={epoch}")
+
+    def apply(self, old: DataFrame, new: DataFrame, epoch: int) -> None:
+        """Fold the replacement of ``old`` rows by ``new`` rows into every state."""
+        for spec in SPECS:
+            parts = _partials(spec, new, 1).unionByName(_partials(spec, old, -1))
+            previous = self.state(spec, before=epoch)
+            if previous is not None:
+                parts = parts.unionByName(previous)
+            nxt = _combine(spec, parts)
+            nxt.coalesce(1).write.mode("overwrite").parquet(f"{self._base(spec)}/epoch={epoch}")
+
+    def vendor_report(self) -> DataFrame:
+        s = self.state(VENDORS)
+        if s is None:
+            return self.spark.createDataFrame([], VENDORS_SCHEMA)
+        return s.select("VendorId", _total("TotalAmount").alias("TotalFares"),
+                        _total("TipAmount").alias("TotalTips"),
+                        _mean("TotalAmount").alias("AverageFare"),
+                        _mean("TipAmount").alias("AverageTips"))
+
+    def location_report(self) -> DataFrame:
+        p, d = self.state(PICKUPS), self.state(DROPOFFS)
+        if p is None or d is None:
+            return self.spark.createDataFrame([], LOCATIONS_SCHEMA)
+        pickups = p.select(F.col("PickUpLocationId").alias("LocationId"),
+                           _total("TotalAmount").alias("TotalFares"),
+                           _total("TipAmount").alias("TotalTips"),
+                           _mean("TripDistance").alias("AverageDistance"),
+                           F.lit("PickUp").alias("LocationType"))
+        dropoffs = d.select(F.col("DropOffLocationId").alias("LocationId"),
+                            F.lit(0.0).alias("TotalFares"), F.lit(0.0).alias("TotalTips"),
+                            _mean("TripDistance").alias("AverageDistance"),
+                            F.lit("DropOff").alias("LocationType"))
+        return pickups.unionByName(dropoffs)

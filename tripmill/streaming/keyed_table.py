@@ -1,0 +1,123 @@
+"""A Parquet table with one row per key that micro-batches upsert into.
+
+Rows are spread over a fixed number of hash buckets of the key, stored as
+``_bucket=<n>`` partitions. An upsert rewrites only the buckets its keys fall
+in, so its cost follows the batch, not the table.
+
+Each upsert is staged, then applied, and both steps are idempotent, so a
+micro-batch that is replayed after a failure gives the same table:
+
+1. *stage* (skipped when already complete for this epoch): store the new rows,
+   the current rows they replace, and the merged content of every touched
+   bucket under ``<staging>/epoch=<n>``; write a completion marker last;
+2. *apply*: replace the touched bucket partitions of the table with the
+   staged content (dynamic partition overwrite).
+
+Staging lives outside the table path, so no write ever reads its own target.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BUCKET = "_bucket"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception as err:
+        text = str(err)
+        if "PATH_NOT_FOUND" in text or "UNABLE_TO_INFER_SCHEMA" in text:
+            return False
+        raise
+
+
+@dataclass(frozen=True)
+class StagedUpsert:
+    """Where one epoch's staged upsert lives."""
+
+    path: str
+
+    @property
+    def new(self) -> str:
+        return f"{self.path}/new"
+
+    @property
+    def old(self) -> str:
+        return f"{self.path}/old"
+
+    @property
+    def rows(self) -> str:
+        return f"{self.path}/rows"
+
+    @property
+    def marker(self) -> str:
+        return f"{self.path}/complete"
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """One row per ``key`` at ``path``; upserts staged under ``staging``."""
+
+    spark: SparkSession
+    path: str
+    staging: str
+    key: Sequence[str]
+    buckets: int = 64
+
+    def _with_bucket(self, df: DataFrame) -> DataFrame:
+        h = F.xxhash64(*[F.col(k) for k in self.key])
+        return df.withColumn(BUCKET, F.pmod(h, F.lit(self.buckets)).cast("int"))
+
+    def _key_match(self, left: DataFrame, right: DataFrame):
+        cond = F.lit(True)
+        for k in self.key:
+            cond = cond & left[k].eqNullSafe(right[k])
+        return cond
+
+    def exists(self) -> bool:
+        return _exists(self.spark, self.path)
+
+    def read(self) -> DataFrame:
+        """The table's rows, without the bucket column."""
+        return self.spark.read.parquet(self.path).drop(BUCKET)
+
+    def stage(self, updates: DataFrame, epoch: int) -> StagedUpsert:
+        """Stage the upsert of ``updates`` (at most one row per key) for ``epoch``."""
+        staged = StagedUpsert(f"{self.staging.rstrip('/')}/epoch={epoch}")
+        if _exists(self.spark, staged.marker):
+            return staged
+        self._with_bucket(updates).write.mode("overwrite").parquet(staged.new)
+        new = self.spark.read.parquet(staged.new)
+        # At most `buckets` small integers: a bounded list, used for partition pruning.
+        touched = [r[0] for r in new.select(BUCKET).distinct().collect()]
+        if touched and self.exists():
+            current = self.spark.read.parquet(self.path).where(F.col(BUCKET).isin(touched))
+            keys = new.select(*self.key)
+            c, n = current.alias("c"), keys.alias("n")
+            old = c.join(n, self._key_match(c, n), "left_semi")
+            kept = c.join(n, self._key_match(c, n), "left_anti")
+        else:
+            old = new.limit(0)
+            kept = new.limit(0)
+        old.write.mode("overwrite").parquet(staged.old)
+        kept.unionByName(new).write.mode("overwrite").partitionBy(BUCKET).parquet(staged.rows)
+        self.spark.range(1).select(F.lit(epoch).alias("epoch")).write.mode("overwrite").parquet(staged.marker)
+        return staged
+
+    def apply(self, staged: StagedUpsert) -> None:
+        """Replace the touched buckets with the staged content."""
+        rows = self.spark.read.parquet(staged.rows)
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET).parquet(self.path))
+
+    def upsert(self, updates: DataFrame, epoch: int) -> StagedUpsert:
+        staged = self.stage(updates, epoch)
+        self.apply(staged)
+        return staged
