@@ -33,9 +33,22 @@ def test_scan_reads_only_needed_columns(spark, data_root):
         assert len(names) == 9
 
 
+def exchanges(df) -> int:
+    return len(re.findall(r"\(\d+\) Exchange\n", plan_text(df)))
+
+
 def test_dedupe_is_one_shuffle(spark, data_root):
     flow = TripFlow.from_dir(spark, f"{data_root}/sf0.001")
-    assert len(re.findall(r"\(\d+\) Exchange\n", plan_text(flow.deduped))) == 1
+    assert exchanges(flow.deduped) - exchanges(flow.valid) == 1
+
+
+def test_narrow_source_is_spread_wide_source_is_not(spark, data_root):
+    from tripmill.operators.partitioning import partition_count, spread
+    flow = TripFlow.from_dir(spark, f"{data_root}/sf0.001")
+    narrow = flow.merged
+    assert partition_count(spread(narrow, 16)) == 16
+    wide = narrow.repartition(32)
+    assert spread(wide, 16) is wide
 
 
 def test_reports_combine_before_shuffle(spark, data_root):

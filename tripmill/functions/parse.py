@@ -1,9 +1,10 @@
 """Column expressions that turn canonical trip text into typed values.
 
 Each parser returns NULL for NULL or unparseable text and never raises, in
-ANSI mode or not: the text is first matched against an explicit pattern, then
-cast with ``try_cast``. All of it is built-in Spark SQL, so it stays inside
-whole-stage code generation.
+ANSI mode or not: the text is first matched against an explicit pattern
+(which allows outer white space), then cast with ``try_cast`` (which trims
+it). All of it is built-in Spark SQL, so it stays inside whole-stage code
+generation, and each field costs one pattern match and one cast.
 
 Parsing rules (applied after removing outer white space):
 
@@ -26,12 +27,13 @@ from tripmill.schema import CANONICAL_COLUMNS, MONEY
 
 # Characters removed from both ends of a field before parsing.
 OUTER_WHITESPACE = " \t\r\n"
+_WS = "[ \\t\\r\\n]*"
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.0+)?$"
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]{0,2})?$"
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# Shapes of the accepted texts; outer white space is allowed around each.
+NUMBER_PATTERN = f"^{_WS}[+-]?[0-9]+(\\.[0-9]+)?{_WS}$"
+WHOLE_NUMBER_PATTERN = f"^{_WS}[+-]?[0-9]+(\\.0+)?{_WS}$"
+DECIMAL_PATTERN = f"^{_WS}-?[0-9]+(\\.[0-9]{{0,2}})?{_WS}$"
+TIMESTAMP_PATTERN = f"^{_WS}[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}{_WS}$"
 
 # Which parser each canonical column uses.
 COLUMN_KINDS = {
@@ -57,28 +59,32 @@ def clean(c: str | Column) -> Column:
 
 
 def _when_matches(c: str | Column, pattern: str, value: Column) -> Column:
-    return F.when(clean(c).rlike(pattern), value)
+    return F.when(_col(c).rlike(pattern), value)
 
 
 def parse_integer(c: str | Column) -> Column:
-    """Integer text to ``int``; NULL when absent, malformed or out of range."""
-    return _when_matches(c, INTEGER_PATTERN, clean(c).try_cast("int"))
+    """Integer text to ``int``; NULL when absent, malformed or out of range.
+
+    ``try_cast`` to ``int`` accepts exactly an optional sign and ASCII digits
+    within range, after trimming outer white space, so no pattern is needed.
+    """
+    return _col(c).try_cast("int")
 
 
 def parse_whole_number(c: str | Column) -> Column:
     """Whole-number text (a zero fraction allowed) to ``int``."""
-    digits = F.regexp_replace(clean(c), r"\.0+$", "")
-    return _when_matches(c, WHOLE_NUMBER_PATTERN, digits.try_cast("int"))
+    value = _col(c).try_cast(MONEY).try_cast("int")
+    return _when_matches(c, WHOLE_NUMBER_PATTERN, value)
 
 
 def parse_decimal(c: str | Column) -> Column:
     """Plain decimal text with at most two places to ``decimal(12,2)``."""
-    return _when_matches(c, DECIMAL_PATTERN, clean(c).try_cast(MONEY))
+    return _when_matches(c, DECIMAL_PATTERN, _col(c).try_cast(MONEY))
 
 
 def parse_timestamp(c: str | Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text to a wall-clock ``timestamp_ntz``."""
-    return _when_matches(c, TIMESTAMP_PATTERN, clean(c).try_cast("timestamp_ntz"))
+    return _when_matches(c, TIMESTAMP_PATTERN, _col(c).try_cast("timestamp_ntz"))
 
 
 PARSERS = {
@@ -132,8 +138,8 @@ def invalid_reason() -> Column:
     whole = parse_whole_number(pc)
     return (
         F.when(pc.isNull() | (clean(pc) == ""), F.lit("passenger_missing"))
-        .when(~clean(pc).rlike(NUMBER_PATTERN), F.lit("passenger_unparseable"))
-        .when(~clean(pc).rlike(WHOLE_NUMBER_PATTERN), F.lit("passenger_fractional"))
+        .when(~pc.rlike(NUMBER_PATTERN), F.lit("passenger_unparseable"))
+        .when(~pc.rlike(WHOLE_NUMBER_PATTERN), F.lit("passenger_fractional"))
         .when(whole.isNull(), F.lit("passenger_unparseable"))
         .when(whole < 1, F.lit("passenger_below_one"))
         .when(~all_parse(others), F.lit("field_unparseable"))

@@ -1,0 +1,38 @@
+"""Matching a narrow source to the cluster's parallelism.
+
+Parquet is split by row group, so a source held in a few large files scans
+as a few tasks, and CPU-heavy work after the scan (text parsing) would then
+run on a few cores. :func:`spread` hash-distributes such a frame over the
+session's default parallelism; a frame that already has at least that many
+partitions, as any large input does, is returned untouched and costs nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def partition_count(df: DataFrame) -> int | None:
+    """Partitions the frame's plan will scan with, or None when it cannot be known."""
+    try:
+        return df.rdd.getNumPartitions()
+    except Exception:
+        return None
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` spread over at least ``min_partitions`` tasks (default: the session's parallelism).
+
+    Rows are placed by a hash of all their columns: deterministic on retry,
+    and even whatever the key skew, since identical rows are the only rows
+    that always meet. An explicit partition count keeps adaptive execution
+    from folding the tasks back together.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    current = partition_count(df)
+    if current is None or current >= target:
+        return df
+    return df.repartition(target, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))

@@ -35,15 +35,28 @@ def cast_trips(merged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return merged.select(*keep, *parse.typed_columns(), parse.all_parse().alias("parse_ok"))
 
 
+def select_rows(df: DataFrame, predicate: Column, columns: list[Column]) -> DataFrame:
+    """``columns`` of the rows where ``predicate`` is TRUE, computed in one projection.
+
+    Written as a generator (each row yields a one-element array when it
+    qualifies, nothing otherwise) rather than a filter under a projection:
+    the predicate and the output columns then share their common
+    subexpressions, so every field is parsed once, and no filter is pushed
+    below an earlier repartition into a narrower stage.
+    """
+    return df.select(F.inline(F.when(F.coalesce(predicate, F.lit(False)),
+                                     F.array(F.struct(*columns)))))
+
+
 def valid_trips(merged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Merged rows that pass validation, typed, with missing vendors set to 999."""
-    typed = filter_rows(merged, parse.is_valid()).select(*keep, *parse.typed_columns())
+    typed = select_rows(merged, parse.is_valid(), [F.col(k) for k in keep] + parse.typed_columns())
     return fill_nulls(typed, "VendorId", DEFAULT_VENDOR)
 
 
 def invalid_trips(merged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Merged rows that fail validation, with their nine original text values."""
-    return merged.where(~parse.is_valid()).select(*keep, *CANONICAL_COLUMNS)
+    return select_rows(merged, ~parse.is_valid(), [F.col(c) for c in (*keep, *CANONICAL_COLUMNS)])
 
 
 def invalid_reason_counts(invalid: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.operators import conform, dedupe, reports, validate
+from tripmill.operators.partitioning import spread
 from tripmill.schema import GREEN, YELLOW
 from tripmill.sources import feeds
 
@@ -53,17 +54,22 @@ class TripFlow:
 
     @cached_property
     def merged_tagged(self) -> DataFrame:
-        """The merged rows with a leading ``Feed`` tag ('Y' or 'G')."""
-        return conform.conform_and_merge(self.yellow, self.green, with_feed=True)
+        """The merged rows with a leading ``Feed`` tag ('Y' or 'G'), spread for parsing."""
+        return spread(conform.conform_and_merge(self.yellow, self.green, with_feed=True))
+
+    @cached_property
+    def to_parse(self) -> DataFrame:
+        """The merged rows, spread over the cluster when the source scans narrow."""
+        return spread(self.merged)
 
     # Silver: validate ----------------------------------------------------------
     @cached_property
     def valid(self) -> DataFrame:
-        return validate.valid_trips(self.merged)
+        return validate.valid_trips(self.to_parse)
 
     @cached_property
     def invalid(self) -> DataFrame:
-        return validate.invalid_trips(self.merged)
+        return validate.invalid_trips(self.to_parse)
 
     @cached_property
     def valid_tagged(self) -> DataFrame:

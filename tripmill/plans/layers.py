@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.operators import conform, dedupe, reports, validate
+from tripmill.operators.partitioning import spread
 from tripmill.schema import GREEN, LOCATIONS_SCHEMA, TEXT_SCHEMA, VENDORS_SCHEMA, YELLOW
 from tripmill.sources import feeds, sinks
 
@@ -85,6 +86,7 @@ class Layers:
 
     def silver_validate(self, merged: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Store valid trips (typed Parquet) and invalid ones (text CSV); return both."""
+        merged = spread(merged)
         sinks.write_parquet(validate.valid_trips(merged), self.path(SILVER_VALID), mode="overwrite")
         sinks.write_csv(validate.invalid_trips(merged), self.path(SILVER_INVALID), mode="overwrite")
         return self.read(SILVER_VALID), self.read(SILVER_INVALID)
