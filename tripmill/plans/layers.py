@@ -12,6 +12,9 @@ Layout under the root::
     silver/invalid                               CSV with header, original text
     gold/locations gold/vendors                  CSV with header
 
+Sources that scan narrower than the cluster (a few large files) are spread
+before they are written, so every stored layer is read back in parallel.
+
 A stopped run is recovered by running again: every dataset is rewritten in
 overwrite mode, so none keeps rows of the stopped run.
 """
@@ -73,15 +76,19 @@ class Layers:
     # Writing layers ------------------------------------------------------------
     def bronze_ingest(self, yellow_raw: DataFrame, green_raw: DataFrame) -> DataFrame:
         """Land each raw feed unchanged as Parquet; returns the manifest."""
-        sinks.write_parquet(yellow_raw, self.path(BRONZE_YELLOW), mode="overwrite")
-        sinks.write_parquet(green_raw, self.path(BRONZE_GREEN), mode="overwrite")
+        sinks.write_parquet(spread(yellow_raw), self.path(BRONZE_YELLOW), mode="overwrite")
+        sinks.write_parquet(spread(green_raw), self.path(BRONZE_GREEN), mode="overwrite")
         return self.manifest([BRONZE_YELLOW, BRONZE_GREEN])
 
     def silver_conform(self, yellow_raw: DataFrame, green_raw: DataFrame) -> DataFrame:
-        """Conform and stack both feeds; store and return the merged table."""
+        """Conform and stack both feeds; store and return the merged table.
+
+        The merged table is written at least as wide as the cluster, so the
+        parsing that reads it back runs on every core without a shuffle.
+        """
         merged = conform.merge_feeds(conform.conform_feed(yellow_raw, YELLOW),
                                      conform.conform_feed(green_raw, GREEN))
-        sinks.write_parquet(merged, self.path(SILVER_MERGED), mode="overwrite")
+        sinks.write_parquet(spread(merged), self.path(SILVER_MERGED), mode="overwrite")
         return self.read(SILVER_MERGED)
 
     def silver_validate(self, merged: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -248,22 +248,24 @@ def sampled_vendor_estimate(spark: SparkSession, source_dir: str, seed: int | No
 
 
 def gold_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cross-checks between layers, each as expected versus actual."""
+    """Cross-checks between the stored layers, each as expected versus actual.
+
+    The Silver tables are stored once under a fresh root and every check reads
+    them back, so each figure comes from the layer a consumer would read.
+    """
     flow = _flow(spark, source_dir)
+    layers = _layers(spark, "gold-reconciliation")
+    valid, invalid = layers.silver_validate(flow.merged)
+    deduped = layers.silver_dedupe(valid)
 
     def scalar(df: DataFrame, agg):
         return df.agg(agg).scalar()
 
     count = F.count(F.lit(1))
-    merged_rows = scalar(flow.merged, count)
-    valid_rows = scalar(flow.valid, count)
-    invalid_rows = scalar(flow.invalid, count)
-    distinct_keys = scalar(flow.valid.select(*TRIP_KEY).distinct(), count)
-    deduped_rows = scalar(flow.deduped, count)
-    pickups, vendors = flow.pickup_stats(), flow.vendor_report()
+    pickups, vendors = reports.pickup_stats(deduped), reports.vendor_report(deduped)
     return profiling.reconciliation(spark, [
-        ("split_complete", merged_rows, valid_rows + invalid_rows),
-        ("dedupe_within_valid", distinct_keys, deduped_rows),
+        ("split_complete", scalar(flow.merged, count), scalar(valid, count) + scalar(invalid, count)),
+        ("dedupe_within_valid", scalar(valid.select(*TRIP_KEY).distinct(), count), scalar(deduped, count)),
         ("fares_agree", scalar(pickups, F.sum("TotalFares")), scalar(vendors, F.sum("TotalFares"))),
         ("tips_agree", scalar(pickups, F.sum("TotalTips")), scalar(vendors, F.sum("TotalTips"))),
     ])

@@ -107,7 +107,9 @@ class KeyedTable:
             old = new.limit(0)
             kept = new.limit(0)
         old.write.mode("overwrite").parquet(staged.old)
-        kept.unionByName(new).write.mode("overwrite").partitionBy(BUCKET).parquet(staged.rows)
+        # One task per bucket writes it, so each touched bucket is one file.
+        (kept.unionByName(new).repartition(F.col(BUCKET))
+         .write.mode("overwrite").partitionBy(BUCKET).parquet(staged.rows))
         self.spark.range(1).select(F.lit(epoch).alias("epoch")).write.mode("overwrite").parquet(staged.marker)
         return staged
 
