@@ -4,9 +4,14 @@ A report's state is, per group, the row count and the exact decimal sum and
 non-NULL count of each measure. Sums and counts can be retracted, so an
 upsert that replaces ``old`` rows by ``new`` rows changes the state by
 ``aggregate(new) - aggregate(old)``: a replaced duplicate stops counting the
-moment its better copy lands. Each epoch writes a complete new version of the
-(small: one row per group) state under ``epoch=<n>``; replaying an epoch
-rewrites the same version from the previous one, so it is idempotent.
+moment its better copy lands.
+
+Each epoch writes a complete new version of the (small: one row per group)
+state, tagged with its epoch, into one of two slots chosen by epoch parity,
+building it from the other slot. Replaying an epoch rebuilds the same version
+from the same predecessor, so it is idempotent, and storage stays at two
+versions however long the stream runs. Readers take the slot with the larger
+epoch.
 """
 
 from __future__ import annotations
@@ -72,22 +77,29 @@ class GoldState:
     def _base(self, spec: StateSpec) -> str:
         return f"{self.root.rstrip('/')}/{spec.name}"
 
-    def _latest_epoch(self, spec: StateSpec, before: int | None = None) -> int | None:
+    def _slot(self, spec: StateSpec, slot: int) -> str:
+        return f"{self._base(spec)}/slot={slot}"
+
+    def _read_slot(self, spec: StateSpec, slot: int) -> tuple[int | None, DataFrame | None]:
+        path = self._slot(spec, slot)
         try:
-            versions = self.spark.read.parquet(self._base(spec)).select("epoch").distinct()
+            df = self.spark.read.parquet(path)
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return None
+                return None, None
             raise
-        if before is not None:
-            versions = versions.where(F.col("epoch") < before)
-        return versions.agg(F.max("epoch")).first()[0]
+        return df.agg(F.max("epoch")).first()[0], df
 
     def state(self, spec: StateSpec, before: int | None = None) -> DataFrame | None:
-        epoch = self._latest_epoch(spec, before)
-        if epoch is None:
-            return None
-        return self.spark.read.parquet(f"{self._base(spec)}/epoch={epoch}")
+        """The latest state version (older than ``before`` when given)."""
+        best_epoch, best = None, None
+        for slot in (0, 1):
+            epoch, df = self._read_slot(spec, slot)
+            if epoch is None or (before is not None and epoch >= before):
+                continue
+            if best_epoch is None or epoch > best_epoch:
+                best_epoch, best = epoch, df
+        return None if best is None else best.drop("epoch")
 
     def apply(self, old: DataFrame, new: DataFrame, epoch: int) -> None:
         """Fold the replacement of ``old`` rows by ``new`` rows into every state."""
@@ -96,8 +108,9 @@ class GoldState:
             previous = self.state(spec, before=epoch)
             if previous is not None:
                 parts = parts.unionByName(previous)
-            nxt = _combine(spec, parts)
-            nxt.coalesce(1).write.mode("overwrite").parquet(f"{self._base(spec)}/epoch={epoch}")
+            nxt = _combine(spec, parts).withColumn("epoch", F.lit(epoch).cast("long"))
+            # Materialise before overwriting: the predecessor lives in the other slot.
+            nxt.coalesce(1).write.mode("overwrite").parquet(self._slot(spec, epoch % 2))
 
     def vendor_report(self) -> DataFrame:
         s = self.state(VENDORS)

@@ -9,11 +9,15 @@ micro-batch that is replayed after a failure gives the same table:
 
 1. *stage* (skipped when already complete for this epoch): store the new rows,
    the current rows they replace, and the merged content of every touched
-   bucket under ``<staging>/epoch=<n>``; write a completion marker last;
+   bucket; write a completion marker holding the epoch last;
 2. *apply*: replace the touched bucket partitions of the table with the
    staged content (dynamic partition overwrite).
 
-Staging lives outside the table path, so no write ever reads its own target.
+Staging alternates between two slots (``slot=0`` and ``slot=1`` by epoch
+parity), so it never grows with the number of micro-batches: epoch ``n``
+overwrites the slot of epoch ``n - 2``, which was applied before epoch
+``n - 1`` started. Staging lives outside the table path, so no write ever
+reads its own target.
 """
 
 from __future__ import annotations
@@ -27,6 +31,13 @@ from pyspark.sql import functions as F
 BUCKET = "_bucket"
 
 
+def _marker_epoch(spark: SparkSession, path: str) -> int | None:
+    """The epoch recorded by a completion marker, or None when there is none."""
+    if not _exists(spark, path):
+        return None
+    return spark.read.parquet(path).agg(F.max("epoch")).first()[0]
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
@@ -90,9 +101,11 @@ class KeyedTable:
 
     def stage(self, updates: DataFrame, epoch: int) -> StagedUpsert:
         """Stage the upsert of ``updates`` (at most one row per key) for ``epoch``."""
-        staged = StagedUpsert(f"{self.staging.rstrip('/')}/epoch={epoch}")
-        if _exists(self.spark, staged.marker):
+        staged = StagedUpsert(f"{self.staging.rstrip('/')}/slot={epoch % 2}")
+        if _marker_epoch(self.spark, staged.marker) == epoch:
             return staged
+        # The slot's old marker names another epoch, so a stop from here on
+        # leaves a slot that the replay of this epoch rebuilds.
         self._with_bucket(updates).write.mode("overwrite").parquet(staged.new)
         new = self.spark.read.parquet(staged.new)
         # At most `buckets` small integers: a bounded list, used for partition pruning.
@@ -110,7 +123,8 @@ class KeyedTable:
         # One task per bucket writes it, so each touched bucket is one file.
         (kept.unionByName(new).repartition(F.col(BUCKET))
          .write.mode("overwrite").partitionBy(BUCKET).parquet(staged.rows))
-        self.spark.range(1).select(F.lit(epoch).alias("epoch")).write.mode("overwrite").parquet(staged.marker)
+        (self.spark.range(1).select(F.lit(epoch).cast("long").alias("epoch"))
+         .write.mode("overwrite").parquet(staged.marker))
         return staged
 
     def apply(self, staged: StagedUpsert) -> None:
