@@ -1,23 +1,25 @@
 """Gold reports kept current from upserts, without rescanning the trips.
 
-A report's state is, per group, the row count and the exact decimal sum and
-non-NULL count of each measure. Sums and counts can be retracted, so an
-upsert that replaces ``old`` rows by ``new`` rows changes the state by
-``aggregate(new) - aggregate(old)``: a replaced duplicate stops counting the
-moment its better copy lands.
-
-Each epoch writes a complete new version of the (small: one row per group)
-state, tagged with its epoch, into one of two slots chosen by epoch parity,
-building it from the other slot. Replaying an epoch rebuilds the same version
-from the same predecessor, so it is idempotent, and storage stays at two
-versions however long the stream runs. Readers take the slot with the larger
-epoch.
+The state of the vendors report and of both halves of the locations report
+is one small table: per report kind and group, the row count and the exact
+decimal sum and non-NULL count of each measure. Sums and counts can be
+retracted, so an upsert that replaces ``old`` rows by ``new`` rows changes the
+state by ``aggregate(new) - aggregate(old)``: a replaced duplicate stops
+counting the moment its better copy lands. All three groupings come from one
+``GROUPING SETS`` aggregate, so a micro-batch costs one aggregation and one
+write, whatever the number of reports.
+
+Each epoch writes a complete new version of the state, tagged with its epoch,
+into one of two slots chosen by epoch parity, building it from the other
+slot. Replaying an epoch rebuilds the same version from the same predecessor,
+so it is idempotent, and storage stays at two versions however long the
+stream runs. The newest slot is remembered in-process and looked up in
+storage only after a restart.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,112 +27,121 @@ from pyspark.sql import functions as F
 from tripmill.schema import LOCATIONS_SCHEMA, VENDORS_SCHEMA
 
 SUM_TYPE = "decimal(38,2)"
+MEASURES = ("TotalAmount", "TipAmount", "TripDistance")
 
+# Report kind -> the trip column it groups by.
+KINDS = {"vendors": "VendorId", "pickups": "PickUpLocationId", "dropoffs": "DropOffLocationId"}
 
-@dataclass(frozen=True)
-class StateSpec:
-    """One aggregate state: its grouping column and measured columns."""
 
-    name: str
-    group: str
-    measures: Sequence[str]
-
-
-VENDORS = StateSpec("vendors", "VendorId", ("TotalAmount", "TipAmount"))
-PICKUPS = StateSpec("pickups", "PickUpLocationId", ("TotalAmount", "TipAmount", "TripDistance"))
-DROPOFFS = StateSpec("dropoffs", "DropOffLocationId", ("TripDistance",))
-SPECS = (VENDORS, PICKUPS, DROPOFFS)
-
-
-def _partials(spec: StateSpec, rows: DataFrame, sign: int) -> DataFrame:
-    aggs = [(F.count(F.lit(1)) * sign).alias("n")]
-    for m in spec.measures:
+def partials(rows: DataFrame, sign: int) -> DataFrame:
+    """Signed counts and sums of ``rows`` for every report kind, in one aggregate."""
+    keys = list(KINDS.values())
+    aggs = [F.grouping_id().alias("_gid"), (F.count(F.lit(1)) * sign).alias("n")]
+    for m in MEASURES:
         aggs.append((F.coalesce(F.sum(m), F.lit(0)) * sign).cast(SUM_TYPE).alias(f"sum_{m}"))
         aggs.append((F.count(m) * sign).alias(f"cnt_{m}"))
-    return rows.groupBy(spec.group).agg(*aggs)
-
-
-def _combine(spec: StateSpec, parts: DataFrame) -> DataFrame:
+    grouped = rows.groupingSets([[k] for k in keys], *keys).agg(*aggs)
+    kind = F.lit(None).cast("string")
+    group_id = F.lit(None).cast("int")
+    for i, (name, key) in enumerate(KINDS.items()):
+        only_this = (1 << (len(keys) - 1 - i)) ^ ((1 << len(keys)) - 1)
+        kind = F.when(F.col("_gid") == only_this, F.lit(name)).otherwise(kind)
+        group_id = F.when(F.col("_gid") == only_this, F.col(key)).otherwise(group_id)
+    measure_cols = [c for m in MEASURES for c in (f"sum_{m}", f"cnt_{m}")]
+    return grouped.select(kind.alias("kind"), group_id.alias("group_id"), "n", *measure_cols)
+
+
+def combine(parts: DataFrame) -> DataFrame:
+    """Sum signed partial states per kind and group; groups left empty vanish."""
     aggs = [F.sum("n").alias("n")]
-    for m in spec.measures:
+    for m in MEASURES:
         aggs.append(F.sum(f"sum_{m}").cast(SUM_TYPE).alias(f"sum_{m}"))
         aggs.append(F.sum(f"cnt_{m}").alias(f"cnt_{m}"))
-    return parts.groupBy(spec.group).agg(*aggs).where(F.col("n") > 0)
+    return parts.groupBy("kind", "group_id").agg(*aggs).where(F.col("n") > 0)
+
 
+def _total(measure: str) -> Column:
+    return F.when(F.col(f"cnt_{measure}") > 0, F.col(f"sum_{measure}").cast("double"))
 
-def _total(spec_measure: str) -> Column:
-    return F.when(F.col(f"cnt_{spec_measure}") > 0, F.col(f"sum_{spec_measure}").cast("double"))
 
+def _mean(measure: str) -> Column:
+    return F.when(F.col(f"cnt_{measure}") > 0,
+                  F.col(f"sum_{measure}").cast("double") / F.col(f"cnt_{measure}"))
 
-def _mean(spec_measure: str) -> Column:
-    return F.when(F.col(f"cnt_{spec_measure}") > 0,
-                  F.col(f"sum_{spec_measure}").cast("double") / F.col(f"cnt_{spec_measure}"))
 
+def _missing(err: Exception) -> bool:
+    return "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err)
 
-@dataclass(frozen=True)
+
+@dataclass
 class GoldState:
-    """Versioned aggregate states under ``<root>``."""
+    """The versioned report state under ``root`` (slots ``slot=0`` and ``slot=1``)."""
 
     spark: SparkSession
     root: str
-
-    def _base(self, spec: StateSpec) -> str:
-        return f"{self.root.rstrip('/')}/{spec.name}"
-
-    def _slot(self, spec: StateSpec, slot: int) -> str:
-        return f"{self._base(spec)}/slot={slot}"
-
-    def _read_slot(self, spec: StateSpec, slot: int) -> tuple[int | None, DataFrame | None]:
-        path = self._slot(spec, slot)
-        try:
-            df = self.spark.read.parquet(path)
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return None, None
-            raise
-        return df.agg(F.max("epoch")).first()[0], df
-
-    def state(self, spec: StateSpec, before: int | None = None) -> DataFrame | None:
-        """The latest state version (older than ``before`` when given)."""
-        best_epoch, best = None, None
-        for slot in (0, 1):
-            epoch, df = self._read_slot(spec, slot)
-            if epoch is None or (before is not None and epoch >= before):
-                continue
-            if best_epoch is None or epoch > best_epoch:
-                best_epoch, best = epoch, df
-        return None if best is None else best.drop("epoch")
+    _latest: dict[int, int] = field(default_factory=dict)
+
+    def _slot(self, slot: int) -> str:
+        return f"{self.root.rstrip('/')}/slot={slot}"
+
+    def _slot_epochs(self) -> dict[int, int]:
+        """Epoch held by each existing slot (read from storage once per process)."""
+        if not self._latest:
+            for slot in (0, 1):
+                try:
+                    epoch = self.spark.read.parquet(self._slot(slot)).agg(F.max("epoch")).first()[0]
+                except Exception as err:
+                    if _missing(err):
+                        continue
+                    raise
+                if epoch is not None:
+                    self._latest[slot] = epoch
+        return self._latest
+
+    def state(self, before: int | None = None) -> DataFrame | None:
+        """The newest state version (older than ``before`` when given)."""
+        candidates = [(epoch, slot) for slot, epoch in self._slot_epochs().items()
+                      if before is None or epoch < before]
+        if not candidates:
+            return None
+        _, slot = max(candidates)
+        return self.spark.read.parquet(self._slot(slot)).drop("epoch")
 
     def apply(self, old: DataFrame, new: DataFrame, epoch: int) -> None:
-        """Fold the replacement of ``old`` rows by ``new`` rows into every state."""
-        for spec in SPECS:
-            parts = _partials(spec, new, 1).unionByName(_partials(spec, old, -1))
-            previous = self.state(spec, before=epoch)
-            if previous is not None:
-                parts = parts.unionByName(previous)
-            nxt = _combine(spec, parts).withColumn("epoch", F.lit(epoch).cast("long"))
-            # Materialise before overwriting: the predecessor lives in the other slot.
-            nxt.coalesce(1).write.mode("overwrite").parquet(self._slot(spec, epoch % 2))
+        """Fold the replacement of ``old`` rows by ``new`` rows into the state."""
+        parts = partials(new, 1).unionByName(partials(old, -1))
+        previous = self.state(before=epoch)
+        if previous is not None:
+            parts = parts.unionByName(previous)
+        slot = epoch % 2
+        nxt = combine(parts).withColumn("epoch", F.lit(epoch).cast("long"))
+        nxt.coalesce(1).write.mode("overwrite").parquet(self._slot(slot))
+        self._latest[slot] = epoch
+
+    def _kind(self, kind: str) -> DataFrame | None:
+        s = self.state()
+        return None if s is None else s.where(F.col("kind") == kind)
 
     def vendor_report(self) -> DataFrame:
-        s = self.state(VENDORS)
+        s = self._kind("vendors")
         if s is None:
             return self.spark.createDataFrame([], VENDORS_SCHEMA)
-        return s.select("VendorId", _total("TotalAmount").alias("TotalFares"),
+        return s.select(F.col("group_id").alias("VendorId"),
+                        _total("TotalAmount").alias("TotalFares"),
                         _total("TipAmount").alias("TotalTips"),
                         _mean("TotalAmount").alias("AverageFare"),
                         _mean("TipAmount").alias("AverageTips"))
 
     def location_report(self) -> DataFrame:
-        p, d = self.state(PICKUPS), self.state(DROPOFFS)
+        p, d = self._kind("pickups"), self._kind("dropoffs")
         if p is None or d is None:
             return self.spark.createDataFrame([], LOCATIONS_SCHEMA)
-        pickups = p.select(F.col("PickUpLocationId").alias("LocationId"),
+        pickups = p.select(F.col("group_id").alias("LocationId"),
                            _total("TotalAmount").alias("TotalFares"),
                            _total("TipAmount").alias("TotalTips"),
                            _mean("TripDistance").alias("AverageDistance"),
                            F.lit("PickUp").alias("LocationType"))
-        dropoffs = d.select(F.col("DropOffLocationId").alias("LocationId"),
+        dropoffs = d.select(F.col("group_id").alias("LocationId"),
                             F.lit(0.0).alias("TotalFares"), F.lit(0.0).alias("TotalTips"),
                             _mean("TripDistance").alias("AverageDistance"),
                             F.lit("DropOff").alias("LocationType"))

@@ -23,7 +23,7 @@ reads its own target.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,6 +81,7 @@ class KeyedTable:
     staging: str
     key: Sequence[str]
     buckets: int = 64
+    _seen: list[bool] = field(default_factory=list, compare=False, repr=False)
 
     def _with_bucket(self, df: DataFrame) -> DataFrame:
         h = F.xxhash64(*[F.col(k) for k in self.key])
@@ -93,7 +94,10 @@ class KeyedTable:
         return cond
 
     def exists(self) -> bool:
-        return _exists(self.spark, self.path)
+        """Whether the table has been written (remembered once it has)."""
+        if not self._seen and _exists(self.spark, self.path):
+            self._seen.append(True)
+        return bool(self._seen)
 
     def read(self) -> DataFrame:
         """The table's rows, without the bucket column."""
