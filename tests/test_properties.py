@@ -49,7 +49,7 @@ def test_dedupe_output_rows_are_valid_rows(flow):
 
 
 def test_discards_are_valid_minus_deduped(flow):
-    discards = dedupe.dedupe_discards(flow.valid, flow.deduped)
+    discards = dedupe.dedupe_discards(flow.valid)
     assert discards.count() == flow.valid.count() - flow.deduped.count()
     assert discards.unionAll(flow.deduped).exceptAll(flow.valid).count() == 0
 

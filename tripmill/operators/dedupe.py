@@ -47,20 +47,23 @@ def distinct_row_counts(df: DataFrame, columns: Sequence[str] = CANONICAL_COLUMN
     return df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
 
 
-def dedupe_discards(valid: DataFrame, deduped: DataFrame,
-                    columns: Sequence[str] = CANONICAL_COLUMNS) -> DataFrame:
-    """The multiset difference ``valid - deduped``: the rows deduplication removes.
-
-    Works on distinct rows with their counts, joined to the survivors on all
-    columns. That join key is unique per row, so even a hot trip key spreads
-    evenly; each distinct row is then emitted ``copies - kept`` times by a
-    two-level expansion that never builds one large array.
+def dedupe_discards(valid: DataFrame, columns: Sequence[str] = CANONICAL_COLUMNS,
+                    key: Sequence[str] = TRIP_KEY, order: Sequence[str] = SURVIVOR_ORDER) -> DataFrame:
+    """The multiset difference ``valid - dedupe_trips(valid)``: the rows deduplication removes.
+
+    Works on distinct rows with their counts (one map-side combined
+    aggregate), from which the survivors are also taken, so the valid rows
+    are read once. Survivors are matched back on all columns, a key unique
+    per distinct row, so even a hot trip key spreads evenly; each distinct
+    row is then emitted ``copies - kept`` times by a two-level expansion that
+    never builds one large array.
     """
-    counts = distinct_row_counts(valid, columns).alias("v")
-    kept = deduped.select(*columns).withColumn("_kept", F.lit(1)).alias("d")
-    joined = counts.join(kept, null_safe_join_condition(counts, kept, columns), "left")
+    counts = distinct_row_counts(valid, columns)
+    kept = dedupe_trips(counts.select(*columns), key, order).withColumn("_kept", F.lit(1))
+    c, k = counts.alias("v"), kept.alias("d")
+    joined = c.join(k, null_safe_join_condition(c, k, columns), "left")
     removed = joined.select(
-        *[counts[c].alias(c) for c in columns],
+        *[c[col].alias(col) for col in columns],
         (F.col("_copies") - F.coalesce(F.col("_kept"), F.lit(0))).alias("_removed"))
     return repeat_rows(removed.where(F.col("_removed") > 0), "_removed").select(*columns)
 

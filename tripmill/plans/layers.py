@@ -103,17 +103,19 @@ class Layers:
         sinks.write_parquet(dedupe.dedupe_trips(valid), self.path(SILVER_DEDUPED), mode="overwrite")
         return self.read(SILVER_DEDUPED)
 
-    def gold_publish(self, deduped: DataFrame) -> DataFrame:
-        """Write both Gold reports as headed CSV; returns their manifest.
+    def gold_publish(self, deduped: DataFrame,
+                     datasets: Iterable[str] = (GOLD_LOCATIONS, GOLD_VENDORS)) -> DataFrame:
+        """Write the Gold reports as headed CSV; returns their manifest.
 
         The reports are small (one row per location or vendor) and are each
         folded into a single file.
         """
-        sinks.write_csv(reports.location_report(deduped), self.path(GOLD_LOCATIONS),
-                        mode="overwrite", single_file=True)
-        sinks.write_csv(reports.vendor_report(deduped), self.path(GOLD_VENDORS),
-                        mode="overwrite", single_file=True)
-        return self.manifest([GOLD_LOCATIONS, GOLD_VENDORS])
+        builders = {GOLD_LOCATIONS: reports.location_report, GOLD_VENDORS: reports.vendor_report}
+        datasets = list(datasets)
+        for dataset in datasets:
+            sinks.write_csv(builders[dataset](deduped), self.path(dataset),
+                            mode="overwrite", single_file=True)
+        return self.manifest(datasets)
 
 
 def full_refresh(spark: SparkSession, yellow_path: str, green_path: str, root: str,

@@ -95,8 +95,7 @@ def silver_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dedupe_discards(spark: SparkSession, source_dir: str) -> DataFrame:
     """The valid rows deduplication removes."""
-    flow = _flow(spark, source_dir)
-    return dedupe_ops.dedupe_discards(flow.valid, flow.deduped)
+    return dedupe_ops.dedupe_discards(_flow(spark, source_dir).valid)
 
 
 def duplicate_key_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -123,21 +122,24 @@ def dropoff_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return _flow(spark, source_dir).dropoff_stats()
 
 
-def _gold_from_stored_dedupe(spark: SparkSession, source_dir: str, purpose: str) -> Layers:
+def _gold_from_stored_dedupe(spark: SparkSession, source_dir: str, purpose: str,
+                             datasets=(GOLD_LOCATIONS, GOLD_VENDORS)) -> Layers:
     layers = _layers(spark, purpose)
     deduped = layers.silver_dedupe(_flow(spark, source_dir).valid)
-    layers.gold_publish(deduped)
+    layers.gold_publish(deduped, datasets)
     return layers
 
 
 def location_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold locations report built from the stored deduplicated table, read back from CSV."""
-    return _gold_from_stored_dedupe(spark, source_dir, "location-report").read(GOLD_LOCATIONS)
+    layers = _gold_from_stored_dedupe(spark, source_dir, "location-report", [GOLD_LOCATIONS])
+    return layers.read(GOLD_LOCATIONS)
 
 
 def vendor_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold vendors report built from the stored deduplicated table, read back from CSV."""
-    return _gold_from_stored_dedupe(spark, source_dir, "vendor-report").read(GOLD_VENDORS)
+    layers = _gold_from_stored_dedupe(spark, source_dir, "vendor-report", [GOLD_VENDORS])
+    return layers.read(GOLD_VENDORS)
 
 
 def gold_publish(spark: SparkSession, source_dir: str) -> DataFrame:
