@@ -108,7 +108,9 @@ def test_write_without_overwrite_refuses_existing_path(spark, workdir):
 
 def test_csv_roundtrip_keeps_nulls_and_spaces(spark, workdir):
     path = os.path.join(workdir, "c")
-    df = spark.createDataFrame([(" 1", None), ("x", "2")], "a string, b string")
+    # made-up text: a line break, quotes, a comma, an empty value and outer spaces
+    df = spark.createDataFrame([(" 1", None), ("x", "2"), ("a\nb", 'q,"r"'), ("", None)],
+                               "a string, b string")
     sinks.write_csv(df, path)
     back = sinks.read_csv(spark, path, df.schema)
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
