@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tripmill.operators import conform, dedupe, reports, validate
 from tripmill.operators.partitioning import spread
-from tripmill.schema import GREEN, LOCATIONS_SCHEMA, TEXT_SCHEMA, VENDORS_SCHEMA, YELLOW
+from tripmill.schema import GREEN, LOCATIONS_SCHEMA, TEXT_SCHEMA, TYPED_SCHEMA, VENDORS_SCHEMA, YELLOW
 from tripmill.sources import feeds, sinks
 
 BRONZE_YELLOW = "bronze/yellow"
@@ -41,6 +41,10 @@ SILVER_DEDUPED = "silver/deduped"
 GOLD_LOCATIONS = "gold/locations"
 GOLD_VENDORS = "gold/vendors"
 
+# Silver Parquet schemas are fixed, so reading them back needs no footer scan.
+KNOWN_PARQUET_SCHEMAS = {SILVER_MERGED: TEXT_SCHEMA, SILVER_VALID: TYPED_SCHEMA,
+                         SILVER_DEDUPED: TYPED_SCHEMA}
+
 ALL_DATASETS = (BRONZE_YELLOW, BRONZE_GREEN, SILVER_MERGED, SILVER_VALID, SILVER_INVALID,
                 SILVER_DEDUPED, GOLD_LOCATIONS, GOLD_VENDORS)
 
@@ -57,11 +61,14 @@ class Layers:
 
     # Reading stored datasets -------------------------------------------------
     def read(self, dataset: str) -> DataFrame:
+        """A stored dataset, read with its known schema (Bronze keeps the feed's own)."""
         if dataset == SILVER_INVALID:
             return sinks.read_csv(self.spark, self.path(dataset), TEXT_SCHEMA)
         if dataset in (GOLD_LOCATIONS, GOLD_VENDORS):
             schema = LOCATIONS_SCHEMA if dataset == GOLD_LOCATIONS else VENDORS_SCHEMA
             return sinks.read_csv(self.spark, self.path(dataset), schema)
+        if dataset in KNOWN_PARQUET_SCHEMAS:
+            return sinks.read_parquet(self.spark, self.path(dataset), KNOWN_PARQUET_SCHEMAS[dataset])
         return sinks.read_parquet(self.spark, self.path(dataset))
 
     def manifest(self, datasets: Iterable[str]) -> DataFrame:
