@@ -31,6 +31,7 @@ CASES = {
     "location_pair_stats": (q.location_pair_stats, sql.LOCATION_PAIR_STATS_SQL),
     "daily_vendor_report": (q.daily_vendor_report, sql.DAILY_VENDOR_REPORT_SQL),
     "top_pickup_zones_by_fares": (q.top_pickup_zones_by_fares, sql.TOP_PICKUP_ZONES_BY_FARES_SQL),
+    "zone_hour_demand": (q.zone_hour_demand, sql.ZONE_HOUR_DEMAND_SQL),
     "hot_zone_share": (q.hot_zone_share, sql.HOT_ZONE_SHARE_SQL),
     "bronze_ingest": (q.bronze_ingest, sql.BRONZE_INGEST_SQL),
     "trip_etl_full_refresh": (q.trip_etl_full_refresh, sql.TRIP_ETL_MANIFEST_SQL),

@@ -89,6 +89,21 @@ def daily_vendor_report(deduped: DataFrame) -> DataFrame:
                  mean("TipAmount").alias("AverageTips")))
 
 
+def zone_hour_demand(deduped: DataFrame) -> DataFrame:
+    """Per pickup zone and wall-clock pickup hour: trips, total fares and mean distance.
+
+    The hour is the pickup time truncated to the hour, with no zone
+    conversion; NULL zones and NULL times form their own groups. A zone that
+    holds a large share of all trips is absorbed by the partial aggregate
+    before the shuffle.
+    """
+    hour = F.date_trunc("hour", F.col("PickUpDateTime")).cast("timestamp_ntz")
+    return (deduped.groupBy("PickUpLocationId", hour.alias("PickUpHour"))
+            .agg(F.count(F.lit(1)).alias("Trips"),
+                 total("TotalAmount").alias("TotalFares"),
+                 mean("TripDistance").alias("AverageDistance")))
+
+
 def top_pickup_zones_by_fares(pickups: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` pickup locations with the largest total fares, ranked 1..n.
 

@@ -160,6 +160,11 @@ def daily_vendor_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.daily_vendor_report(_flow(spark, source_dir).deduped)
 
 
+def zone_hour_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips, fares and mean distance per pickup zone and pickup hour."""
+    return reports.zone_hour_demand(_flow(spark, source_dir).deduped)
+
+
 def top_pickup_zones_by_fares(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.top_pickup_zones_by_fares(_flow(spark, source_dir).pickup_stats())
 

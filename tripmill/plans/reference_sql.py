@@ -157,6 +157,11 @@ SELECT CAST(PickUpDateTime AS DATE) AS PickUpDate, VendorId, count(*) AS Trips,
        {_mean('TotalAmount')} AS AverageFare, {_mean('TipAmount')} AS AverageTips
 FROM deduped GROUP BY CAST(PickUpDateTime AS DATE), VendorId"""
 
+ZONE_HOUR_DEMAND_SQL = WITH_DEDUPED + f"""
+SELECT PickUpLocationId, date_trunc('hour', PickUpDateTime) AS PickUpHour, count(*) AS Trips,
+       {_total('TotalAmount')} AS TotalFares, {_mean('TripDistance')} AS AverageDistance
+FROM deduped GROUP BY PickUpLocationId, date_trunc('hour', PickUpDateTime)"""
+
 TOP_PICKUP_ZONES_BY_FARES_SQL = WITH_DEDUPED + f"""
 , pickups AS (
   SELECT PickUpLocationId AS LocationId, {_total('TotalAmount')} AS TotalFares,
