@@ -37,21 +37,20 @@ def frequency(df: DataFrame, column: str, count_col: str = "RowCount") -> DataFr
     return df.groupBy(column).agg(F.count(F.lit(1)).alias(count_col))
 
 
-def stage_counts(merged_tagged: DataFrame, pickups: DataFrame, vendors: DataFrame) -> DataFrame:
+def stage_counts(yellow: DataFrame, green: DataFrame, merged: DataFrame, pickups: DataFrame,
+                 vendors: DataFrame) -> DataFrame:
     """Row counts of the raw feeds, valid and invalid trips and both Gold reports.
 
-    Yellow, green, valid and invalid come from a single pass over the merged
-    rows; ``locations`` counts pickup rows only.
+    The raw counts read only the feeds' row counts; valid and invalid come
+    from a single pass over the merged rows; ``locations`` counts pickup rows
+    only.
     """
     ok = parse.is_valid()
-    one_pass = merged_tagged.agg(
-        F.count_if(F.col("Feed") == "Y").alias("yellow"),
-        F.count_if(F.col("Feed") == "G").alias("green"),
-        F.count_if(ok).alias("valid"),
-        F.count_if(~ok).alias("invalid"))
-    head = _stack(one_pass, [(s, F.col(s)) for s in ("yellow", "green", "valid", "invalid")],
-                  "Stage", "RowCount")
-    return (head.unionByName(row_count(pickups, "locations"))
+    split = merged.agg(F.count_if(ok).alias("valid"), F.count_if(~ok).alias("invalid"))
+    return (row_count(yellow, "yellow")
+            .unionByName(row_count(green, "green"))
+            .unionByName(_stack(split, [(s, F.col(s)) for s in ("valid", "invalid")], "Stage", "RowCount"))
+            .unionByName(row_count(pickups, "locations"))
             .unionByName(row_count(vendors, "vendors")))
 
 
