@@ -13,7 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmill.operators import conform, dedupe, reports, validate
+from tripmill.operators import conform, dedupe, profiling, reports, validate
 from tripmill.operators.partitioning import spread
 from tripmill.schema import GREEN, YELLOW
 from tripmill.sources import feeds
@@ -92,3 +92,8 @@ class TripFlow:
 
     def vendor_report(self) -> DataFrame:
         return reports.vendor_report(self.deduped)
+
+    def stage_counts(self) -> DataFrame:
+        """Rows of the raw feeds, valid and invalid trips, and both Gold reports."""
+        return profiling.stage_counts(self.yellow, self.green, self.to_parse,
+                                      self.pickup_stats(), self.vendor_report())

@@ -190,9 +190,7 @@ def trip_etl_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 # Profiling --------------------------------------------------------------------------
 
 def stage_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    flow = _flow(spark, source_dir)
-    return profiling.stage_counts(flow.yellow, flow.green, flow.to_parse, flow.pickup_stats(),
-                                  flow.vendor_report())
+    return _flow(spark, source_dir).stage_counts()
 
 
 def passenger_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -220,9 +218,9 @@ def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def discovery_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage counts and value frequencies stacked into one table; writes nothing."""
     flow = _flow(spark, source_dir)
-    counts = profiling.stage_counts(flow.yellow, flow.green, flow.to_parse, flow.pickup_stats(),
-                                    flow.vendor_report())
-    return profiling.discovery_profile(counts, flow.merged, flow.valid, _conformed_feeds(flow)).profile
+    profile = profiling.discovery_profile(flow.stage_counts(), flow.merged, flow.valid,
+                                          _conformed_feeds(flow))
+    return profile.profile
 
 
 def raw_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
