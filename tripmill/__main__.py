@@ -1,6 +1,6 @@
 """Command-line entry: run the full refresh or print one report.
 
-    spark-submit --py-files tripmill.zip -m tripmill full-refresh \\
+    spark-submit --py-files tripmill.zip tripmill/__main__.py full-refresh \\
         --yellow s3://raw/yellow/ --green s3://raw/green/ --root s3://pipeline/ --format csv
 
     python -m tripmill report vendors --yellow ... --green ... --format csv
