@@ -1,0 +1 @@
+"""Column expressions: parsing trip text into typed values and the validation rule."""

@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: conform, validate, dedupe, reports, profiling."""

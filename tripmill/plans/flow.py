@@ -41,10 +41,12 @@ class TripFlow:
     # Silver: conform and merge -------------------------------------------------
     @cached_property
     def conformed_yellow(self) -> DataFrame:
+        """Yellow rows on the nine canonical text columns."""
         return conform.conform_feed(self.yellow, YELLOW)
 
     @cached_property
     def conformed_green(self) -> DataFrame:
+        """Green rows on the nine canonical text columns."""
         return conform.conform_feed(self.green, GREEN)
 
     @cached_property
@@ -65,19 +67,23 @@ class TripFlow:
     # Silver: validate ----------------------------------------------------------
     @cached_property
     def valid(self) -> DataFrame:
+        """Valid trips, typed, with the default vendor: the Silver valid table."""
         return validate.valid_trips(self.to_parse)
 
     @cached_property
     def invalid(self) -> DataFrame:
+        """Invalid trips with their original text: the Silver quarantine."""
         return validate.invalid_trips(self.to_parse)
 
     @cached_property
     def valid_tagged(self) -> DataFrame:
+        """Valid trips with the feed each came from."""
         return validate.valid_trips(self.merged_tagged, keep=("Feed",))
 
     # Silver: deduplicate ------------------------------------------------------
     @cached_property
     def deduped(self) -> DataFrame:
+        """One valid trip per trip key: the Silver deduplicated table."""
         return dedupe.dedupe_trips(self.valid)
 
     # Gold ----------------------------------------------------------------------

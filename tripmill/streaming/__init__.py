@@ -1,0 +1 @@
+"""Structured Streaming versions of the layers, with exactly-once upserts."""
