@@ -40,6 +40,7 @@ CASES = {
     "vendor_frequency": (q.vendor_frequency, sql.VENDOR_FREQUENCY_SQL),
     "discovery_profile": (q.discovery_profile, sql.DISCOVERY_PROFILE_SQL),
     "raw_null_profile": (q.raw_null_profile, sql.RAW_NULL_PROFILE_SQL),
+    "feed_contract_check": (q.feed_contract_check, sql.FEED_CONTRACT_CHECK_SQL),
     "out_of_period_trips": (q.out_of_period_trips, sql.OUT_OF_PERIOD_TRIPS_SQL),
     "suspicious_trip_flags": (q.suspicious_trip_flags, sql.SUSPICIOUS_TRIP_FLAGS_SQL),
     "gold_reconciliation": (q.gold_reconciliation, sql.GOLD_RECONCILIATION_SQL),

@@ -418,3 +418,39 @@ SILVER_MANIFEST_SQL = WITH_DEDUPED + """
 SELECT 'silver/valid' AS dataset, (SELECT count(*) FROM valid) AS row_count
 UNION ALL SELECT 'silver/invalid', (SELECT count(*) FROM parsed WHERE NOT is_valid)
 UNION ALL SELECT 'silver/deduped', (SELECT count(*) FROM deduped)"""
+
+# Raw column names of the yellow and green feeds, as expected of each feed.
+_YELLOW_NAMES = (
+    "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count",
+    "trip_distance", "RatecodeID", "store_and_fwd_flag", "PULocationID", "DOLocationID",
+    "payment_type", "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
+    "improvement_surcharge", "total_amount", "congestion_surcharge")
+_GREEN_NAMES = (
+    "VendorID", "lpep_pickup_datetime", "lpep_dropoff_datetime", "store_and_fwd_flag",
+    "RatecodeID", "PULocationID", "DOLocationID", "passenger_count", "trip_distance",
+    "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "ehail_fee",
+    "improvement_surcharge", "total_amount", "payment_type", "trip_type",
+    "congestion_surcharge")
+
+FEED_CONTRACT_CHECK_SQL = f"""
+WITH expected AS (
+  SELECT 'yellow' AS feed, unnest({_list(_YELLOW_NAMES)}) AS name
+  UNION ALL SELECT 'green', unnest({_list(_GREEN_NAMES)})
+), actual AS (
+  SELECT CASE table_name WHEN 'yellow_tripdata' THEN 'yellow' ELSE 'green' END AS feed,
+         column_name AS name
+  FROM information_schema.columns WHERE table_name IN ('yellow_tripdata', 'green_tripdata')
+), missing AS (
+  SELECT feed, list_sort(list(name)) AS names
+  FROM (SELECT feed, name FROM expected EXCEPT SELECT feed, name FROM actual) GROUP BY feed
+), extra AS (
+  SELECT feed, list_sort(list(name)) AS names
+  FROM (SELECT feed, name FROM actual EXCEPT SELECT feed, name FROM expected) GROUP BY feed
+), counts AS (
+  SELECT 'yellow' AS feed, count(*) AS row_count FROM yellow_tripdata
+  UNION ALL SELECT 'green', count(*) FROM green_tripdata
+)
+SELECT c.feed, m.names IS NULL AND x.names IS NULL AS columns_match,
+       coalesce(m.names, []::VARCHAR[]) AS missing_columns,
+       coalesce(x.names, []::VARCHAR[]) AS extra_columns, c.row_count
+FROM counts c LEFT JOIN missing m USING (feed) LEFT JOIN extra x USING (feed)"""
