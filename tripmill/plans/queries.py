@@ -115,10 +115,12 @@ def duplicate_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 # Gold -------------------------------------------------------------------------------
 
 def pickup_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per pickup location: total fares, total tips and mean distance of deduplicated trips."""
     return _flow(spark, source_dir).pickup_stats()
 
 
 def dropoff_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per drop-off location: mean distance, padded to the locations report's shape."""
     return _flow(spark, source_dir).dropoff_stats()
 
 
@@ -149,14 +151,17 @@ def gold_publish(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def vendor_location_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips, total fares and total tips per vendor and pickup location."""
     return reports.vendor_location_report(_flow(spark, source_dir).deduped)
 
 
 def location_pair_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips, total fares and mean distance per pickup and drop-off zone pair."""
     return reports.location_pair_stats(_flow(spark, source_dir).deduped)
 
 
 def daily_vendor_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The vendors report per wall-clock pickup date."""
     return reports.daily_vendor_report(_flow(spark, source_dir).deduped)
 
 
@@ -166,10 +171,12 @@ def zone_hour_demand(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_pickup_zones_by_fares(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten pickup locations with the largest total fares, ranked."""
     return reports.top_pickup_zones_by_fares(_flow(spark, source_dir).pickup_stats())
 
 
 def hot_zone_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw and deduplicated trips per pickup location and each zone's share, exposing skew."""
     flow = _flow(spark, source_dir)
     return reports.hot_zone_share(flow.to_parse, flow.deduped)
 
@@ -190,14 +197,17 @@ def trip_etl_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 # Profiling --------------------------------------------------------------------------
 
 def stage_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts of the raw feeds, valid and invalid trips and both Gold reports."""
     return _flow(spark, source_dir).stage_counts()
 
 
 def passenger_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per raw passenger-count text before validation, so zero, NULL and junk show."""
     return profiling.frequency(_flow(spark, source_dir).merged, "PassengerCount")
 
 
 def vendor_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid rows per vendor after the default, before deduplication."""
     return profiling.frequency(_flow(spark, source_dir).valid, "VendorId")
 
 
@@ -224,33 +234,40 @@ def discovery_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def raw_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL count of every raw column of both feeds, with each feed's row count."""
     flow = _flow(spark, source_dir)
     return profiling.raw_null_profile([("yellow", flow.yellow), ("green", flow.green)])
 
 
 def feed_contract_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each raw feed's column set checked against its layout, with its row count."""
     flow = _flow(spark, source_dir)
     return (profiling.feed_contract_check("yellow", flow.yellow, YELLOW_COLUMNS)
             .unionByName(profiling.feed_contract_check("green", flow.green, GREEN_COLUMNS)))
 
 
 def out_of_period_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deduplicated trips picked up outside January 2021, with whole days off the month."""
     return profiling.out_of_period_trips(_flow(spark, source_dir).deduped)
 
 
 def suspicious_trip_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid trips that look wrong: negative totals, bad times, missing zones, extreme distances."""
     return profiling.suspicious_trip_flags(_flow(spark, source_dir).deduped)
 
 
 def approx_distinct_trip_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct trip keys among valid trips, with the exact row count."""
     return profiling.approx_distinct_keys(_flow(spark, source_dir).valid)
 
 
 def approx_distance_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile distance per pickup location."""
     return profiling.approx_distance_quantiles(_flow(spark, source_dir).deduped)
 
 
 def sampled_vendor_estimate(spark: SparkSession, source_dir: str, seed: int | None = None) -> DataFrame:
+    """Vendor trip, fare and tip totals estimated from a 10% Bernoulli sample."""
     return profiling.sampled_vendor_estimate(_flow(spark, source_dir).deduped, 0.1, seed)
 
 

@@ -185,30 +185,35 @@ def flow_for_dir(spark: SparkSession, source_dir: str, purpose: str) -> Streamin
 # Jobs over a source folder, drained once ------------------------------------------
 
 def stream_bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append the feed files of a folder to Bronze as a stream, drained; manifest of both datasets."""
     flow = flow_for_dir(spark, source_dir, "stream-bronze")
     drain(flow.start_bronze())
     return flow.layers.manifest([BRONZE_YELLOW, BRONZE_GREEN])
 
 
 def stream_silver_validate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Route streamed trips to Silver valid (typed) and invalid (text), drained; manifest."""
     flow = flow_for_dir(spark, source_dir, "stream-silver")
     drain(flow.start_silver())
     return flow.layers.manifest([SILVER_VALID, SILVER_INVALID])
 
 
 def stream_dedupe_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream valid trips into the keyed deduplicated table, drained; the stored table."""
     flow = flow_for_dir(spark, source_dir, "stream-dedupe")
     drain(flow.start_dedupe())
     return flow.deduped()
 
 
 def stream_vendor_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The Gold vendors report kept current by the dedupe stream, read after draining."""
     flow = flow_for_dir(spark, source_dir, "stream-vendors")
     drain(flow.start_dedupe())
     return flow.layers.read(GOLD_VENDORS)
 
 
 def stream_location_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The Gold locations report kept current by the dedupe stream, read after draining."""
     flow = flow_for_dir(spark, source_dir, "stream-locations")
     drain(flow.start_dedupe())
     return flow.layers.read(GOLD_LOCATIONS)
