@@ -114,14 +114,13 @@ class Layers:
                      datasets: Iterable[str] = (GOLD_LOCATIONS, GOLD_VENDORS)) -> DataFrame:
         """Write the Gold reports as headed CSV; returns their manifest.
 
-        The reports are small (one row per location or vendor) and are each
-        folded into a single file.
+        Each report has one row per location or vendor; adaptive execution
+        folds its final shuffle to as few files as its size warrants.
         """
         builders = {GOLD_LOCATIONS: reports.location_report, GOLD_VENDORS: reports.vendor_report}
         datasets = list(datasets)
         for dataset in datasets:
-            sinks.write_csv(builders[dataset](deduped), self.path(dataset),
-                            mode="overwrite", single_file=True)
+            sinks.write_csv(builders[dataset](deduped), self.path(dataset), mode="overwrite")
         return self.manifest(datasets)
 
 

@@ -81,7 +81,12 @@ class FileIngest:
         return run, files
 
     def commit(self, run: str, files: DataFrame) -> None:
-        """Record the staged files of ``run`` in the ledger (one small atomic file)."""
+        """Record the staged files of ``run`` in the ledger.
+
+        The entries of one run go to a single file, so the commit appears
+        whole or not at all; it holds one short row per file of the run, a
+        tiny fraction of the data the run ingests.
+        """
         (files.select("file_name", F.lit(run).alias("ingest_run"))
          .coalesce(1).write.mode("append").parquet(self.ledger_path))
 

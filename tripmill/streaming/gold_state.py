@@ -115,7 +115,7 @@ class GoldState:
             parts = parts.unionByName(previous)
         slot = epoch % 2
         nxt = combine(parts).withColumn("epoch", F.lit(epoch).cast("long"))
-        nxt.coalesce(1).write.mode("overwrite").parquet(self._slot(slot))
+        nxt.write.mode("overwrite").parquet(self._slot(slot))
         self._latest[slot] = epoch
 
     def _kind(self, kind: str) -> DataFrame | None:

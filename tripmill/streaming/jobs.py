@@ -136,10 +136,8 @@ class StreamingFlow:
             spark = batch.sparkSession
             gold.apply(spark.read.parquet(staged.old).drop("_bucket"),
                        spark.read.parquet(staged.new).drop("_bucket"), epoch)
-            sinks.write_csv(gold.location_report(), layers.path(GOLD_LOCATIONS),
-                            mode="overwrite", single_file=True)
-            sinks.write_csv(gold.vendor_report(), layers.path(GOLD_VENDORS),
-                            mode="overwrite", single_file=True)
+            sinks.write_csv(gold.location_report(), layers.path(GOLD_LOCATIONS), mode="overwrite")
+            sinks.write_csv(gold.vendor_report(), layers.path(GOLD_VENDORS), mode="overwrite")
 
         writer = (best.writeStream.outputMode("update").foreachBatch(upsert)
                   .option("checkpointLocation", self.checkpoint("silver_deduped")))
