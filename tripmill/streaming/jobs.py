@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmill.operators import conform, dedupe, validate
+from tripmill.operators.partitioning import partition_count
 from tripmill.plans.layers import (BRONZE_GREEN, BRONZE_YELLOW, GOLD_LOCATIONS, GOLD_VENDORS,
                                    SILVER_DEDUPED, SILVER_INVALID, SILVER_VALID, Layers)
 from tripmill.schema import GREEN, TRIP_KEY, YELLOW, FeedLayout
@@ -65,6 +66,7 @@ class StreamingFlow:
     fmt: str = "parquet"
     max_files_per_trigger: int | None = None
     buckets: int = 64
+    min_partitions: int | None = None
 
     @property
     def layers(self) -> Layers:
@@ -74,8 +76,12 @@ class StreamingFlow:
         return f"{self.root.rstrip('/')}/_checkpoints/{name}"
 
     def _stream(self, layout: FeedLayout) -> DataFrame:
+        """The raw rows of one feed; hash-spread when the landing files scan narrow."""
         source = self.yellow_source if layout is YELLOW else self.green_source
-        return feed_stream(self.spark, source, layout, self.fmt, self.max_files_per_trigger)
+        stream = feed_stream(self.spark, source, layout, self.fmt, self.max_files_per_trigger)
+        if self.min_partitions:
+            stream = stream.repartition(self.min_partitions, F.xxhash64(*[F.col(f"`{c}`") for c in stream.columns]))
+        return stream
 
     def merged(self) -> DataFrame:
         return conform.merge_feeds(conform.conform_feed(self._stream(YELLOW), YELLOW),
@@ -172,12 +178,25 @@ def drain(queries: list[StreamingQuery] | StreamingQuery) -> None:
         q.awaitTermination()
 
 
+def narrow_source_partitions(spark: SparkSession, *paths: str) -> int | None:
+    """The session's parallelism when the files now at ``paths`` scan narrower than it.
+
+    A few large files (large row groups) give a stream few tasks per
+    micro-batch, leaving the parse on a few cores; this is the partition
+    count to spread such a stream to, or None when the files are wide enough.
+    """
+    target = spark.sparkContext.defaultParallelism
+    scanned = partition_count(spark.read.parquet(*paths))
+    return target if scanned is not None and scanned < target else None
+
+
 def flow_for_dir(spark: SparkSession, source_dir: str, purpose: str) -> StreamingFlow:
     """Streaming flow over the feed files kept in ``source_dir``, writing under a fresh root."""
     base = source_dir.rstrip("/")
-    return StreamingFlow(spark, f"{base}/{YELLOW.name}_tripdata*.parquet",
-                         f"{base}/{GREEN.name}_tripdata*.parquet",
-                         storage.fresh_location(spark, purpose))
+    yellow = f"{base}/{YELLOW.name}_tripdata*.parquet"
+    green = f"{base}/{GREEN.name}_tripdata*.parquet"
+    return StreamingFlow(spark, yellow, green, storage.fresh_location(spark, purpose),
+                         min_partitions=narrow_source_partitions(spark, yellow, green))
 
 
 # Jobs over a source folder, drained once ------------------------------------------
