@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -83,8 +84,16 @@ def test_hourly_counts_close_hours(spark, workdir):
     flow = StreamingFlow(spark, f"{landing}/yellow/chunk-*/*.parquet",
                          f"{landing}/green/chunk-*/*.parquet", os.path.join(workdir, "out"))
     drain(flow.start_hourly_counts(lateness="1 hour"))
-    rows = flow.layers.read("gold/hourly_trips").collect()
-    valid_with_time = TripFlow(raw_feed(spark, "Y"), raw_feed(spark, "G")).valid.where(
-        F.col("PickUpDateTime").isNotNull()).count()
-    assert sum(r.Trips for r in rows) <= valid_with_time
-    assert all(r.HourEnd > r.HourStart for r in rows)
+    emitted = {r.HourStart: r.Trips for r in flow.layers.read("gold/hourly_trips").collect()}
+
+    valid = TripFlow(raw_feed(spark, "Y"), raw_feed(spark, "G")).valid.where(
+        F.col("PickUpDateTime").isNotNull())
+    brute = {r.h: r.n for r in valid.groupBy(
+        F.date_trunc("hour", "PickUpDateTime").cast("timestamp_ntz").alias("h")).agg(
+        F.count(F.lit(1)).alias("n")).collect()}
+    latest = max(r.PickUpDateTime for r in valid.collect())
+    closed = {h: n for h, n in brute.items()
+              if h + dt.timedelta(hours=2) <= latest}
+    # Everything arrived in one micro-batch, so no row was late: every hour the
+    # watermark (latest pickup minus one hour) has passed is emitted, exactly.
+    assert closed and emitted == closed
