@@ -55,3 +55,12 @@ def test_reports_combine_before_shuffle(spark, data_root):
     flow = TripFlow.from_dir(spark, f"{data_root}/sf0.001")
     text = plan_text(flow.vendor_report())
     assert "partial_sum" in text and "partial_max" in text
+
+
+def test_streams_are_spread_only_over_narrow_landing_files(spark, data_root, workdir):
+    from tripmill.streaming.jobs import narrow_source_partitions
+    narrow = f"{data_root}/sf0.001/yellow_tripdata*.parquet"
+    assert narrow_source_partitions(spark, narrow) == spark.sparkContext.defaultParallelism
+    wide = f"{workdir}/wide"
+    spark.read.parquet(narrow).repartition(spark.sparkContext.defaultParallelism * 2).write.parquet(wide)
+    assert narrow_source_partitions(spark, f"{wide}/*.parquet") is None
