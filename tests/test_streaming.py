@@ -58,7 +58,7 @@ def test_streaming_flow_matches_batch(spark, workdir):
     landing = os.path.join(workdir, "landing")
     flow = StreamingFlow(spark, f"{landing}/yellow/chunk-*/*.parquet",
                          f"{landing}/green/chunk-*/*.parquet", os.path.join(workdir, "out"),
-                         buckets=4)
+                         day_buckets=2)
     _land_chunk(spark, landing, 0, 0)
     drain(flow.start_bronze() + flow.start_silver() + [flow.start_dedupe()])
     _land_chunk(spark, landing, 1, 1)

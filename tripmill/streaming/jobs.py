@@ -34,7 +34,7 @@ from tripmill.plans.layers import (BRONZE_GREEN, BRONZE_YELLOW, GOLD_LOCATIONS,
 from tripmill.schema import GREEN, TRIP_KEY, YELLOW, FeedLayout
 from tripmill.sources import sinks, storage
 from tripmill.streaming.gold_state import GoldState
-from tripmill.streaming.keyed_table import KeyedTable
+from tripmill.streaming.keyed_table import PART, KeyedTable, time_partition
 
 HOURLY_TRIPS = "gold/hourly_trips"
 
@@ -65,7 +65,7 @@ class StreamingFlow:
     root: str
     fmt: str = "parquet"
     max_files_per_trigger: int | None = None
-    buckets: int = 64
+    day_buckets: int = 4
     min_partitions: int | None = None
 
     @property
@@ -125,8 +125,10 @@ class StreamingFlow:
         ]
 
     def deduped_table(self) -> KeyedTable:
+        """The stored deduplicated table, partitioned by pickup day and key hash."""
         return KeyedTable(self.spark, self.layers.path(SILVER_DEDUPED),
-                          f"{self.root.rstrip('/')}/_staging/deduped", TRIP_KEY, self.buckets)
+                          f"{self.root.rstrip('/')}/_staging/deduped", TRIP_KEY,
+                          partition=time_partition("PickUpDateTime", TRIP_KEY, self.day_buckets))
 
     def gold_state(self) -> GoldState:
         return GoldState(self.spark, f"{self.root.rstrip('/')}/_state/gold")
@@ -140,8 +142,8 @@ class StreamingFlow:
         def upsert(batch: DataFrame, epoch: int) -> None:
             staged = table.upsert(batch, epoch)
             spark = batch.sparkSession
-            gold.apply(spark.read.parquet(staged.old).drop("_bucket"),
-                       spark.read.parquet(staged.new).drop("_bucket"), epoch)
+            gold.apply(spark.read.parquet(staged.old).drop(PART),
+                       spark.read.parquet(staged.new).drop(PART), epoch)
             sinks.write_csv(gold.location_report(), layers.path(GOLD_LOCATIONS), mode="overwrite")
             sinks.write_csv(gold.vendor_report(), layers.path(GOLD_VENDORS), mode="overwrite")
 

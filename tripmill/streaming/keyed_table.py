@@ -1,17 +1,21 @@
 """A Parquet table with one row per key that micro-batches upsert into.
 
-Rows are spread over a fixed number of hash buckets of the key, stored as
-``_bucket=<n>`` partitions. An upsert rewrites only the buckets its keys fall
-in, so its cost follows the batch, not the table.
+Rows are stored in partitions ``_part=<value>``; an upsert rewrites only the
+partitions its keys fall in and reads only those folders, so its cost follows
+the batch, not the table. The partition of a row comes from a function of
+its key: by default a hash bucket of the key, and for trips the pickup day
+with a few hash sub-buckets (see :func:`time_partition`), because trips
+arrive roughly in pickup order and a micro-batch then touches few days (late
+rows touch the few old days they belong to).
 
 Each upsert is staged, then applied, and both steps are idempotent, so a
 micro-batch that is replayed after a failure gives the same table:
 
 1. *stage* (skipped when already complete for this epoch): store the new rows,
    the current rows they replace, and the merged content of every touched
-   bucket; write a completion marker holding the epoch last;
-2. *apply*: replace the touched bucket partitions of the table with the
-   staged content (dynamic partition overwrite).
+   partition; write a completion marker holding the epoch last;
+2. *apply*: replace the touched partitions of the table with the staged
+   content (dynamic partition overwrite).
 
 Staging alternates between two slots (``slot=0`` and ``slot=1`` by epoch
 parity), so it never grows with the number of micro-batches: epoch ``n``
@@ -22,20 +26,30 @@ reads its own target.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BUCKET = "_bucket"
+PART = "_part"
 
 
-def _marker_epoch(spark: SparkSession, path: str) -> int | None:
-    """The epoch recorded by a completion marker, or None when there is none."""
-    if not _exists(spark, path):
-        return None
-    return spark.read.parquet(path).agg(F.max("epoch")).first()[0]
+def hash_partition(key: Sequence[str], buckets: int) -> Callable[[], Column]:
+    """Partition by a hash bucket of the key (values ``b0`` ... so they always read back as text)."""
+    return lambda: F.concat(F.lit("b"), F.pmod(F.xxhash64(*[F.col(k) for k in key]),
+                                               F.lit(buckets)).cast("string"))
+
+
+def time_partition(time_col: str, key: Sequence[str], sub_buckets: int,
+                   unit_format: str = "yyyyMMdd") -> Callable[[], Column]:
+    """Partition by the wall-clock time unit of ``time_col`` (a day by default), split
+    into ``sub_buckets`` hash buckets of the key so a busy unit is not one file."""
+    def expr() -> Column:
+        unit = F.coalesce(F.date_format(F.col(time_col), unit_format), F.lit("none"))
+        sub = F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(sub_buckets)).cast("string")
+        return F.concat(unit, F.lit("-"), sub)
+    return expr
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -49,6 +63,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def _marker_epoch(spark: SparkSession, path: str) -> int | None:
+    """The epoch recorded by a completion marker, or None when there is none."""
+    if not _exists(spark, path):
+        return None
+    return spark.read.parquet(path).agg(F.max("epoch")).first()[0]
+
+
 @dataclass(frozen=True)
 class StagedUpsert:
     """Where one epoch's staged upsert lives."""
@@ -81,11 +102,12 @@ class KeyedTable:
     staging: str
     key: Sequence[str]
     buckets: int = 64
+    partition: Callable[[], Column] | None = None
     _seen: list[bool] = field(default_factory=list, compare=False, repr=False)
 
-    def _with_bucket(self, df: DataFrame) -> DataFrame:
-        h = F.xxhash64(*[F.col(k) for k in self.key])
-        return df.withColumn(BUCKET, F.pmod(h, F.lit(self.buckets)).cast("int"))
+    def _with_part(self, df: DataFrame) -> DataFrame:
+        expr = self.partition or hash_partition(self.key, self.buckets)
+        return df.withColumn(PART, expr())
 
     def _key_match(self, left: DataFrame, right: DataFrame):
         cond = F.lit(True)
@@ -100,8 +122,22 @@ class KeyedTable:
         return bool(self._seen)
 
     def read(self) -> DataFrame:
-        """The table's rows, without the bucket column."""
-        return self.spark.read.parquet(self.path).drop(BUCKET)
+        """The table's rows, without the partition column."""
+        return self.spark.read.parquet(self.path).drop(PART)
+
+    def _read_parts(self, parts: list[str]) -> DataFrame | None:
+        """Rows of the existing partitions among ``parts``; only their folders are listed."""
+        root = self.path.rstrip("/")
+        pattern = f"{root}/{PART}={{{','.join(parts)}}}"
+        try:
+            df = self.spark.read.option("basePath", root).parquet(pattern)
+            df.schema
+            return df
+        except Exception as err:
+            text = str(err)
+            if "PATH_NOT_FOUND" in text or "UNABLE_TO_INFER_SCHEMA" in text:
+                return None
+            raise
 
     def stage(self, updates: DataFrame, epoch: int) -> StagedUpsert:
         """Stage the upsert of ``updates`` (at most one row per key) for ``epoch``."""
@@ -110,12 +146,12 @@ class KeyedTable:
             return staged
         # The slot's old marker names another epoch, so a stop from here on
         # leaves a slot that the replay of this epoch rebuilds.
-        self._with_bucket(updates).write.mode("overwrite").parquet(staged.new)
+        self._with_part(updates).write.mode("overwrite").parquet(staged.new)
         new = self.spark.read.parquet(staged.new)
-        # At most `buckets` small integers: a bounded list, used for partition pruning.
-        touched = [r[0] for r in new.select(BUCKET).distinct().collect()]
-        if touched and self.exists():
-            current = self.spark.read.parquet(self.path).where(F.col(BUCKET).isin(touched))
+        # The partitions one micro-batch touches: a short list of names.
+        touched = [r[0] for r in new.select(PART).distinct().collect()]
+        current = self._read_parts(touched) if touched and self.exists() else None
+        if current is not None:
             keys = new.select(*self.key)
             c, n = current.alias("c"), keys.alias("n")
             old = c.join(n, self._key_match(c, n), "left_semi")
@@ -124,18 +160,16 @@ class KeyedTable:
             old = new.limit(0)
             kept = new.limit(0)
         old.write.mode("overwrite").parquet(staged.old)
-        # One task per bucket writes it, so each touched bucket is one file.
-        (kept.unionByName(new).repartition(F.col(BUCKET))
-         .write.mode("overwrite").partitionBy(BUCKET).parquet(staged.rows))
+        kept.unionByName(new).write.mode("overwrite").parquet(staged.rows)
         (self.spark.range(1).select(F.lit(epoch).cast("long").alias("epoch"))
          .write.mode("overwrite").parquet(staged.marker))
         return staged
 
     def apply(self, staged: StagedUpsert) -> None:
-        """Replace the touched buckets with the staged content."""
+        """Replace the touched partitions with the staged content, one file per partition."""
         rows = self.spark.read.parquet(staged.rows)
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.path))
+        (rows.repartition(F.col(PART)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(self.path))
 
     def upsert(self, updates: DataFrame, epoch: int) -> StagedUpsert:
         staged = self.stage(updates, epoch)
