@@ -64,3 +64,4 @@ def test_streams_are_spread_only_over_narrow_landing_files(spark, data_root, wor
     wide = f"{workdir}/wide"
     spark.read.parquet(narrow).repartition(spark.sparkContext.defaultParallelism * 2).write.parquet(wide)
     assert narrow_source_partitions(spark, f"{wide}/*.parquet") is None
+    assert narrow_source_partitions(spark, f"{workdir}/nothing-landed/*.parquet") is None

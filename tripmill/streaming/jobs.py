@@ -188,7 +188,12 @@ def narrow_source_partitions(spark: SparkSession, *paths: str) -> int | None:
     count to spread such a stream to, or None when the files are wide enough.
     """
     target = spark.sparkContext.defaultParallelism
-    scanned = partition_count(spark.read.parquet(*paths))
+    try:
+        scanned = partition_count(spark.read.parquet(*paths))
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
     return target if scanned is not None and scanned < target else None
 
 
