@@ -104,6 +104,7 @@ class KeyedTable:
     buckets: int = 64
     partition: Callable[[], Column] | None = None
     _seen: list[bool] = field(default_factory=list, compare=False, repr=False)
+    _markers: dict[int, int] = field(default_factory=dict, compare=False, repr=False)
 
     def _with_part(self, df: DataFrame) -> DataFrame:
         expr = self.partition or hash_partition(self.key, self.buckets)
@@ -141,9 +142,14 @@ class KeyedTable:
 
     def stage(self, updates: DataFrame, epoch: int) -> StagedUpsert:
         """Stage the upsert of ``updates`` (at most one row per key) for ``epoch``."""
-        staged = StagedUpsert(f"{self.staging.rstrip('/')}/slot={epoch % 2}")
-        if _marker_epoch(self.spark, staged.marker) == epoch:
+        slot = epoch % 2
+        staged = StagedUpsert(f"{self.staging.rstrip('/')}/slot={slot}")
+        # The marker is read from storage once per slot and process, then tracked here.
+        if slot not in self._markers:
+            self._markers[slot] = _marker_epoch(self.spark, staged.marker)
+        if self._markers[slot] == epoch:
             return staged
+        self._markers[slot] = None
         # The slot's old marker names another epoch, so a stop from here on
         # leaves a slot that the replay of this epoch rebuilds.
         self._with_part(updates).write.mode("overwrite").parquet(staged.new)
@@ -163,6 +169,7 @@ class KeyedTable:
         kept.unionByName(new).write.mode("overwrite").parquet(staged.rows)
         (self.spark.range(1).select(F.lit(epoch).cast("long").alias("epoch"))
          .write.mode("overwrite").parquet(staged.marker))
+        self._markers[slot] = epoch
         return staged
 
     def apply(self, staged: StagedUpsert) -> None:
