@@ -65,3 +65,23 @@ def test_streams_are_spread_only_over_narrow_landing_files(spark, data_root, wor
     spark.read.parquet(narrow).repartition(spark.sparkContext.defaultParallelism * 2).write.parquet(wide)
     assert narrow_source_partitions(spark, f"{wide}/*.parquet") is None
     assert narrow_source_partitions(spark, f"{workdir}/nothing-landed/*.parquet") is None
+
+
+def test_silver_reads_bronze_parquet_not_the_csv(spark, data_root, workdir, monkeypatch):
+    from tripmill.plans import layers as layers_module
+    from tripmill.sources import sinks as sinks_module
+    flow = TripFlow.from_dir(spark, f"{data_root}/sf0.001")
+    y, g = f"{workdir}/y", f"{workdir}/g"
+    sinks_module.write_csv(flow.yellow, y)
+    sinks_module.write_csv(flow.green, g)
+    seen = []
+    original = layers_module.Layers.silver_conform
+
+    def capture(self, yellow_raw, green_raw):
+        seen.extend(plan_text(df) for df in (yellow_raw, green_raw))
+        return original(self, yellow_raw, green_raw)
+
+    monkeypatch.setattr(layers_module.Layers, "silver_conform", capture)
+    layers_module.full_refresh(spark, y, g, f"{workdir}/out", fmt="csv").collect()
+    assert len(seen) == 2
+    assert all("Scan parquet" in text and "Scan csv" not in text for text in seen)
