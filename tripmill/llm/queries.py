@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.llm import exact, langid, pieces, pii, secret_scan, spans
+from tripmill.llm import exact, langid, pieces, pii, positional, secret_scan, spans
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -68,3 +68,12 @@ def piece_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     encode = pieces.encoder(pieces.load_vocabulary(tokenizer_file()))
     found = _documents(spark, sf_dir).select("doc_id", encode("text").alias("found"))
     return found.select("doc_id", F.size("found.pieces").alias("n_pieces"), "found.pieces", "found.restored")
+
+
+def benchmark_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that hold passages of benchmark items."""
+    found = positional.find_benchmark_text(_documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+        F.size("near_items").alias("n_near_items"))
