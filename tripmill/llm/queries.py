@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.llm import exact, langid, pieces, pii, positional, secret_scan, spans
+from tripmill.llm import exact, jaccard, langid, pieces, pii, positional, secret_scan, spans
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -77,3 +77,8 @@ def benchmark_text(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
         F.size("near_items").alias("n_near_items"))
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles."""
+    return jaccard.near_duplicates(_documents(spark, sf_dir), percent=85, shingle_words=4)
