@@ -101,9 +101,10 @@ def _linked(bound: SimilarityBound) -> Callable:
         packed = table.column("items").to_pylist()
         one, other = table.column("one")[0].as_py(), table.column("other")[0].as_py()
         rows = [np.flatnonzero(own == one), np.flatnonzero(own == other)]
-        for part in rows:
+        for part in rows[:1 + (one != other)]:
             sizes = [len(packed[k]) // 8 for k in part]
             sides.append(ShingleSets(np.cumsum([0, *sizes]), np.frombuffer(b"".join(packed[k] for k in part), np.uint64)))
+        sides = [sides[0], sides[-1]]
         overlap = overlaps(*sides)
         linked = bound.linked(overlap, sides[0].sizes()[:, None] + sides[1].sizes() - overlap)
         left, right = (part[at] for part, at in zip(rows, np.nonzero(linked)))

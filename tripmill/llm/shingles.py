@@ -108,9 +108,14 @@ def overlaps(left: ShingleSets, right: ShingleSets, width: int = 2048) -> np.nda
     """Items that each left set shares with each right one.
 
     This is the product of the two incidence matrices, added up over blocks of
-    ``width`` items. Items on one side only are left out beforehand.
+    ``width`` items. Items that no two sets share are left out beforehand, so the
+    overlap of a set with itself is not told when both sides are the same.
     """
-    shared = np.intersect1d(left.items, right.items)
+    if left is right:
+        items, counts = np.unique(left.items, return_counts=True)
+        shared = items[counts > 1]
+    else:
+        shared = np.intersect1d(left.items, right.items)
     total = np.zeros((len(left.first) - 1, len(right.first) - 1), np.float32)
     rows = []
     for sets in (left, right):
