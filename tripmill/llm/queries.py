@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.llm import exact, jaccard, langid, pieces, pii, positional, secret_scan, spans
+from tripmill.llm import exact, jaccard, langid, lm_score, pieces, pii, positional, secret_scan, spans, substrings
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -82,3 +82,15 @@ def benchmark_text(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles."""
     return jaccard.near_duplicates(_documents(spark, sf_dir), percent=85, shingle_words=4)
+
+
+def target_likeness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much more each document is like those labelled as good than like the whole corpus."""
+    good = spark.read.parquet(f"{sf_dir}/labels.parquet").where("quality = 1")
+    return lm_score.cross_entropy_difference(_documents(spark, sf_dir), good)
+
+
+def without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words of each document outside passages of 35 words or more that occur again."""
+    found = substrings.remove_repeated_passages(_documents(spark, sf_dir))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
