@@ -8,7 +8,7 @@ import corpus_pipeline
 def test_planted_documents(spark, workdir, data_root):
     rng = random.Random(16)
     sample = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").where("n_chars > 200").limit(60).collect()
-    words = sorted({word for r in sample for word in r.text.split() if word.isalpha()})
+    words = sorted({word for r in sample for word in r.text.split() if word.isascii() and word.isalpha()})
 
     def text(count):
         return " ".join(rng.choice(words) for _ in range(count))
