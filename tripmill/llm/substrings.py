@@ -77,7 +77,7 @@ def _anchors(window: int, anchor: int, buckets: int) -> Callable:
 
 
 def _repeated_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each document its anchors that occur again, and apart those that are common."""
+    """The documents of anchors that occur again, and whether the anchor is common."""
     values, rows = [np.zeros(0, _U)], [np.zeros(0, np.int64)]
     for batch in batches:
         values += [np.frombuffer(part, _U) for part in batch.column("anchors").to_pylist()]
@@ -85,14 +85,9 @@ def _repeated_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     value, row = np.concatenate(values), np.concatenate(rows)
     _, which, counts = np.unique(value, return_inverse=True, return_counts=True)
     times = counts[which]
-    value, row, common = value[times > 1], row[times > 1], times[times > 1] > COMMON
-    order = np.argsort(row, kind="stable")
-    value, row, common = value[order], row[order], common[order]
-    begins = np.flatnonzero(np.append(True, row[1:] != row[:-1])[:len(row)]).tolist()
-    spans = list(zip(begins, [*begins[1:], len(row)]))
-    yield pa.RecordBatch.from_arrays([
-        pa.array(row[begins]), pa.array([value[a:b].tobytes() for a, b in spans], pa.binary()),
-        pa.array([value[a:b][common[a:b]].tobytes() for a, b in spans], pa.binary())], ["doc_id", "anchors", "common"])
+    again = times > 1
+    yield pa.RecordBatch.from_arrays([pa.array(row[again]), pa.array(value[again].view(np.int64)), pa.array(times[again] > COMMON)],
+                                     ["doc_id", "anchor", "common"])
 
 
 def _ranges(window: int, anchor: int, buckets: int) -> Callable:
@@ -107,7 +102,7 @@ def _ranges(window: int, anchor: int, buckets: int) -> Callable:
                 if len(owner) < window:
                     continue
                 key, _ = _window_anchors(words.hashes, owner, window, anchor)
-                again, common = (np.frombuffer(b"".join(part for parts in piece.column(name).to_pylist() for part in parts), _U)
+                again, common = (piece.column(name).flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(_U)
                                  for name in ("anchors", "common"))
                 wanted = np.isin(key, again) & (key != _NEVER)
                 # Windows around a common anchor go to shards by all their words.
@@ -193,8 +188,9 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHO
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     again = docs.mapInArrow(_anchors(window, anchor, buckets), "bucket int, anchors binary, doc_ids binary").repartition(
-        buckets, "bucket").mapInArrow(_repeated_anchors, "doc_id long, anchors binary, common binary")
-    again = again.groupBy("doc_id").agg(F.collect_list("anchors").alias("anchors"), F.collect_list("common").alias("common"))
+        buckets, "bucket").mapInArrow(_repeated_anchors, "doc_id long, anchor long, common boolean")
+    again = again.groupBy("doc_id").agg(
+        F.collect_set("anchor").alias("anchors"), F.collect_set(F.when(F.col("common"), F.col("anchor"))).alias("common"))
     ranges = docs.join(again, "doc_id").mapInArrow(_ranges(window, anchor, buckets), "shard int, words binary, places binary")
     return ranges.repartition(buckets, "shard").mapInArrow(_covered(window), "doc_id long, start long, end long")
 
