@@ -24,20 +24,20 @@ class WaveletTree:
             before = np.concatenate(([0], np.cumsum(np.bitwise_count(words), dtype=np.int64)[:-1])).astype(np.int32)
             self._levels.append((bit, words, before, int(len(ones) - ones.sum())))
             symbols = np.concatenate((symbols[~ones], symbols[ones]))
+        every = np.arange(1 << bits)
+        self._origins = self._descend(every, np.zeros_like(every))
 
     def count(self, symbols: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """How often each symbol stands before each end."""
-        starts = np.zeros_like(ends)
+        return self._descend(symbols, ends) - self._origins[symbols]
+
+    def _descend(self, symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Where the position is led to by the bits of each symbol."""
         for bit, words, before, zeros in self._levels:
-            high = (symbols >> bit) & 1 == 1
-            ranks = []
-            for at in (starts, ends):
-                word = at >> 6
-                mask = (_U(1) << (at & 63).astype(_U)) - _U(1)
-                ranks.append(before[word] + np.bitwise_count(words[word] & mask))
-            starts = np.where(high, zeros + ranks[0], starts - ranks[0])
-            ends = np.where(high, zeros + ranks[1], ends - ranks[1])
-        return ends - starts
+            word = at >> 6
+            rank = before[word] + np.bitwise_count(words[word] & ((_U(1) << (at & 63).astype(_U)) - _U(1)))
+            at = np.where((symbols >> bit) & 1 == 1, zeros + rank, at - rank)
+        return at
 
 
 class FMIndex:
