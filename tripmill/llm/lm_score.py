@@ -35,6 +35,25 @@ _ASKED = "bucket int, block int, grams binary, counts binary, wanted binary"
 _TOLD = "block int, bucket int, counts binary, wanted binary, totals array<long>"
 
 
+#: Bits that tell the n-grams of a bucket apart.
+_KEPT = _U((1 << 40) - 1)
+
+
+def _pack(values: np.ndarray, width: int) -> bytes:
+    """The low ``width`` bytes of each value, all first bytes first; small numbers then compress well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize)[:, :width].T.tobytes()
+
+
+def _unpack(parts: list[bytes], width: int) -> np.ndarray:
+    values = np.zeros((sum(map(len, parts)) // width, 8), np.uint8)
+    row = 0
+    for part in parts:
+        count = len(part) // width
+        values[row:row + count, :width] = np.frombuffer(part, np.uint8).reshape(width, count).T
+        row += count
+    return values.view(np.int64)[:, 0]
+
+
 class _Block:
     """The documents of a block and their distinct n-grams in the order of buckets."""
 
@@ -53,7 +72,7 @@ class _Block:
         before[begins] = _START
         pairs = mix(before * _U(0xA0761D6478BD642F) + single) | _U(1)
         grams, which, self.counts = np.unique(np.concatenate((single, pairs)), return_inverse=True, return_counts=True)
-        bucket = (grams >> _U(32)) % _U(buckets)
+        bucket = (grams >> _U(40)) % _U(buckets)
         order = np.argsort(bucket, kind="stable")
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
@@ -68,9 +87,9 @@ def _ask(buckets: int) -> Callable:
     def ask(key: tuple, table: pa.Table) -> pa.Table:
         block = _Block(table, buckets)
         parts = list(zip(block.ends, block.ends[1:]))
-        columns = [block.grams, block.counts.astype(np.int32), block.target_counts.astype(np.int32)]
+        columns = [(block.grams & _KEPT, 5), (block.counts.astype(np.int64), 4), (block.target_counts.astype(np.int64), 4)]
         return pa.table([pa.array(range(buckets), pa.int32()), pa.array([key[0].as_py()] * buckets, pa.int32()),
-                         *(pa.array([column[a:b].tobytes() for a, b in parts], pa.binary()) for column in columns)],
+                         *(pa.array([_pack(column[a:b], width) for a, b in parts], pa.binary()) for column, width in columns)],
                         ["bucket", "block", "grams", "counts", "wanted"])
 
     return ask
@@ -78,18 +97,17 @@ def _ask(buckets: int) -> Callable:
 
 def _answer(table: pa.Table) -> pa.Table:
     """Corpus counts of each block's n-grams, and the bucket's share of the totals."""
-    grams, counts, wanted = (np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-                             for name, kind in (("grams", _U), ("counts", np.int32), ("wanted", np.int32)))
-    ends = np.cumsum([0] + [len(part) // 8 for part in table.column("grams").to_pylist()]).tolist()
+    grams, counts, wanted = (_unpack(table.column(name).to_pylist(), width) for name, width in (("grams", 5), ("counts", 4), ("wanted", 4)))
+    ends = np.cumsum([0] + [len(part) // 5 for part in table.column("grams").to_pylist()]).tolist()
     distinct, which = np.unique(grams, return_inverse=True)
     total, target = (np.bincount(which, part, len(distinct)).astype(np.int64) for part in (counts, wanted))
-    single = distinct & _U(1) == 0
+    single = distinct & 1 == 0
     known = single & (total >= MIN_COUNT)
     rare = single & ~known
     totals = [int(part.sum()) for part in (known, total[single], target[single], total[rare], target[rare])]
-    spread = [np.minimum(part, (1 << 31) - 1).astype(np.int32)[which] for part in (total, target)]
+    spread = [part[which] for part in (total, target)]
     return pa.table([table.column("block"), table.column("bucket"),
-                     *(pa.array([part[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary()) for part in spread),
+                     *(pa.array([_pack(part[a:b], 6) for a, b in zip(ends, ends[1:])], pa.binary()) for part in spread),
                      pa.array([totals] * table.num_rows, pa.list_(pa.int64()))], ["block", "bucket", "counts", "wanted", "totals"])
 
 
@@ -103,7 +121,7 @@ def _score(buckets: int) -> Callable:
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(table, buckets)
         answers = answers.sort_by("bucket")
-        total, target = (np.frombuffer(b"".join(answers.column(name).to_pylist()), np.int32) for name in ("counts", "wanted"))
+        total, target = (_unpack(answers.column(name).to_pylist(), 6) for name in ("counts", "wanted"))
         vocabulary, size, target_size, rare, target_rare = np.array(answers.column("totals").to_pylist()).sum(0).tolist()
         unknown = total[block.single] < MIN_COUNT
         losses = []
