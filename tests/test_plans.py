@@ -42,31 +42,12 @@ def test_dedupe_is_one_shuffle(spark, data_root):
     assert exchanges(flow.deduped) - exchanges(flow.valid) == 1
 
 
-def test_narrow_source_is_spread_wide_source_is_not(spark, data_root):
-    from tripmill.operators.partitioning import partition_count, spread
-    flow = TripFlow.from_dir(spark, f"{data_root}/sf0.001")
-    narrow = flow.merged
-    assert partition_count(spread(narrow, 16)) == 16
-    wide = narrow.repartition(32)
-    assert spread(wide, 16) is wide
-
-
 def test_reports_combine_before_shuffle(spark, data_root):
     flow = TripFlow.from_dir(spark, f"{data_root}/sf0.001")
     text = plan_text(flow.vendor_report())
     assert "partial_sum" in text and "partial_max" in text
 
 
-def test_streams_are_spread_only_over_narrow_landing_files(spark, data_root, workdir):
-    from tripmill.streaming.jobs import narrow_source_partitions
-    narrow = f"{data_root}/sf0.001/yellow_tripdata*.parquet"
-    assert narrow_source_partitions(spark, narrow) == spark.sparkContext.defaultParallelism
-    wide = f"{workdir}/wide"
-    spark.read.parquet(narrow).repartition(spark.sparkContext.defaultParallelism * 2).write.parquet(wide)
-    assert narrow_source_partitions(spark, f"{wide}/*.parquet") is None
-    assert narrow_source_partitions(spark, f"{workdir}/nothing-landed/*.parquet") is None
-
-
 def test_silver_reads_bronze_parquet_not_the_csv(spark, data_root, workdir, monkeypatch):
     from tripmill.plans import layers as layers_module
     from tripmill.sources import sinks as sinks_module

@@ -30,7 +30,7 @@ OUTER_WHITESPACE = " \t\r\n"
 _WS = "[ \\t\\r\\n]*"
 
 # Shapes of the accepted texts; outer white space is allowed around each.
-NUMBER_PATTERN = f"^{_WS}[+-]?[0-9]+(\\.[0-9]+)?{_WS}$"
+NUMBER_PATTERN = f"^{_WS}[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+){_WS}$"
 WHOLE_NUMBER_PATTERN = f"^{_WS}[+-]?[0-9]+(\\.0+)?{_WS}$"
 DECIMAL_PATTERN = f"^{_WS}-?[0-9]+(\\.[0-9]{{0,2}})?{_WS}$"
 TIMESTAMP_PATTERN = f"^{_WS}[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}{_WS}$"
@@ -140,8 +140,8 @@ def invalid_reason() -> Column:
         F.when(pc.isNull() | (clean(pc) == ""), F.lit("passenger_missing"))
         .when(~pc.rlike(NUMBER_PATTERN), F.lit("passenger_unparseable"))
         .when(~pc.rlike(WHOLE_NUMBER_PATTERN), F.lit("passenger_fractional"))
+        .when((whole < 1) | clean(pc).startswith("-"), F.lit("passenger_below_one"))
         .when(whole.isNull(), F.lit("passenger_unparseable"))
-        .when(whole < 1, F.lit("passenger_below_one"))
         .when(~all_parse(others), F.lit("field_unparseable"))
     )
 

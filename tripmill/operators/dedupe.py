@@ -83,10 +83,13 @@ def duplicate_key_profile(valid: DataFrame, key: Sequence[str] = TRIP_KEY,
             .where(F.col("rows") >= 2))
 
 
-def duplicate_summary(profile: DataFrame, valid_rows: Column, deduped_rows: Column) -> DataFrame:
-    """One row summarising a duplicate key profile and the rows dedupe removed."""
+def duplicate_summary(profile: DataFrame) -> DataFrame:
+    """One row summarising a duplicate key profile and the rows that deduplication removes.
+
+    It keeps one row of each key, so all but one of a key's rows are removed.
+    """
     return profile.agg(
         F.count(F.lit(1)).alias("duplicated_keys"),
         F.count_if(F.col("distinct_totals") > 1).alias("disagreeing_keys"),
         F.count_if(F.col("spans_feeds")).alias("cross_feed_keys"),
-    ).select("*", (valid_rows - deduped_rows).alias("removed_rows"))
+        F.coalesce(F.sum(F.col("rows") - 1), F.lit(0)).alias("removed_rows"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions import parse
-from tripmill.schema import TRIP_KEY
+from tripmill.schema import DEFAULT_VENDOR, TRIP_KEY
 
 
 def _stack(df: DataFrame, rows: Sequence[tuple[str, Column]], label: str, value: str) -> DataFrame:
@@ -37,21 +37,30 @@ def frequency(df: DataFrame, column: str, count_col: str = "RowCount") -> DataFr
     return df.groupBy(column).agg(F.count(F.lit(1)).alias(count_col))
 
 
-def stage_counts(yellow: DataFrame, green: DataFrame, merged: DataFrame, pickups: DataFrame,
-                 vendors: DataFrame) -> DataFrame:
+def stage_counts(merged: DataFrame) -> DataFrame:
     """Row counts of the raw feeds, valid and invalid trips and both Gold reports.
 
-    The raw counts read only the feeds' row counts; valid and invalid come
-    from a single pass over the merged rows; ``locations`` counts pickup rows
-    only.
+    ``merged`` has the canonical text columns and ``Feed``. Vendor and pickup
+    zone belong to the trip key, so deduplication never removes the last row of
+    a report's group: all counts come from one pass over the merged rows.
+    ``locations`` counts pickup rows only.
     """
     ok = parse.is_valid()
-    split = merged.agg(F.count_if(ok).alias("valid"), F.count_if(~ok).alias("invalid"))
-    return (row_count(yellow, "yellow")
-            .unionByName(row_count(green, "green"))
-            .unionByName(_stack(split, [(s, F.col(s)) for s in ("valid", "invalid")], "Stage", "RowCount"))
-            .unionByName(row_count(pickups, "locations"))
-            .unionByName(row_count(vendors, "vendors")))
+    vendor = F.coalesce(parse.parse_column("VendorId"), F.lit(DEFAULT_VENDOR))
+    zone = parse.parse_column("PickUpLocationId")
+    judged = merged.select("Feed", ok.alias("ok"), F.struct(zone).alias("zone"), vendor.alias("vendor"))
+    counts = judged.groupBy("Feed", "ok", "zone", "vendor").agg(F.count(F.lit(1)).alias("n"))
+
+    def rows(chosen: Column) -> Column:
+        return F.coalesce(F.sum(F.when(chosen, F.col("n"))), F.lit(0))
+
+    wide = counts.agg(
+        rows(F.col("Feed") == "Y").alias("yellow"), rows(F.col("Feed") == "G").alias("green"),
+        rows(F.col("ok")).alias("valid"), rows(~F.col("ok")).alias("invalid"),
+        F.count_distinct(F.when(F.col("ok"), F.col("zone"))).alias("locations"),
+        F.count_distinct(F.when(F.col("ok"), F.col("vendor"))).alias("vendors"))
+    stages = ("yellow", "green", "valid", "invalid", "locations", "vendors")
+    return _stack(wide, [(s, F.col(s)) for s in stages], "Stage", "RowCount")
 
 
 def sample_feeds(feeds: Sequence[tuple[str, DataFrame]], fraction: float = 0.1,

@@ -97,7 +97,8 @@ def zone_hour_demand(deduped: DataFrame) -> DataFrame:
     holds a large share of all trips is absorbed by the partial aggregate
     before the shuffle.
     """
-    hour = F.date_trunc("hour", F.col("PickUpDateTime")).cast("timestamp_ntz")
+    time = F.col("PickUpDateTime")
+    hour = time - F.make_dt_interval(mins=F.minute(time), secs=F.second(time))
     return (deduped.groupBy("PickUpLocationId", hour.alias("PickUpHour"))
             .agg(F.count(F.lit(1)).alias("Trips"),
                  total("TotalAmount").alias("TotalFares"),

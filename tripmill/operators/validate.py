@@ -74,7 +74,9 @@ def field_parse_failures(merged: DataFrame) -> DataFrame:
     aggs = []
     for c in CANONICAL_COLUMNS:
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"{c}__null"))
-        aggs.append(F.count_if(parse.unparseable(c)).alias(f"{c}__bad"))
+        # A passenger count is a whole number whatever its size.
+        bad = ~F.col(c).rlike(parse.WHOLE_NUMBER_PATTERN) if c == "PassengerCount" else parse.unparseable(c)
+        aggs.append(F.count_if(bad).alias(f"{c}__bad"))
     wide = merged.agg(*aggs)
     stacked = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"),

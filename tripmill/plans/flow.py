@@ -14,7 +14,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.operators import conform, dedupe, profiling, reports, validate
-from tripmill.operators.partitioning import spread
 from tripmill.schema import GREEN, YELLOW
 from tripmill.sources import feeds
 
@@ -56,24 +55,19 @@ class TripFlow:
 
     @cached_property
     def merged_tagged(self) -> DataFrame:
-        """The merged rows with a leading ``Feed`` tag ('Y' or 'G'), spread for parsing."""
-        return spread(conform.conform_and_merge(self.yellow, self.green, with_feed=True))
-
-    @cached_property
-    def to_parse(self) -> DataFrame:
-        """The merged rows, spread over the cluster when the source scans narrow."""
-        return spread(self.merged)
+        """The merged rows with a leading ``Feed`` tag ('Y' or 'G')."""
+        return conform.conform_and_merge(self.yellow, self.green, with_feed=True)
 
     # Silver: validate ----------------------------------------------------------
     @cached_property
     def valid(self) -> DataFrame:
         """Valid trips, typed, with the default vendor: the Silver valid table."""
-        return validate.valid_trips(self.to_parse)
+        return validate.valid_trips(self.merged)
 
     @cached_property
     def invalid(self) -> DataFrame:
         """Invalid trips with their original text: the Silver quarantine."""
-        return validate.invalid_trips(self.to_parse)
+        return validate.invalid_trips(self.merged)
 
     @cached_property
     def valid_tagged(self) -> DataFrame:
@@ -101,5 +95,4 @@ class TripFlow:
 
     def stage_counts(self) -> DataFrame:
         """Rows of the raw feeds, valid and invalid trips, and both Gold reports."""
-        return profiling.stage_counts(self.yellow, self.green, self.to_parse,
-                                      self.pickup_stats(), self.vendor_report())
+        return profiling.stage_counts(self.merged_tagged)

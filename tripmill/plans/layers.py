@@ -12,9 +12,6 @@ Layout under the root::
     silver/invalid                               CSV with header, original text
     gold/locations gold/vendors                  CSV with header
 
-Sources that scan narrower than the cluster (a few large files) are spread
-before they are written, so every stored layer is read back in parallel.
-
 A stopped run is recovered by running again: every dataset is rewritten in
 overwrite mode, so none keeps rows of the stopped run.
 """
@@ -28,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.operators import conform, dedupe, reports, validate
-from tripmill.operators.partitioning import spread
 from tripmill.schema import GREEN, LOCATIONS_SCHEMA, TEXT_SCHEMA, TYPED_SCHEMA, VENDORS_SCHEMA, YELLOW
 from tripmill.sources import feeds, sinks
 
@@ -83,24 +79,19 @@ class Layers:
     # Writing layers ------------------------------------------------------------
     def bronze_ingest(self, yellow_raw: DataFrame, green_raw: DataFrame) -> DataFrame:
         """Land each raw feed unchanged as Parquet; returns the manifest."""
-        sinks.write_parquet(spread(yellow_raw), self.path(BRONZE_YELLOW), mode="overwrite")
-        sinks.write_parquet(spread(green_raw), self.path(BRONZE_GREEN), mode="overwrite")
+        sinks.write_parquet(yellow_raw, self.path(BRONZE_YELLOW), mode="overwrite")
+        sinks.write_parquet(green_raw, self.path(BRONZE_GREEN), mode="overwrite")
         return self.manifest([BRONZE_YELLOW, BRONZE_GREEN])
 
     def silver_conform(self, yellow_raw: DataFrame, green_raw: DataFrame) -> DataFrame:
-        """Conform and stack both feeds; store and return the merged table.
-
-        The merged table is written at least as wide as the cluster, so the
-        parsing that reads it back runs on every core without a shuffle.
-        """
+        """Conform and stack both feeds; store and return the merged table."""
         merged = conform.merge_feeds(conform.conform_feed(yellow_raw, YELLOW),
                                      conform.conform_feed(green_raw, GREEN))
-        sinks.write_parquet(spread(merged), self.path(SILVER_MERGED), mode="overwrite")
+        sinks.write_parquet(merged, self.path(SILVER_MERGED), mode="overwrite")
         return self.read(SILVER_MERGED)
 
     def silver_validate(self, merged: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Store valid trips (typed Parquet) and invalid ones (text CSV); return both."""
-        merged = spread(merged)
         sinks.write_parquet(validate.valid_trips(merged), self.path(SILVER_VALID), mode="overwrite")
         sinks.write_csv(validate.invalid_trips(merged), self.path(SILVER_INVALID), mode="overwrite")
         return self.read(SILVER_VALID), self.read(SILVER_INVALID)
@@ -128,13 +119,15 @@ def full_refresh(spark: SparkSession, yellow_path: str, green_path: str, root: s
                  fmt: str = "csv") -> DataFrame:
     """Run Bronze, Silver and Gold as one repeatable full refresh under ``root``.
 
-    Both inputs are opened before anything is written, so a missing input
-    fails the run with every existing dataset intact. Silver is built from
+    Both inputs are opened and their columns checked before anything is
+    written, so a missing input or a feed in place of the other fails the run
+    with every existing dataset intact. Silver is built from
     the stored Bronze Parquet (columnar, pruned to nine columns) and Gold from
     the stored deduplicated table. Returns the eight-row manifest.
     """
     yellow_raw = feeds.read_feed(spark, yellow_path, fmt)
     green_raw = feeds.read_feed(spark, green_path, fmt)
+    conform.conform_and_merge(yellow_raw, green_raw)  # fails when a needed column is missing
     layers = Layers(spark, root)
     layers.bronze_ingest(yellow_raw, green_raw)
     merged = layers.silver_conform(layers.read(BRONZE_YELLOW), layers.read(BRONZE_GREEN))

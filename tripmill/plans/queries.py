@@ -50,7 +50,7 @@ def silver_conform(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cast_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every merged row typed, NULL where text does not parse, with ``parse_ok``."""
-    return validate.cast_trips(_flow(spark, source_dir).to_parse)
+    return validate.cast_trips(_flow(spark, source_dir).merged)
 
 
 # Validate ---------------------------------------------------------------------------
@@ -72,7 +72,7 @@ def invalid_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 def silver_validate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the valid and invalid tables; manifest of both."""
     layers = _layers(spark, "silver-validate")
-    layers.silver_validate(_flow(spark, source_dir).to_parse)
+    layers.silver_validate(_flow(spark, source_dir).merged)
     return layers.manifest([SILVER_VALID, SILVER_INVALID])
 
 
@@ -83,7 +83,7 @@ def invalid_reason_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def field_parse_failures(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULL and unparseable counts per canonical column of the merged rows."""
-    return validate.field_parse_failures(_flow(spark, source_dir).to_parse)
+    return validate.field_parse_failures(_flow(spark, source_dir).merged)
 
 
 # Deduplicate ------------------------------------------------------------------------
@@ -105,11 +105,7 @@ def duplicate_key_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def duplicate_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """One-row summary of duplication among valid trips."""
-    flow = _flow(spark, source_dir)
-    profile = dedupe_ops.duplicate_key_profile(flow.valid_tagged)
-    valid_rows = flow.valid.agg(F.count(F.lit(1))).scalar()
-    deduped_rows = flow.deduped.agg(F.count(F.lit(1))).scalar()
-    return dedupe_ops.duplicate_summary(profile, valid_rows, deduped_rows)
+    return dedupe_ops.duplicate_summary(dedupe_ops.duplicate_key_profile(_flow(spark, source_dir).valid_tagged))
 
 
 # Gold -------------------------------------------------------------------------------
@@ -178,7 +174,7 @@ def top_pickup_zones_by_fares(spark: SparkSession, source_dir: str) -> DataFrame
 def hot_zone_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw and deduplicated trips per pickup location and each zone's share, exposing skew."""
     flow = _flow(spark, source_dir)
-    return reports.hot_zone_share(flow.to_parse, flow.deduped)
+    return reports.hot_zone_share(flow.merged, flow.deduped)
 
 
 # Bronze and whole-flow jobs ---------------------------------------------------------

@@ -19,16 +19,17 @@ from pyspark.sql import functions as F
 
 from tripmill.schema import CANONICAL_COLUMNS, GREEN, YELLOW
 
-# A comma followed by an even number of double quotes up to the end of the
-# line lies outside any quoted field.
-SPLIT_PATTERN = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it, read from the left: text without commas and
+# quotes, and quoted parts, which an unclosed quote extends to the line's end.
+FIELD_PATTERN = r',((?:[^,"]++|"[^"]*+(?:"|$))*+)'
 
 UNKNOWN_LAYOUT = "unknown"
 
 
 def split_fields(line: Column) -> Column:
     """The line's fields as an array of text: unquoted, empty fields NULL."""
-    raw = F.split(line, SPLIT_PATTERN, -1)
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
+    raw = F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
     return F.transform(raw, _field_value)
 
 
@@ -51,6 +52,12 @@ def layout_of(header: Column) -> Column:
             .otherwise(F.lit(UNKNOWN_LAYOUT)))
 
 
+def is_feed(header: Column) -> Column:
+    """Whether the header names the pickup time of a yellow or green feed; other columns do no harm."""
+    times = [layout.sources["PickUpDateTime"].lower() for layout in (YELLOW, GREEN)]
+    return F.exists(header, lambda h: F.lower(h).isin(times))
+
+
 def headers(lines: DataFrame) -> DataFrame:
     """One row per file: its header names, their count and the detected layout."""
     parsed = lines.where(F.col("line_no") == 1).select(
@@ -84,15 +91,18 @@ def parse_long(lines: DataFrame) -> DataFrame:
 
 def layout_audit(lines: DataFrame) -> DataFrame:
     """Per file: detected layout and counts of data, blank, short and long lines."""
-    body = lines.where(F.col("line_no") > 1).select(
-        "file_name", (F.col("line") == "").alias("blank"),
-        F.when(F.col("line") != "", F.size(split_fields(F.col("line")))).alias("n"))
+    body = lines.where(F.col("line_no") > 1).groupBy(
+        "file_name", F.when(F.col("line") != "", F.size(split_fields(F.col("line")))).alias("n")).agg(
+        F.count(F.lit(1)).alias("lines"))
     heads = headers(lines)
+
+    def total(chosen: Column) -> Column:
+        return F.sum(F.when(chosen, F.col("lines")).otherwise(0))
+
     per_file = body.join(heads.select("file_name", "expected_count"), "file_name").groupBy("file_name").agg(
-        F.count_if(~F.col("blank")).alias("data_rows"),
-        F.count_if(F.col("blank")).alias("blank_lines"),
-        F.count_if(F.col("n") < F.col("expected_count")).alias("short_rows"),
-        F.count_if(F.col("n") > F.col("expected_count")).alias("long_rows"))
+        total(F.col("n").isNotNull()).alias("data_rows"), total(F.col("n").isNull()).alias("blank_lines"),
+        total(F.col("n") < F.col("expected_count")).alias("short_rows"),
+        total(F.col("n") > F.col("expected_count")).alias("long_rows"))
     zero = F.lit(0).cast("long")
     return heads.join(per_file, "file_name", "left").select(
         "file_name", "layout",
@@ -118,10 +128,11 @@ def conform_lines(lines: DataFrame) -> DataFrame:
 
     Columns are found by header name, ignoring case, so any column order
     works; yellow files map the ``tpep_`` times and green files the ``lpep_``
-    times. Short records give NULL for missing fields. Files whose header is
-    neither layout are left out here and reported by :func:`layout_audit`.
+    times. Short records give NULL for missing fields, and extra columns do no
+    harm. Files without either feed's pickup time are left out here;
+    :func:`layout_audit` reports them.
     """
-    recs = records(lines).where(F.col("layout") != UNKNOWN_LAYOUT)
+    recs = records(lines).where(is_feed(F.col("header")))
     lower = F.transform("header", lambda h: F.lower(h))
     cols = []
     for c in CANONICAL_COLUMNS:

@@ -7,29 +7,49 @@ by the validation rules.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.schema import FeedLayout
+from tripmill.schema import GREEN, YELLOW, FeedLayout
 
 
 def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read comma-separated feed files with a header line, all columns as text.
 
-    Blank lines are skipped, short rows are padded with NULL and surplus
-    fields are dropped (Spark's permissive CSV mode). Empty fields, quoted or
-    not, become NULL. Column names come from the header of the files; each
-    feed must be read on its own because the layouts order columns
-    differently.
+    Each value belongs to the column that its own file's header names, ignoring
+    case, whatever the order and the extra columns of the other files. A needed
+    column that one file lacks is missing from the result, so conforming the
+    feed fails. Blank lines are skipped, short rows are padded with NULL and
+    surplus fields are dropped; quoted values may hold commas, doubled quotes
+    and line breaks. Empty fields, quoted or not, become NULL.
     """
-    return (spark.read
-            .option("header", True)
-            .option("inferSchema", False)
-            .option("mode", "PERMISSIVE")
-            .option("emptyValue", None)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .csv(path))
+    reader = (spark.read
+              .option("header", True)
+              .option("inferSchema", False)
+              .option("mode", "PERMISSIVE")
+              .option("multiLine", True)
+              .option("escape", '"')
+              .option("emptyValue", None)
+              .option("ignoreLeadingWhiteSpace", False)
+              .option("ignoreTrailingWhiteSpace", False))
+    times = [layout.sources["PickUpDateTime"].lower() for layout in (YELLOW, GREEN)]
+    line = F.lower("value")
+    header = F.when(line.contains(times[0]) | line.contains(times[1]), line)
+    found = (spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), header.alias("header"))
+             .groupBy("file").agg(F.min("header").alias("header"))
+             .groupBy("header").agg(F.collect_list("file").alias("files")).collect())
+    if len(found) < 2:
+        return reader.csv(path)
+    parts = []
+    for row in found:
+        part = reader.csv([unquote(file) for file in row["files"]])
+        parts.append(part.toDF(*[name.lower() for name in part.columns]))
+    shared = set.intersection(*[set(part.columns) for part in parts])
+    names = [name for name in parts[0].columns if name in shared]
+    return reduce(DataFrame.unionByName, [part.select(names) for part in parts])
 
 
 def read_feed_table(spark: SparkSession, path: str) -> DataFrame:

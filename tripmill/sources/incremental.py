@@ -63,8 +63,13 @@ class FileIngest:
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
 
     def pending_files(self, lines: DataFrame) -> DataFrame:
-        """Files present in ``lines`` that no committed run ingested."""
-        present = lines.select("file_name").distinct()
+        """Feed files present in ``lines`` that no committed run ingested.
+
+        A file that belongs to neither feed never enters the ledger, so it is
+        taken up once its header is mended.
+        """
+        heads = csv_lines.headers(lines)
+        present = heads.where(csv_lines.is_feed(F.col("header"))).select("file_name").distinct()
         return present.join(self.ledger().select("file_name"), "file_name", "left_anti")
 
     def stage(self, lines: DataFrame) -> tuple[str, DataFrame]:
@@ -74,7 +79,7 @@ class FileIngest:
         """
         run = "r" + uuid.uuid4().hex
         staged_path = f"{self.target.rstrip('/')}/staging/ingest_run={run}"
-        self.pending_files(lines).coalesce(1).write.mode("errorifexists").parquet(staged_path)
+        self.pending_files(lines).write.mode("errorifexists").parquet(staged_path)
         files = self.spark.read.parquet(staged_path)
         records = csv_lines.conform_lines(lines.join(files, "file_name", "left_semi"))
         records.write.mode("errorifexists").parquet(f"{self.data_path}/ingest_run={run}")

@@ -28,7 +28,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmill.operators import conform, dedupe, validate
-from tripmill.operators.partitioning import partition_count
 from tripmill.plans.layers import (BRONZE_GREEN, BRONZE_YELLOW, GOLD_LOCATIONS, GOLD_VENDORS,
                                    SILVER_DEDUPED, SILVER_INVALID, SILVER_VALID, Layers)
 from tripmill.schema import GREEN, TRIP_KEY, YELLOW, FeedLayout
@@ -46,12 +45,16 @@ def layout_schema(layout: FeedLayout) -> T.StructType:
 
 def feed_stream(spark: SparkSession, path: str, layout: FeedLayout, fmt: str = "parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the raw rows of feed files landing at ``path`` (a folder or a glob)."""
+    """A stream of the raw rows of feed files landing at ``path`` (a folder or a glob).
+
+    A CSV file whose header differs from the layout stops the stream before
+    its batch is written.
+    """
     reader = spark.readStream.schema(layout_schema(layout))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "csv":
-        return reader.option("header", True).option("emptyValue", None).csv(path)
+        return reader.option("header", True).option("enforceSchema", False).option("emptyValue", None).csv(path)
     return reader.format(fmt).load(path)
 
 
@@ -66,7 +69,6 @@ class StreamingFlow:
     fmt: str = "parquet"
     max_files_per_trigger: int | None = None
     day_buckets: int = 4
-    min_partitions: int | None = None
 
     @property
     def layers(self) -> Layers:
@@ -76,12 +78,8 @@ class StreamingFlow:
         return f"{self.root.rstrip('/')}/_checkpoints/{name}"
 
     def _stream(self, layout: FeedLayout) -> DataFrame:
-        """The raw rows of one feed; hash-spread when the landing files scan narrow."""
         source = self.yellow_source if layout is YELLOW else self.green_source
-        stream = feed_stream(self.spark, source, layout, self.fmt, self.max_files_per_trigger)
-        if self.min_partitions:
-            stream = stream.repartition(self.min_partitions, F.xxhash64(*[F.col(f"`{c}`") for c in stream.columns]))
-        return stream
+        return feed_stream(self.spark, source, layout, self.fmt, self.max_files_per_trigger)
 
     def merged(self) -> DataFrame:
         return conform.merge_feeds(conform.conform_feed(self._stream(YELLOW), YELLOW),
@@ -180,30 +178,12 @@ def drain(queries: list[StreamingQuery] | StreamingQuery) -> None:
         q.awaitTermination()
 
 
-def narrow_source_partitions(spark: SparkSession, *paths: str) -> int | None:
-    """The session's parallelism when the files now at ``paths`` scan narrower than it.
-
-    A few large files (large row groups) give a stream few tasks per
-    micro-batch, leaving the parse on a few cores; this is the partition
-    count to spread such a stream to, or None when the files are wide enough.
-    """
-    target = spark.sparkContext.defaultParallelism
-    try:
-        scanned = partition_count(spark.read.parquet(*paths))
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-    return target if scanned is not None and scanned < target else None
-
-
 def flow_for_dir(spark: SparkSession, source_dir: str, purpose: str) -> StreamingFlow:
     """Streaming flow over the feed files kept in ``source_dir``, writing under a fresh root."""
     base = source_dir.rstrip("/")
     yellow = f"{base}/{YELLOW.name}_tripdata*.parquet"
     green = f"{base}/{GREEN.name}_tripdata*.parquet"
-    return StreamingFlow(spark, yellow, green, storage.fresh_location(spark, purpose),
-                         min_partitions=narrow_source_partitions(spark, yellow, green))
+    return StreamingFlow(spark, yellow, green, storage.fresh_location(spark, purpose))
 
 
 # Jobs over a source folder, drained once ------------------------------------------
