@@ -15,11 +15,6 @@ from tripmill.functions import parse
 from tripmill.schema import CANONICAL_COLUMNS, DEFAULT_VENDOR
 
 
-def filter_rows(df: DataFrame, predicate: Column) -> DataFrame:
-    """Rows where ``predicate`` is TRUE; FALSE and NULL rows are dropped."""
-    return df.where(F.coalesce(predicate, F.lit(False)))
-
-
 def fill_nulls(df: DataFrame, column: str, value) -> DataFrame:
     """Replace NULL in ``column`` with ``value``, cast to the column's own type."""
     dtype = df.schema[column].dataType

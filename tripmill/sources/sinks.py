@@ -49,8 +49,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              header: bool = True) -> DataFrame:
     """Read headed CSV written by :func:`write_csv`, exactly as it was written.
 
-    With a schema, columns are bound by header name (not by position) and
-    typed. An empty field reads back as NULL and a quoted empty field as empty
+    With a schema, columns are typed, and a header that differs from its names
+    fails the read. An empty field reads back as NULL and a quoted empty field as empty
     text (the NUL character stands in as the null marker, so no real text
     matches it). Records may span lines, so text with line breaks survives;
     each file is then read by one task, and the files written by
