@@ -10,6 +10,8 @@ import pyarrow as pa
 from tripmill.llm.words import mix, sequence_hashes, split_words
 
 _U = np.uint64
+#: Ways to cut a set into parts before empty parts count.
+CUTS = 12
 
 
 @dataclass
@@ -78,29 +80,38 @@ class SimilarityBound:
 
         Similar sets of up to n items differ in at most d of them, where d
         follows from n and the bound. Cut by hash into more than d parts, they
-        have an equal part, so they share a signature. A few parts more allow
-        for empty ones, which most sets then needn't report. A set takes part
-        in the cuts of its own size class and the next.
+        have an equal part, so they share a signature. A set takes part in the
+        cuts of its own size class and the next.
+
+        Empty parts are equal in many sets and tell nothing, so they have no
+        signature. Some parts more than needed allow for them. A set with still
+        more empty parts is cut anew by another hash, and so is any set that
+        could have only such parts in common with it. Empty parts count only
+        for sets that no cut suits.
         """
-        owner, sizes, found, holders = sets.owner(), sets.sizes(), [], []
-        own_class = np.searchsorted(self._starts, sizes, "right") - 1
-        spread = mix(sets.items)
+        found, holders = [np.zeros(0, _U)], [np.zeros(0, np.int64)]
         for step in (0, 1):
-            level = np.maximum(own_class + step, 0)
-            largest = self._starts[level + 1] - 1
-            differ = 2 * largest * (100 - self.percent) // (100 + self.percent)
-            spare = differ // 12
-            parts = np.where(sizes > 0, differ + 1 + spare, 0)
-            first = np.concatenate(([0], np.cumsum(parts)))
-            part = first[owner] + ((spread >> _U(32)) % parts[owner].astype(_U)).astype(np.int64)
-            sums = np.bincount(part, (spread & _U(0xFFFFFFFF)).astype(float), first[-1]).astype(_U)
-            holder = np.repeat(np.arange(len(sizes)), parts)
-            empty = np.bincount(part, minlength=first[-1]) == 0
-            empties = np.bincount(holder[empty], minlength=len(sizes))
-            told = ~empty | (empties > spare)[holder]
-            number = np.arange(first[-1]) - first[holder]
-            found.append(mix(sums + mix((level[holder] * (1 << 32) + number).astype(_U)))[told])
-            holders.append(holder[told])
+            rows = np.flatnonzero(sets.sizes() > 0)
+            for cut in range(CUTS):
+                some = sets.take(rows)
+                owner, sizes = some.owner(), some.sizes()
+                level = np.searchsorted(self._starts, sizes, "right") - 1 + step
+                largest = self._starts[level + 1] - 1
+                differ = 2 * largest * (100 - self.percent) // (100 + self.percent)
+                spare = differ // 12
+                parts = differ + 1 + spare
+                first = np.concatenate(([0], np.cumsum(parts)))
+                spread = mix(some.items + _U(cut))
+                part = first[owner] + ((spread >> _U(32)) % parts[owner].astype(_U)).astype(np.int64)
+                sums = np.bincount(part, (spread & _U(0xFFFFFFFF)).astype(float), first[-1]).astype(_U)
+                holder = np.repeat(np.arange(len(sizes)), parts)
+                empty = np.bincount(part, minlength=first[-1]) == 0
+                unsuited = np.bincount(holder[empty], minlength=len(sizes)) > spare
+                told = ~empty | (unsuited[holder] & (cut == CUTS - 1))
+                number = (level[holder] * CUTS + cut) * (1 << 32) + np.arange(first[-1]) - first[holder]
+                found.append(mix(sums + mix(number.astype(_U)))[told])
+                holders.append(rows[holder[told]])
+                rows = rows[unsuited]
         return np.concatenate(found), np.concatenate(holders)
 
 
