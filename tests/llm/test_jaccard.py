@@ -75,7 +75,7 @@ def test_similar_sets_share_a_signature():
             sets = shingle_sets(pa.array([" ".join(source), altered(rng, source, max(1, length // 60))]), 1)
             overlap = overlaps(sets.take(np.array([0])), sets.take(np.array([1])))[0, 0]
             if bound.linked(overlap, sets.sizes().sum() - overlap):
-                found, holder = bound.signatures(sets)
+                found, holder, _ = bound.signatures(sets)
                 assert set(found[holder == 0]) & set(found[holder == 1])
 
 

@@ -22,21 +22,22 @@ BLOCK_SETS = 1000
 BLOCK_SHINGLES = 1 << 20
 
 
-def _summaries(length: int) -> Callable:
-    """Size and key of each document's set."""
+def _summaries(length: int, bound: SimilarityBound) -> Callable:
+    """Size, key and places of each document's set."""
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch, "text"):
                 sets = shingle_sets(piece.column("text"), length)
-                yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(sets.sizes()), pa.array(sets.keys())],
-                                                 ["doc_id", "n_shingles", "node"])
+                yield pa.RecordBatch.from_arrays([
+                    piece.column("doc_id"), pa.array(sets.sizes()), pa.array(sets.keys()),
+                    pa.array(list(bound.places(sets)), pa.list_(pa.int64()))], ["doc_id", "n_shingles", "node", "places"])
 
     return summarize
 
 
 def _signed(length: int, bound: SimilarityBound, buckets: int) -> Callable:
-    """Signatures and the keys of their sets, packed for each bucket of signatures."""
+    """Signatures and the places of their sets, packed for each bucket of signatures."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -46,9 +47,9 @@ def _signed(length: int, bound: SimilarityBound, buckets: int) -> Callable:
                 keys, rows = np.unique(sets.keys(), return_index=True)
                 rows = rows[~np.isin(keys, known) & (keys != 0)]  # each distinct set once
                 known = np.union1d(known, keys)
-                found, holder = bound.signatures(sets.take(rows))
+                found, holder, step = bound.signatures(sets.take(rows))
                 marks.append(found)
-                nodes.append(sets.keys()[rows][holder])
+                nodes.append(bound.places(sets)[rows[holder], step])
             mark, node = np.concatenate(marks), np.concatenate(nodes)
             bucket = (mark >> np.uint64(32)) % np.uint64(buckets)
             order = np.argsort(bucket, kind="stable")
@@ -134,22 +135,25 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle_words: int
     stands alone. All links between different sets count; equal sets are
     compared only once.
 
-    Similar sets share a signature, which brings them into one cluster. Within
-    clusters, blocks of sets are compared by a sparse matrix product.
+    Similar sets share a signature, which brings them into one cluster. Each
+    cluster holds sets of two neighbouring size classes, since sets of other
+    sizes can't be similar. Within clusters, blocks of sets are compared by a
+    sparse matrix product.
     """
     spark = docs.sparkSession
     folder = fresh_location(spark, "near-duplicates")
     bound, buckets = SimilarityBound(percent), int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    rows.mapInArrow(_summaries(shingle_words), "doc_id long, n_shingles long, node long").write.parquet(f"{folder}/sets")
+    rows.mapInArrow(_summaries(shingle_words, bound), "doc_id long, n_shingles long, node long, places array<long>").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
     met = rows.select("text").mapInArrow(_signed(shingle_words, bound, buckets), "bucket int, marks binary, nodes binary").repartition(
         buckets, "bucket").mapInArrow(_meetings, "a long, b long")
-    clusters = connected_components(met).withColumnRenamed("component", "cluster")
+    clusters = connected_components(met).toDF("place", "cluster")
 
-    chosen = sets.where("node != 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
-    chosen = chosen.join(clusters, "node")
+    chosen = sets.where("node != 0").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("places").alias("places"))
+    chosen = chosen.withColumn("place", F.explode("places")).join(clusters, "place")
     blocks = chosen.groupBy("cluster").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     rows.join(chosen.select("doc_id", "node", "cluster"), "doc_id").select("node", "cluster", "text").mapInArrow(

@@ -75,8 +75,19 @@ class SimilarityBound:
     def linked(self, overlap: np.ndarray, union: np.ndarray) -> np.ndarray:
         return 100 * overlap >= self.percent * union
 
-    def signatures(self, sets: ShingleSets) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of parts of each set, and the set of each hash.
+    def _classes(self, sizes: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self._starts, sizes, "right") - 1
+
+    def places(self, sets: ShingleSets) -> np.ndarray:
+        """Two keys of each set: its places among sets up to its own size class and the next.
+
+        Any two similar sets have places on a common level.
+        """
+        level = self._classes(sets.sizes())[:, None] + np.arange(2)
+        return (mix(sets.keys().astype(_U)[:, None] + mix(level.astype(_U))) >> _U(1)).astype(np.int64)
+
+    def signatures(self, sets: ShingleSets) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hashes of parts of each set, the set of each hash, and which of its places it belongs to.
 
         Similar sets of up to n items differ in at most d of them, where d
         follows from n and the bound. Cut by hash into more than d parts, they
@@ -89,13 +100,13 @@ class SimilarityBound:
         could have only such parts in common with it. Empty parts count only
         for sets that no cut suits.
         """
-        found, holders = [np.zeros(0, _U)], [np.zeros(0, np.int64)]
+        found, holders, steps = [np.zeros(0, _U)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for step in (0, 1):
             rows = np.flatnonzero(sets.sizes() > 0)
             for cut in range(CUTS):
                 some = sets.take(rows)
                 owner, sizes = some.owner(), some.sizes()
-                level = np.searchsorted(self._starts, sizes, "right") - 1 + step
+                level = self._classes(sizes) + step
                 largest = self._starts[level + 1] - 1
                 differ = 2 * largest * (100 - self.percent) // (100 + self.percent)
                 spare = differ // 12
@@ -111,8 +122,9 @@ class SimilarityBound:
                 number = (level[holder] * CUTS + cut) * (1 << 32) + np.arange(first[-1]) - first[holder]
                 found.append(mix(sums + mix(number.astype(_U)))[told])
                 holders.append(rows[holder[told]])
+                steps.append(np.full(len(holders[-1]), step))
                 rows = rows[unsuited]
-        return np.concatenate(found), np.concatenate(holders)
+        return np.concatenate(found), np.concatenate(holders), np.concatenate(steps)
 
 
 def overlaps(left: ShingleSets, right: ShingleSets, width: int = 2048) -> np.ndarray:
