@@ -30,9 +30,9 @@ from tripmill.llm.words import text_bytes
 
 SPACE_MARK = "▁"
 #: Bytes of text whose distinct words are sorted together.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 #: Encoded words that a task remembers from one block to the next.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 
 _MARKED_WORD = re.compile(" *[^ ]+| +")
 _ENCODED = T.StructType().add("pieces", T.ArrayType(T.IntegerType())).add("restored", "boolean")
@@ -143,18 +143,19 @@ def encoder(vocabulary: Vocabulary) -> Callable[[Column], Column]:
 
     @F.arrow_udf(_ENCODED)
     def encode(texts: pa.Array) -> pa.Array:
-        packed, exact = [], []
+        packed, sizes, exact = bytearray(), [0], []
         _, offsets = text_bytes(texts)
         row = 0
         while row < len(texts):
             upto = max(row + 1, int(np.searchsorted(offsets, offsets[row] + BLOCK_BYTES, "right")) - 1)
             block = [text or "" for text in texts.slice(row, upto - row).to_pylist()]
             for text, ids in zip(block, encode_texts(block, vocabulary, known)):
-                packed.append(ids)
+                packed += ids
+                sizes.append(len(ids) // 4)
                 exact.append(decode_pieces(np.frombuffer(ids, np.int32), vocabulary) == text)
             row = upto
-        ends = np.cumsum([0, *(len(ids) // 4 for ids in packed)], dtype=np.int32)
-        ids = pa.array(np.frombuffer(b"".join(packed), np.int32))
+        ends = np.cumsum(sizes, dtype=np.int32)
+        ids = pa.array(np.frombuffer(packed, np.int32))
         return pa.StructArray.from_arrays([pa.ListArray.from_arrays(ends, ids), pa.array(exact, pa.bool_())],
                                           ["pieces", "restored"])
 
