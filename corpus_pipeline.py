@@ -18,6 +18,8 @@ from tripmill.sources.storage import fresh_location
 
 #: Mean chance of its best language below which a document is rejected.
 MIN_LANGUAGE_SCORE = 0.3
+#: Encoded words that a task keeps; executors still hold memory of the earlier stages.
+REMEMBERED_WORDS = 50_000
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +46,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """SentencePiece ids of each document."""
-    found = docs.select("doc_id", pieces.encoder(pieces.load_vocabulary(tokenizer_file()))("text").alias("found"))
-    return found.select("doc_id", F.size("found.pieces").alias("n_pieces"), "found.pieces", "found.restored")
+    found = pieces.encode_documents(docs, pieces.load_vocabulary(tokenizer_file()), REMEMBERED_WORDS)
+    return found.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", "restored")
 
 
 STAGES = [

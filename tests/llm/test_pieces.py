@@ -64,3 +64,6 @@ def test_columns(vocabulary, spark):
     out = found.select("text", "e.restored", pieces.decoder(vocabulary)("e.pieces").alias("back")).collect()
     assert all(r.restored and r.back == (r.text or "") for r in out) and len(out) == 5
     assert found.limit(0).collect() == []
+    table = docs.selectExpr("pieces as doc_id", "text")
+    whole = {r.doc_id: (r.pieces, r.restored) for r in pieces.encode_documents(table, vocabulary, remembered=1).collect()}
+    assert whole == {r.k: (r.e.pieces, r.e.restored) for r in docs.select(docs.pieces.alias("k"), pieces.encoder(vocabulary)("text").alias("e")).collect()}

@@ -16,16 +16,17 @@ merging, but it uses the same pieces and decodes to the same text.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripmill.llm.words import pieces as blocks
 from tripmill.llm.words import text_bytes
 
 SPACE_MARK = "▁"
@@ -115,11 +116,11 @@ def encode_words(words: list[str], vocabulary: Vocabulary) -> dict[str, bytes]:
     return encoded
 
 
-def encode_texts(texts: list[str], vocabulary: Vocabulary, known: dict[str, bytes]) -> list[bytes]:
+def encode_texts(texts: list[str], vocabulary: Vocabulary, known: dict[str, bytes], remembered: int = REMEMBERED) -> list[bytes]:
     """Packed piece ids of each text; ``known`` keeps words for later calls."""
     split = [_MARKED_WORD.findall(f" {text}") if text else [] for text in texts]
     fresh = set().union(*split).difference(known)
-    if len(known) + len(fresh) > REMEMBERED:
+    if len(known) + len(fresh) > remembered:
         for word in list(islice(known, len(known) // 2)):  # the oldest
             if word not in fresh:
                 del known[word]
@@ -162,6 +163,27 @@ def encoder(vocabulary: Vocabulary) -> Callable[[Column], Column]:
     return encode
 
 
+def encode_documents(docs: DataFrame, vocabulary: Vocabulary, remembered: int = REMEMBERED) -> DataFrame:
+    """Piece ids of a table of (doc_id, text): doc_id, pieces and restored.
+
+    Gives what ``encoder`` gives, but hands results on in small blocks, which
+    takes less memory. Each task remembers up to ``remembered`` encoded words.
+    """
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, bytes] = {}
+        for batch in batches:
+            for block in blocks(batch, "text"):
+                texts = [text or "" for text in block.column("text").to_pylist()]
+                packed = encode_texts(texts, vocabulary, known, remembered)
+                exact = [decode_pieces(np.frombuffer(ids, np.int32), vocabulary) == text for text, ids in zip(texts, packed)]
+                ends = np.cumsum([0, *(len(ids) // 4 for ids in packed)], dtype=np.int32)
+                ids = pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(packed), np.int32)))
+                yield pa.RecordBatch.from_arrays([block.column("doc_id"), ids, pa.array(exact, pa.bool_())], ["doc_id", "pieces", "restored"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, pieces array<int>, restored boolean")
+
+
 def decoder(vocabulary: Vocabulary) -> Callable[[Column], Column]:
     """A column function: the text of an array of piece ids; NULL for NULL."""
 

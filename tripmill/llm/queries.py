@@ -65,9 +65,8 @@ def tokenizer_file() -> str:
 
 def piece_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """SentencePiece ids of each document, and whether they decode to its text."""
-    encode = pieces.encoder(pieces.load_vocabulary(tokenizer_file()))
-    found = _documents(spark, sf_dir).select("doc_id", encode("text").alias("found"))
-    return found.select("doc_id", F.size("found.pieces").alias("n_pieces"), "found.pieces", "found.restored")
+    found = pieces.encode_documents(_documents(spark, sf_dir), pieces.load_vocabulary(tokenizer_file()))
+    return found.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", "restored")
 
 
 def benchmark_text(spark: SparkSession, sf_dir: str) -> DataFrame:
