@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.llm.words import mix, split_words
+from tripmill.llm.words import mix, pieces, split_words
 
 #: Bytes of text in a block of documents.
 BLOCK_BYTES = 8 << 20
@@ -58,17 +58,22 @@ class _Block:
     """The documents of a block and their distinct n-grams in the order of buckets."""
 
     def __init__(self, table: pa.Table, buckets: int) -> None:
-        table = table.combine_chunks()
         marks = np.array(table.column("wanted").to_pylist(), bool)
         targets = {doc_id for doc_id, mark in zip(table.column("doc_id").to_pylist(), marks) if mark}
         self.rows = table.filter(pa.array(~marks))
-        texts = self.rows.column("text").combine_chunks()
-        self.words = split_words(texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts, fold=True)
+        hashes, counts = [np.zeros(0, _U)], [np.zeros(0, np.int64)]
+        for batch in self.rows.to_batches():
+            for piece in pieces(batch, "text"):
+                words = split_words(piece.column("text"), fold=True)
+                hashes.append(words.hashes)
+                counts.append(words.counts())
+        self.n_words = np.concatenate(counts)
+        self.first = np.concatenate(([0], np.cumsum(self.n_words)))
         target = np.array([doc_id in targets for doc_id in self.rows.column("doc_id").to_pylist()], bool)
-        self.wanted = target[self.words.owner()]
-        single = self.words.hashes & ~_U(1)
+        self.wanted = np.repeat(target, self.n_words)
+        single = np.concatenate(hashes) & ~_U(1)
         before = np.concatenate((single[:0], [_START], single[:-1]))[:len(single)]
-        begins = self.words.first[:-1][self.words.counts() > 0]
+        begins = self.first[:-1][self.n_words > 0]
         before[begins] = _START
         pairs = mix(before * _U(0xA0761D6478BD642F) + single) | _U(1)
         grams, which, self.counts = np.unique(np.concatenate((single, pairs)), return_inverse=True, return_counts=True)
@@ -131,9 +136,8 @@ def _score(buckets: int) -> Callable:
             before = np.concatenate((words[:0], [0], words[:-1]))[:len(words)]
             before[block.begins] = len(block.begins)
             losses.append(_loss(words - own, np.maximum(before - own, 0), counts[block.pairs] - own, all_words, vocabulary + 1))
-        number = block.words.counts()
-        means = [np.diff(np.concatenate(([0], np.cumsum(loss)))[block.words.first]) / np.maximum(number, 1) for loss in losses]
-        return pa.table([block.rows.column("doc_id"), pa.array(number), *map(pa.array, means), pa.array(means[0] - means[1])],
+        means = [np.diff(np.concatenate(([0], np.cumsum(loss)))[block.first]) / np.maximum(block.n_words, 1) for loss in losses]
+        return pa.table([block.rows.column("doc_id"), pa.array(block.n_words), *map(pa.array, means), pa.array(means[0] - means[1])],
                         ["doc_id", "n_words", "target_loss", "background_loss", "score"])
 
     return score
