@@ -20,6 +20,8 @@ PERCENT = 80
 #: Sets and shingles compared with as many others in one matrix product.
 BLOCK_SETS = 1000
 BLOCK_SHINGLES = 1 << 20
+#: Buckets of signatures for each shuffle partition; a task holds one at a time.
+BUCKETS_A_TASK = 4
 
 
 def _summaries(length: int, bound: SimilarityBound) -> Callable:
@@ -64,21 +66,16 @@ def _signed(length: int, bound: SimilarityBound, buckets: int) -> Callable:
     return sign
 
 
-def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sets that share a signature, each paired with the least of them."""
-    marks, nodes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for batch in batches:
-        for bucket, mark, node in zip(*(column.to_pylist() for column in batch.columns)):
-            marks.append(np.frombuffer(mark, np.uint32) + np.uint64(bucket << 32))
-            nodes.append(np.frombuffer(node, np.int64))
-    mark, node = np.concatenate(marks), np.concatenate(nodes)
+def _meetings(table: pa.Table) -> pa.Table:
+    """Sets that share a signature of one bucket, each paired with the least of them."""
+    mark = np.frombuffer(b"".join(table.column("marks").to_pylist()), np.uint32)
+    node = np.frombuffer(b"".join(table.column("nodes").to_pylist()), np.int64)
     order = np.argsort(mark)
     mark, node = mark[order], node[order]
-    begins = np.flatnonzero(np.append(True, mark[1:] != mark[:-1])[:len(mark)])
-    if len(begins):
-        least = np.repeat(np.minimum.reduceat(node, begins), np.diff(np.append(begins, len(mark))))
-        pairs = np.unique(np.stack([least, node], 1)[least != node], axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+    begins = np.flatnonzero(np.append(True, mark[1:] != mark[:-1]))
+    least = np.repeat(np.minimum.reduceat(node, begins), np.diff(np.append(begins, len(mark))))
+    pairs = np.unique(np.stack([least, node], 1)[least != node], axis=0)
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
 def _packed_sets(length: int) -> Callable:
@@ -142,13 +139,13 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle_words: int
     """
     spark = docs.sparkSession
     folder = fresh_location(spark, "near-duplicates")
-    bound, buckets = SimilarityBound(percent), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bound, buckets = SimilarityBound(percent), BUCKETS_A_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     rows.mapInArrow(_summaries(shingle_words, bound), "doc_id long, n_shingles long, node long, places array<long>").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
-    met = rows.select("text").mapInArrow(_signed(shingle_words, bound, buckets), "bucket int, marks binary, nodes binary").repartition(
-        buckets, "bucket").mapInArrow(_meetings, "a long, b long")
+    met = rows.select("text").mapInArrow(_signed(shingle_words, bound, buckets), "bucket int, marks binary, nodes binary").groupBy(
+        "bucket").applyInArrow(_meetings, "a long, b long")
     clusters = connected_components(met).toDF("place", "cluster")
 
     chosen = sets.where("node != 0").groupBy("node").agg(
