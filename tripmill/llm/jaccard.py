@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripmill.llm.components import connected_components
 from tripmill.llm.shingles import ShingleSets, SimilarityBound, overlaps, shingle_sets
-from tripmill.llm.words import pieces
+from tripmill.llm.words import bound_batches, pieces
 from tripmill.sources.storage import fresh_location
 
 #: Words in a shingle, and the least share of common shingles in percent.
@@ -42,8 +42,9 @@ def _signed(length: int, bound: SimilarityBound, buckets: int) -> Callable:
     """Signatures and the places of their sets, packed for each bucket of signatures."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = np.zeros(0, np.int64)
         for batch in batches:
-            known, marks, nodes = np.zeros(0, np.int64), [], []
+            marks, nodes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for piece in pieces(batch, "text"):
                 sets = shingle_sets(piece.column("text"), length)
                 keys, rows = np.unique(sets.keys(), return_index=True)
@@ -138,6 +139,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle_words: int
     sparse matrix product.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     folder = fresh_location(spark, "near-duplicates")
     bound, buckets = SimilarityBound(percent), BUCKETS_A_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))

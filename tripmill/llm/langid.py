@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmill.llm.words import FOLDED, Words, split_words, text_bytes
+from tripmill.llm.words import FOLDED, Words, bound_batches, split_words, text_bytes
 
 #: The label of texts without letters.
 UNDETERMINED = "und"
@@ -32,7 +32,7 @@ FEATURES = 1 << FEATURE_BITS
 #: Words in half a training sequence, and training steps.
 HALF, STEPS = 12, 20
 #: Bytes of text labelled together.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 
 _LETTERS = np.zeros(256, bool)
 _LETTERS[0x41:0x5B] = _LETTERS[0x61:0x7B] = _LETTERS[0x80:] = True
@@ -185,25 +185,31 @@ def has_letter(text: str | None) -> bool:
 
 
 def identify(texts: pa.Array, model: Model) -> pa.Array:
-    """Language and score of each text; the score is its words' mean chance."""
-    names, scores, (_, offsets), row = [], [], text_bytes(texts), 0
-    while row < len(texts):
-        upto = max(row + 1, int(np.searchsorted(offsets, offsets[row] + BLOCK_BYTES, "right")) - 1)
-        block = texts.slice(row, upto - row)
+    """Language and score of each text; the score is its words' mean chance.
+
+    Texts of similar length are labelled together, which takes the fewest array
+    passes and lets blocks be small.
+    """
+    _, offsets = text_bytes(texts)
+    order = np.argsort(np.diff(offsets), kind="stable")
+    sizes = np.cumsum(np.diff(offsets)[order])
+    best, score, row = np.full(len(texts), -1), np.zeros(len(texts)), 0
+    while row < len(texts) and model.languages:
+        upto = max(row + 1, int(np.searchsorted(sizes, (sizes[row - 1] if row else 0) + BLOCK_BYTES, "right")))
+        rows = order[row:upto]
+        block = texts.take(pa.array(rows))
+        first, chances = word_chances(block, model)
+        sums = np.zeros((len(rows), len(model.languages)))
+        some = np.flatnonzero(np.diff(first))
+        if len(some):
+            sums[some] = np.add.reduceat(chances, first[some], dtype=float)
+        means = sums / np.maximum(np.diff(first), 1)[:, None]
         letters = np.array([has_letter(text) for text in block.to_pylist()])
-        if model.languages:
-            first, chances = word_chances(block, model)
-            sums = np.concatenate((np.zeros((1, len(model.languages))), np.cumsum(chances, 0, dtype=float)))
-            means = (sums[first[1:]] - sums[first[:-1]]) / np.maximum(np.diff(first), 1)[:, None]
-            best = means.argmax(1)
-            names += [model.languages[k] if letter else UNDETERMINED for k, letter in zip(best, letters)]
-            scores.append(np.where(letters, means.max(1).clip(0, 1), 0.0))
-        else:
-            names += [UNDETERMINED] * len(block)
-            scores.append(np.zeros(len(block)))
+        best[rows] = np.where(letters, means.argmax(1), -1)
+        score[rows] = np.where(letters, means.max(1).clip(0, 1), 0.0)
         row = upto
-    return pa.StructArray.from_arrays(
-        [pa.array(names, pa.string()), pa.array(np.concatenate([np.zeros(0), *scores]))], ["lang", "score"])
+    names = [*model.languages, UNDETERMINED]
+    return pa.StructArray.from_arrays([pa.array([names[k] for k in best], pa.string()), pa.array(score)], ["lang", "score"])
 
 
 def learn_languages(labelled: DataFrame, text_column: str = "text", label_column: str = "lang",
@@ -213,6 +219,7 @@ def learn_languages(labelled: DataFrame, text_column: str = "text", label_column
     The sample is chosen by a hash of the text, among texts of up to
     ``SAMPLE_CHARS`` characters. Rows without a text or label are left out.
     """
+    bound_batches(labelled.sparkSession)
     rows = labelled.select(F.col(text_column).alias("text"), F.col(label_column).alias("label")).where(
         (F.length("text") <= SAMPLE_CHARS) & F.col("label").isNotNull())
     sizes = {row["label"]: row["count"] for row in rows.groupBy("label").count().collect()}

@@ -26,8 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripmill.llm.words import bound_batches, text_bytes
 from tripmill.llm.words import pieces as blocks
-from tripmill.llm.words import text_bytes
 
 SPACE_MARK = "▁"
 #: Bytes of text whose distinct words are sorted together.
@@ -181,6 +181,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, remembered: int =
                 ids = pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(packed), np.int32)))
                 yield pa.RecordBatch.from_arrays([block.column("doc_id"), ids, pa.array(exact, pa.bool_())], ["doc_id", "pieces", "restored"])
 
+    bound_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, pieces array<int>, restored boolean")
 
 

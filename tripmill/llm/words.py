@@ -12,9 +12,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 #: Bytes of text handled at once; a longer text forms a piece of its own.
 PIECE_BYTES = 1 << 20
+#: Bytes that Spark hands to a Python task at once, on either side of the pipe.
+BATCH_BYTES = 8 << 20
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -142,3 +145,12 @@ def pieces(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
         upto = max(row + 1, int(np.searchsorted(offsets, offsets[row] + PIECE_BYTES, "right")) - 1)
         yield batch.slice(row, upto - row)
         row = upto
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Keep batches of whole texts small, by the session's setting for Arrow batches.
+
+    Spark's default allows 64 MB for each task, held by the executor and by its
+    Python worker. The setting stays, as results are computed later.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
