@@ -80,17 +80,27 @@ def _meetings(table: pa.Table) -> pa.Table:
 
 
 def _packed_sets(length: int) -> Callable:
+    """Each document's shingles, cut to their first 40 bits."""
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch, "text"):
                 sets = shingle_sets(piece.column("text"), length)
-                ends = sets.first.tolist()
-                items = pa.array([sets.items[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())
-                yield pa.RecordBatch.from_arrays([piece.column("node"), piece.column("cluster"), items], ["node", "cluster", "items"])
+                high, ends = sets.items.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 3:], sets.first.tolist()
+                items = pa.array([high[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())
+                packed = piece.drop_columns(["text"]).append_column("items", items)
+                yield packed.filter(pa.array(sets.keys() == piece.column("node").to_numpy()))  # ids can repeat
 
     return pack
 
 
+def _unpacked(packed: list[bytes]) -> ShingleSets:
+    first = np.cumsum([0, *(len(items) // 5 for items in packed)])
+    items = np.zeros((first[-1], 8), np.uint8)
+    items[:, 3:] = np.frombuffer(b"".join(packed), np.uint8).reshape(-1, 5)
+    return ShingleSets(first, items.view("<u8").ravel())
+
+
 def _linked(bound: SimilarityBound) -> Callable:
     """Links between the sets of two blocks, as few as keep them connected."""
 
@@ -101,8 +111,7 @@ def _linked(bound: SimilarityBound) -> Callable:
         one, other = table.column("one")[0].as_py(), table.column("other")[0].as_py()
         rows = [np.flatnonzero(own == one), np.flatnonzero(own == other)]
         for part in rows[:1 + (one != other)]:
-            sizes = [len(packed[k]) // 8 for k in part]
-            sides.append(ShingleSets(np.cumsum([0, *sizes]), np.frombuffer(b"".join(packed[k] for k in part), np.uint64)))
+            sides.append(_unpacked([packed[k] for k in part]))
         sides = [sides[0], sides[-1]]
         overlap = overlaps(*sides)
         linked = bound.linked(overlap, sides[0].sizes()[:, None] + sides[1].sizes() - overlap)
@@ -155,11 +164,11 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle_words: int
     chosen = chosen.withColumn("place", F.explode("places")).join(clusters, "place")
     blocks = chosen.groupBy("cluster").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    rows.join(chosen.select("doc_id", "node", "cluster"), "doc_id").select("node", "cluster", "text").mapInArrow(
-        _packed_sets(shingle_words), "node long, cluster long, items binary").write.parquet(f"{folder}/clustered")
-    placed = spark.read.parquet(f"{folder}/clustered").join(blocks, "cluster").withColumn(
-        "block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    paired = placed.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+    placed = chosen.join(blocks, "cluster").select(
+        "doc_id", "node", "cluster", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"))
+    packed = rows.join(placed, "doc_id").select("node", "cluster", "blocks", "block", "text").mapInArrow(
+        _packed_sets(shingle_words), "node long, cluster long, blocks int, block int, items binary")
+    paired = packed.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "cluster", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("other"), "block", "node", "items")
     links = paired.groupBy("cluster", "one", "other").applyInArrow(_linked(bound), "a long, b long")
 
