@@ -1,23 +1,30 @@
-"""SentencePiece encoding by Viterbi search over shared word prefixes.
+"""SentencePiece encoding of distinct words, by merging or by Viterbi search.
 
 A text is cut into marked words: a run of spaces and the characters up to the
 next space. No piece of the vocabularies read here goes past such a word, so
-the best segmentation of a text is that of its words. The distinct words of a
-block of texts are sorted, which lays them out as a trie, and are traversed
-depth first: the forward scores of a prefix are computed once and used by all
-words that share it.
-
-The segmentation with the highest sum of piece scores is chosen; among equals,
-the one whose last piece is longest. That is how unigram models are applied. For
-BPE models, whose scores are merge ranks, the result can differ from that of
-merging, but it uses the same pieces and decodes to the same text.
+the segmentation of a text is that of its words, and each distinct word of a
+block of texts is segmented once.
+
+The scores of a BPE model are merge ranks: from single characters on, the two
+neighbours that form the piece with the highest score are joined, the leftmost
+first, until no neighbours form a piece.
+
+For a unigram model, the segmentation with the highest sum of piece scores is
+chosen; among equals, the one whose last piece is longest. The words are sorted,
+which lays them out as a trie, and are traversed depth first: the forward scores
+of a prefix are computed once and used by all words that share it.
+
+A space mark that stands in the text itself is encoded by its bytes, not as a
+space, so that it is restored.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from heapq import heapify, heappop, heappush
 from itertools import islice
 
 import numpy as np
@@ -34,8 +41,11 @@ SPACE_MARK = "▁"
 BLOCK_BYTES = 1 << 20
 #: Encoded words that a task remembers from one block to the next.
 REMEMBERED = 300_000
+#: Characters from which a word's merges are kept in a heap instead of a list.
+LONG_WORD = 100
 
 _MARKED_WORD = re.compile(" *[^ ]+| +")
+_NO_PIECE = -1e300
 _ENCODED = T.StructType().add("pieces", T.ArrayType(T.IntegerType())).add("restored", "boolean")
 
 
@@ -46,19 +56,30 @@ class Vocabulary:
     pieces: dict[str, tuple[int, float]]
     bytes_ids: list[int]
     spelled: list[bytes]
+    merging: bool  # a BPE model, not a unigram model
     unknown_score: float = field(default=0.0)
 
     def __post_init__(self) -> None:
+        if self.merging:
+            self.ranks = {piece: score for piece, (_, score) in self.pieces.items()}
+            return
         #: Every ending of a piece; one that is a piece itself has its id and score.
         self.endings = {piece[k:]: () for piece in self.pieces for k in range(len(piece))} | self.pieces
         self.unknown_score = min((score for _, score in self.pieces.values()), default=0.0) - 10
 
 
 def load_vocabulary(model_file: str) -> Vocabulary:
-    """Read a model with byte fallback whose pieces hold spaces only in front."""
+    """Read a BPE or unigram model with byte fallback whose pieces hold spaces only in front."""
     from sentencepiece import SentencePieceProcessor
+    from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
     model = SentencePieceProcessor(model_file=model_file)
+    stored = ModelProto.FromString(model.serialized_model_proto())
+    kind, special = stored.trainer_spec.model_type, (ModelProto.SentencePiece.USER_DEFINED, ModelProto.SentencePiece.UNUSED)
+    if kind not in (TrainerSpec.BPE, TrainerSpec.UNIGRAM):
+        raise ValueError("the model is neither a BPE nor a unigram model")
+    if kind == TrainerSpec.BPE and any(piece.type in special for piece in stored.pieces):
+        raise ValueError("the BPE model has user-defined or unused pieces, which don't come from merging alone")
     pieces, bytes_ids, spelled = {}, [0] * 256, []
     for k in range(model.get_piece_size()):
         piece = model.id_to_piece(k)
@@ -76,11 +97,65 @@ def load_vocabulary(model_file: str) -> Vocabulary:
             spelled.append(piece.encode())
     if not any(bytes_ids):
         raise ValueError("the model has no byte pieces, so it can't hold every text")
-    return Vocabulary(pieces, bytes_ids, spelled)
+    return Vocabulary(pieces, bytes_ids, spelled, kind == TrainerSpec.BPE)
+
+
+def _merge(word: str, ranks: dict[str, float]) -> list[str]:
+    """Join neighbours, best rank first, until none form a piece."""
+    if len(word) >= LONG_WORD:
+        return _merge_long(word, ranks)
+    rank, parts = ranks.get, list(word)
+    joined = [rank(a + b, _NO_PIECE) for a, b in zip(parts, parts[1:])]
+    while joined and (top := max(joined)) > _NO_PIECE:
+        k = joined.index(top)
+        parts[k] += parts.pop(k + 1)
+        del joined[k]
+        if k < len(joined):
+            joined[k] = rank(parts[k] + parts[k + 1], _NO_PIECE)
+        if k:
+            joined[k - 1] = rank(parts[k - 1] + parts[k], _NO_PIECE)
+    return parts
+
+
+def _merge_long(word: str, ranks: dict[str, float]) -> list[str]:
+    """The same in a time that hardly grows faster than the word."""
+    size = len(word)
+    ends, before = list(range(1, size + 1)), list(range(-1, size))  # of the part that begins at each place; 0 if none does
+    heap = [(-ranks[word[k:k + 2]], k, k + 2) for k in range(size - 1) if word[k:k + 2] in ranks]
+    heapify(heap)
+    while heap:
+        _, start, end = heappop(heap)
+        middle = ends[start]
+        if not middle or middle == size or ends[middle] != end:
+            continue  # one of the two was joined to another part
+        ends[start], ends[middle], before[end] = end, 0, start
+        for a, b in ((before[start], end), (start, ends[end] if end < size else 0)):
+            if a >= 0 and b and (found := ranks.get(word[a:b])) is not None:
+                heappush(heap, (-found, a, b))
+    return [word[start:end] for start, end in enumerate(ends) if end]
 
 
 def encode_words(words: list[str], vocabulary: Vocabulary) -> dict[str, bytes]:
     """Piece ids, as packed 32-bit integers, of each distinct word."""
+    return (_merge_words if vocabulary.merging else _search_words)(words, vocabulary)
+
+
+def _merge_words(words: list[str], vocabulary: Vocabulary) -> dict[str, bytes]:
+    """Segment each word by merging; characters that are no piece become bytes."""
+    encoded, pieces = {}, vocabulary.pieces
+    for word in words:
+        ids = array("i")
+        for part in _merge(word, vocabulary.ranks):
+            if part in pieces:
+                ids.append(pieces[part][0])
+            else:
+                ids.extend([vocabulary.bytes_ids[b] for b in part.encode()])
+        encoded[word] = ids.tobytes()
+    return encoded
+
+
+def _search_words(words: list[str], vocabulary: Vocabulary) -> dict[str, bytes]:
+    """Segment each word by the highest sum of scores."""
     endings, unknown = vocabulary.endings, vocabulary.unknown_score
     best, back, ids = [0.0], [0], [-1]  # by length of the current prefix
     encoded, before = {}, ""
