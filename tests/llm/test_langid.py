@@ -49,6 +49,14 @@ def test_odd_texts(model):
     assert langid.identify(pa.array([], pa.string()), model).to_pylist() == []
 
 
+def test_sample_has_distinct_texts_of_each_label(spark, monkeypatch):
+    rows = spark.range(6000).selectExpr("if(id < 5000, concat('copied ', id % 5), concat('single ', id)) AS text", "if(id < 5000, 'a', 'b') AS lang")
+    monkeypatch.setattr(langid, "train", lambda texts, labels: list(zip(labels, texts)))
+    sample = langid.learn_languages(rows)
+    assert sorted(text for label, text in sample if label == "a") == [f"copied {k}" for k in range(5)]
+    assert len({text for label, text in sample if label == "b"}) == len(sample) - 5 == langid.SAMPLE_TEXTS
+
+
 def test_no_labels(spark):
     model = langid.learn_languages(spark.createDataFrame([("a", None)], "text string, lang string"))
     assert langid.identify(pa.array(["word"]), model).to_pylist() == [{"lang": "und", "score": 0.0}]

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -214,20 +214,22 @@ def identify(texts: pa.Array, model: Model) -> pa.Array:
 
 def learn_languages(labelled: DataFrame, text_column: str = "text", label_column: str = "lang",
                     texts_each: int = SAMPLE_TEXTS) -> Model:
-    """Fit a model to about ``texts_each`` texts of each label.
+    """Fit a model to ``texts_each`` distinct texts of each label, or all if there are fewer.
 
-    The sample is chosen by a hash of the text, among texts of up to
-    ``SAMPLE_CHARS`` characters. Rows without a text or label are left out.
+    They are those with the least hashes, among texts of up to ``SAMPLE_CHARS``
+    characters. Rows without a text or label are left out.
     """
     bound_batches(labelled.sparkSession)
     rows = labelled.select(F.col(text_column).alias("text"), F.col(label_column).alias("label")).where(
-        (F.length("text") <= SAMPLE_CHARS) & F.col("label").isNotNull())
-    sizes = {row["label"]: row["count"] for row in rows.groupBy("label").count().collect()}
-    if not sizes:
+        (F.length("text") <= SAMPLE_CHARS) & F.col("label").isNotNull()).withColumn("hash", F.xxhash64("text"))
+    place = F.row_number().over(Window.partitionBy("label").orderBy("hash"))
+    least = rows.select("label", "hash").distinct().withColumn("place", place).where(F.col("place") <= texts_each)
+    last = {row["label"]: row["last"] for row in least.groupBy("label").agg(F.max("hash").alias("last")).collect()}
+    if not last:
         return train([], [])
-    wanted = F.create_map(*(F.lit(part) for label, size in sizes.items() for part in (label, min(1.0, texts_each / size))))
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < wanted[F.col("label")] * (1 << 20)
-    sample = sorted((row["text"], row["label"]) for row in rows.where(drawn).collect())
+    upto = F.create_map(*(part for label, value in last.items() for part in (F.lit(label), F.lit(value).cast("long"))))
+    drawn = rows.where(F.col("hash") <= upto[F.col("label")]).groupBy("label", "hash").agg(F.min("text").alias("text"))
+    sample = sorted((row["text"], row["label"]) for row in drawn.collect())
     return train([text for text, _ in sample], [label for _, label in sample])
 
 
