@@ -50,6 +50,22 @@ def test_files_are_read_by_their_own_headers(spark, workdir):
     assert sorted(map(tuple, stored.manifest(ALL_DATASETS).collect())) == before
 
 
+def test_bronze_has_the_columns_of_all_files(spark, workdir):
+    columns = list(YELLOW.columns)
+    optional = [c for c in columns if c.lower() != "congestion_surcharge"]
+    yellow = write_feed(f"{workdir}/y", YELLOW, [columns, ["airport_fee", *(c for c in columns if c.lower() != "airport_fee")], optional])
+    for k, name, value in ((1, "airport_fee", "1.25"), (0, "congestion_surcharge", "2.5")):
+        with open(f"{yellow}/{k}.csv") as file:
+            header, line = file.read().split("\n")[:2]
+        fields = [value if c.lower() == name else field for c, field in zip(header.split(","), line.split(","))]
+        with open(f"{yellow}/{k}.csv", "w") as file:
+            file.write(f"{header}\n{','.join(fields)}\n")
+    full_refresh(spark, yellow, write_feed(f"{workdir}/g", GREEN, None), f"{workdir}/out")
+    stored = Layers(spark, f"{workdir}/out").read("bronze/yellow")
+    found = {r.vendorid: (r.airport_fee, r.congestion_surcharge) for r in stored.collect()}
+    assert found == {"1": (None, "2.5"), "2": ("1.25", None), "3": (None, None)}
+
+
 def test_extra_columns_and_foreign_files(spark, workdir):
     columns = ["airport_fee", *YELLOW.columns]
     lines = spark.createDataFrame([("a.csv", 1, ",".join(columns)), ("a.csv", 2, trip_line(columns)), ("b.csv", 1, "x,y"), ("b.csv", 2, "1,2")],

@@ -20,9 +20,10 @@ def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read comma-separated feed files with a header line, all columns as text.
 
     Each value belongs to the column that its own file's header names, ignoring
-    case, whatever the order and the extra columns of the other files. A needed
-    column that one file lacks is missing from the result, so conforming the
-    feed fails. Blank lines are skipped, short rows are padded with NULL and
+    case, whatever the order of the other files. The result has the columns of
+    all files, NULL where a file lacks one. Only a column that trips are made of
+    is missing from the result if one file lacks it, so conforming the feed
+    fails. Blank lines are skipped, short rows are padded with NULL and
     surplus fields are dropped; quoted values may hold commas, doubled quotes
     and line breaks. Empty fields, quoted or not, become NULL.
     """
@@ -47,9 +48,9 @@ def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
     for row in found:
         part = reader.csv([unquote(file) for file in row["files"]])
         parts.append(part.toDF(*[name.lower() for name in part.columns]))
-    shared = set.intersection(*[set(part.columns) for part in parts])
-    names = [name for name in parts[0].columns if name in shared]
-    return reduce(DataFrame.unionByName, [part.select(names) for part in parts])
+    needed = {name.lower() for layout in (YELLOW, GREEN) for name in layout.sources.values()}
+    lacking = [name for name in needed if any(name not in part.columns for part in parts)]
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts).drop(*lacking)
 
 
 def read_feed_table(spark: SparkSession, path: str) -> DataFrame:
