@@ -53,5 +53,16 @@ def test_against_all_windows(spark, monkeypatch):
             assert (r.n_words, r.n_removed, r.kept) == wanted[r.doc_id], r.doc_id
 
 
+def test_ids_that_are_null_or_repeat(spark):
+    passage = " ".join(f"p{k}" for k in range(12))
+    texts = [(k, f"a{k} {passage} b{k}") for k in range(5)] + [(None, f"c {passage}"), (None, "alone"), (None, "alone"), (3, "other words"), (None, None)]
+    texts += [(None, f"{passage} twice")] * 2 + [(7, f"d {passage}")] * 2
+    table = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    wanted = plain(list(enumerate(text for _, text in texts)), 8)
+    found = substrings.remove_repeated_passages(table, window=8, anchor=5).collect()
+    assert sorted(map(str, ((r.doc_id, r.n_words, r.n_removed, r.kept) for r in found))) == sorted(
+        str((doc_id, *wanted[k])) for k, (doc_id, _) in enumerate(texts))
+
+
 def test_no_rows(spark):
     assert substrings.remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -62,7 +62,7 @@ def _anchors(window: int, anchor: int, buckets: int) -> Callable:
                 flipped = np.concatenate((np.full(width - 1, _NEVER), np.where(least == _NEVER, _NEVER, ~least), np.full(width - 1, _NEVER)))
                 chosen = np.flatnonzero(~_least(flipped, width)[:len(grams)] == grams)
                 values.append(grams[chosen])
-                rows.append(piece.column("doc_id").to_numpy(zero_copy_only=False)[owner[chosen]])
+                rows.append(piece.column("row").to_numpy(zero_copy_only=False)[owner[chosen]])
             value, row = np.concatenate(values), np.concatenate(rows)
             bucket = (value % _U(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
@@ -71,23 +71,23 @@ def _anchors(window: int, anchor: int, buckets: int) -> Callable:
             parts = [(k, a, b) for k, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
             yield pa.RecordBatch.from_arrays([
                 pa.array([k for k, _, _ in parts], pa.int32()), pa.array([value[a:b].tobytes() for _, a, b in parts], pa.binary()),
-                pa.array([row[a:b].tobytes() for _, a, b in parts], pa.binary())], ["bucket", "anchors", "doc_ids"])
+                pa.array([row[a:b].tobytes() for _, a, b in parts], pa.binary())], ["bucket", "anchors", "rows"])
 
     return gather
 
 
 def _repeated_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The documents of anchors that occur again, and whether the anchor is common."""
+    """The rows of anchors that occur again, and whether the anchor is common."""
     values, rows = [np.zeros(0, _U)], [np.zeros(0, np.int64)]
     for batch in batches:
         values += [np.frombuffer(part, _U) for part in batch.column("anchors").to_pylist()]
-        rows += [np.frombuffer(part, np.int64) for part in batch.column("doc_ids").to_pylist()]
+        rows += [np.frombuffer(part, np.int64) for part in batch.column("rows").to_pylist()]
     value, row = np.concatenate(values), np.concatenate(rows)
     _, which, counts = np.unique(value, return_inverse=True, return_counts=True)
     times = counts[which]
     again = times > 1
     yield pa.RecordBatch.from_arrays([pa.array(row[again]), pa.array(value[again].view(np.int64)), pa.array(times[again] > COMMON)],
-                                     ["doc_id", "anchor", "common"])
+                                     ["row", "anchor", "common"])
 
 
 def _ranges(window: int, anchor: int, buckets: int) -> Callable:
@@ -98,7 +98,7 @@ def _ranges(window: int, anchor: int, buckets: int) -> Callable:
             found: dict[tuple[int, bytes], list[tuple[int, int]]] = {}
             for piece in pieces(batch, "text"):
                 words = split_words(piece.column("text"))
-                owner, doc_ids = words.owner(), piece.column("doc_id").to_pylist()
+                owner, rows = words.owner(), piece.column("row").to_pylist()
                 if len(owner) < window:
                     continue
                 key, _ = _window_anchors(words.hashes, owner, window, anchor)
@@ -115,7 +115,7 @@ def _ranges(window: int, anchor: int, buckets: int) -> Callable:
                 codes = words.hashes.astype(np.uint32)
                 for start, last, shard in zip(at[begins].tolist(), at[ends].tolist(), (key[at[begins]] % _U(buckets)).tolist()):
                     text = owner[start]
-                    found.setdefault((shard, codes[start:last + window].tobytes()), []).append((doc_ids[text], start - int(words.first[text])))
+                    found.setdefault((shard, codes[start:last + window].tobytes()), []).append((rows[text], start - int(words.first[text])))
             yield pa.RecordBatch.from_arrays([
                 pa.array([shard for shard, _ in found], pa.int32()), pa.array([text for _, text in found], pa.binary()),
                 pa.array([np.array(places, np.int64).tobytes() for places in found.values()], pa.binary())], ["shard", "words", "places"])
@@ -153,7 +153,7 @@ def _covered(window: int) -> Callable:
             rows.append(place[:, 0])
             since.append(place[:, 1] + begin - starts[k])
             upto.append(place[:, 1] + end - starts[k] + window - 1)
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(part)) for part in (rows, since, upto)], ["doc_id", "start", "end"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(part)) for part in (rows, since, upto)], ["row", "start", "end"])
 
     return search
 
@@ -179,20 +179,21 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_passages(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR) -> DataFrame:
-    """Where windows that occur again lie: doc_id, start and end in words.
+    """Where windows that occur again lie: row, start and end in words.
 
-    ``docs`` has doc_id and text. Each window has an anchor inside it that
+    ``docs`` has text and row, a number that is never NULL and that only rows
+    with equal texts share; a place in such rows can be listed repeatedly. Each window has an anchor inside it that
     depends on its words alone. Windows whose anchor occurs only once are
     unique. The others go to a shard by their anchor. Each shard builds an
     FM-index of its distinct word ranges and searches them in it backwards.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    again = docs.mapInArrow(_anchors(window, anchor, buckets), "bucket int, anchors binary, doc_ids binary").repartition(
-        buckets, "bucket").mapInArrow(_repeated_anchors, "doc_id long, anchor long, common boolean")
-    again = again.groupBy("doc_id").agg(
+    again = docs.select("row", "text").mapInArrow(_anchors(window, anchor, buckets), "bucket int, anchors binary, rows binary").repartition(
+        buckets, "bucket").mapInArrow(_repeated_anchors, "row long, anchor long, common boolean")
+    again = again.groupBy("row").agg(
         F.collect_set("anchor").alias("anchors"), F.collect_set(F.when(F.col("common"), F.col("anchor"))).alias("common"))
-    ranges = docs.join(again, "doc_id").mapInArrow(_ranges(window, anchor, buckets), "shard int, words binary, places binary")
-    return ranges.repartition(buckets, "shard").mapInArrow(_covered(window), "doc_id long, start long, end long")
+    ranges = docs.join(again, "row").mapInArrow(_ranges(window, anchor, buckets), "shard int, words binary, places binary")
+    return ranges.repartition(buckets, "shard").mapInArrow(_covered(window), "row long, start long, end long")
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR,
@@ -202,8 +203,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, anchor: int
     A window is ``window`` consecutive words of one text, kept as written;
     every copy of a repeated window is removed. Returns doc_id, n_words,
     n_removed and the kept words joined by single spaces. NULL and empty texts
-    have no words. Ids must be unique and not NULL.
+    have no words. Ids may be NULL or repeat.
     """
-    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    covers = repeated_passages(rows, window, min(anchor, window)).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("covers"))
-    return rows.join(covers, "doc_id", "left").mapInArrow(_without, "doc_id long, n_words long, n_removed long, kept string")
+    doc_id, text = F.col(id_column).cast("long"), F.col(text_column)
+    # Rows are told apart by id and text together; where both are equal, so are the repeated windows.
+    rows = docs.select(F.xxhash64(doc_id, text).alias("row"), doc_id.alias("doc_id"), text.alias("text"))
+    covers = repeated_passages(rows, window, min(anchor, window)).groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("covers"))
+    return rows.join(covers, "row", "left").mapInArrow(_without, "doc_id long, n_words long, n_removed long, kept string")
