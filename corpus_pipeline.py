@@ -20,28 +20,31 @@ from tripmill.sources.storage import fresh_location
 MIN_LANGUAGE_SCORE = 0.3
 #: Encoded words that a task keeps; executors still hold memory of the earlier stages.
 REMEMBERED_WORDS = 50_000
+#: Number of each row, stored by the first stage; later stages drop rows by it, as ids may be NULL or repeat.
+ROW = "_row"
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a recognisable language, learned from the labelled ones."""
     label = langid.language_of(langid.learn_languages(docs))
     found = docs.withColumn("_found", label("text"))
-    return found.where((F.col("_found.lang") != langid.UNDETERMINED) & (F.col("_found.score") >= MIN_LANGUAGE_SCORE)).drop("_found")
+    known = found.where((F.col("_found.lang") != langid.UNDETERMINED) & (F.col("_found.score") >= MIN_LANGUAGE_SCORE)).drop("_found")
+    return known.withColumn(ROW, F.monotonically_increasing_id())
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The latest document of each group of equal texts."""
-    return exact.drop_exact_duplicates(docs)
+    return exact.drop_exact_duplicates(docs, row_column=ROW)
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near duplicates."""
-    return jaccard.drop_near_duplicates(docs)
+    return jaccard.drop_near_duplicates(docs, row_column=ROW)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
-    return positional.drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return positional.drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_column=ROW)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,9 +19,15 @@ def test_planted_documents(spark, workdir, data_root):
     near[50] = "altered"
     planted = [clean[1].upper(), " ".join(near), f"{text(20)} {item} {text(20)}", None, "", "123 456"]
     rows = [(k, t, "en", "made", 0) for k, t in enumerate(clean + planted)]
+    # Ids that are NULL or repeat: copies, a near copy, benchmark passages and a clean text with the id of one.
+    twice, alone, again = text(200), text(200), text(200)
+    near[60] = "changed"
+    rows += [(k, t, "en", "made", 0) for k, t in [(None, twice), (None, twice), (None, " ".join(near)), (None, f"{text(20)} {item}"),
+                                                  (50, f"{item} {text(20)}"), (50, alone), (51, again), (51, again)]]
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{workdir}/documents.parquet")
     spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(f"{workdir}/benchmark.parquet")
     found = corpus_pipeline.run(spark, workdir).collect()
     # The exact copy has the larger id and stays for its original; the near copy goes.
-    assert {r.doc_id for r in found} == set(range(20)) - {1} | {20}
+    assert {r.doc_id for r in found if r.doc_id is not None and r.doc_id < 50} == set(range(20)) - {1} | {20}
+    assert sorted(str(r.doc_id) for r in found if r.doc_id is None or r.doc_id >= 50) == ["50", "51", "None"]
     assert all(r.restored and r.n_pieces == len(r.pieces) for r in found)

@@ -82,7 +82,17 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest")
 
 
-def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` that ``exact_duplicates`` keeps, with all their columns."""
+def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", row_column: str | None = None) -> DataFrame:
+    """The rows of ``docs`` that ``exact_duplicates`` keeps, with all their columns.
+
+    If ``row_column`` names a stored column of unique numbers, exactly one row
+    of each group stays, also where ids are NULL or repeat.
+    """
+    if row_column:
+        rows = docs.select(F.col(row_column).alias("row"), F.col(id_column).cast("long").alias("doc_id"), text_digest(F.col(text_column)).alias("digest"))
+        copies = rows.join(digest_groups(rows.select("digest", "doc_id")).where("group_size > 1"), "digest")
+        stays = copies.where("doc_id <=> keep_id").groupBy("digest").agg(F.min("row").alias("stays"))
+        dropped = copies.join(stays, "digest").where("row != stays").select(F.col("row").alias(row_column))
+        return docs.join(dropped, row_column, "left_anti")
     dropped = exact_duplicates(docs, id_column, text_column).where("not kept").select(F.col("doc_id").alias(id_column))
     return docs.join(dropped, id_column, "left_anti")

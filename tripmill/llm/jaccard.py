@@ -179,7 +179,19 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle_words: int
         "doc_id", "n_shingles", F.when(F.col("node") == 0, F.col("doc_id")).otherwise(F.col("least")).alias("component_id"))
 
 
-def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row of ``docs`` from each group of near duplicates, with all its columns."""
+def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", row_column: str | None = None) -> DataFrame:
+    """The row with the smallest id from each group of near duplicates, with all its columns.
+
+    Ids must be unique and not NULL, unless ``row_column`` names a stored column
+    of unique numbers; a NULL id then counts as the largest.
+    """
+    if row_column:
+        groups = near_duplicates(docs, id_column=row_column, text_column=text_column).select(F.col("doc_id").alias("row"), "component_id")
+        ids = docs.select(F.col(row_column).alias("row"), F.col(id_column).alias("id"))
+        linked = groups.where("row != component_id").select("component_id").distinct()
+        members = groups.join(linked, "component_id").join(ids, "row")
+        stays = members.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "row"))["row"].alias("stays"))
+        dropped = members.join(stays, "component_id").where("row != stays").select(F.col("row").alias(row_column))
+        return docs.join(dropped, row_column, "left_anti")
     dropped = near_duplicates(docs, id_column=id_column, text_column=text_column).where("doc_id != component_id")
     return docs.join(dropped.select(F.col("doc_id").alias(id_column)), id_column, "left_anti")

@@ -186,6 +186,9 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, window: int = WINDOW,
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` without any passage of a benchmark item, with all their columns."""
+    """The rows of ``docs`` without any passage of a benchmark item, with all their columns.
+
+    Rows are dropped by ``id_column``, which must be unique and not NULL.
+    """
     hit = find_benchmark_text(docs, items, slop=0, id_column=id_column, text_column=text_column).where("n_hit > 0")
     return docs.join(hit.select(F.col("doc_id").alias(id_column)).distinct(), id_column, "left_anti")
