@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.llm import exact, jaccard, langid, lm_score, pieces, pii, positional, secret_scan, spans, substrings
+from tripmill.llm import exact, jaccard, langid, lexical, lm_score, mixing, periods, pieces, pii, positional, secret_scan, spans, substrings
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -93,3 +93,27 @@ def without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words of each document outside passages of 35 words or more that occur again."""
     found = substrings.remove_repeated_passages(_documents(spark, sf_dir))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fifty documents that fit the words of each benchmark item best."""
+    return lexical.search_documents(_documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of each document a mix of the sources by weight takes."""
+    mixed = mixing.mix_sources(_documents(spark, sf_dir))
+    taken = F.aggregate("parts", F.lit(0).cast("long"), lambda total, part: total + part["words"])
+    return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "parts")
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Periodic runs of words in each document: their number, the one with most repeats, and digests of all."""
+    found = periods.collapse_periodic_runs(docs)
+    # Runs are in order of their start, so the first of equals stays.
+    best = F.reduce("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))

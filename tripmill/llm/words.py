@@ -137,6 +137,22 @@ def sequence_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
         size *= 2
 
 
+def join_words(words: Words, kept: np.ndarray) -> pa.Array:
+    """The kept words of each text, joined by single spaces."""
+    starts, ends = words.starts[kept], words.ends[kept]
+    first = np.concatenate(([0], np.cumsum(kept)))[words.first]
+    follows = np.ones(len(starts), bool)
+    follows[first[:-1][first[:-1] < first[1:]]] = False
+    edges = np.zeros(len(words.data) + 1, np.int8)
+    edges[starts] += 1
+    edges[ends] -= 1
+    inside = np.cumsum(edges[:-1], dtype=np.int8).astype(bool)
+    data, gaps = words.data.copy(), starts[follows] - 1  # the byte before a later word is blank
+    data[gaps], inside[gaps] = 0x20, True
+    sizes = np.concatenate(([0], np.cumsum(ends - starts + follows)))[first]
+    return pa.LargeStringArray.from_buffers(len(words.first) - 1, pa.py_buffer(sizes.astype(np.int64)), pa.py_buffer(data[inside])).cast(pa.string())
+
+
 def pieces(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
     """Cut a batch into row ranges of about ``PIECE_BYTES`` of text each."""
     _, offsets = text_bytes(batch.column(text))
