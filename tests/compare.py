@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("yellow_tripdata", "green_tripdata", "feed_lines", "lineitem")
+TABLES = ("yellow_tripdata", "green_tripdata", "feed_lines", "trip_arrivals", "lineitem")
 
 
 def duck_rows(sql: str, source_dir: str, tables=TABLES) -> tuple[list[str], list[tuple]]:

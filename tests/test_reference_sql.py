@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import duck_rows, same_rows
+from tripmill.plans import arrivals, arrivals_sql, quarantine
 from tripmill.plans import queries as q
 from tripmill.plans import reference_sql as sql
 
@@ -51,6 +52,11 @@ CASES = {
     "csv_layout_audit": (q.csv_layout_audit, sql.CSV_LAYOUT_AUDIT_SQL),
     "csv_malformed_lines": (q.csv_malformed_lines, sql.CSV_MALFORMED_LINES_SQL),
     "feed_lines_conform": (q.feed_lines_conform, sql.FEED_LINES_CONFORM_SQL),
+    "quarantine_reprocess": (quarantine.quarantine_reprocess, arrivals_sql.QUARANTINE_REPROCESS_SQL),
+    "late_arrival_profile": (arrivals.late_arrival_profile, arrivals_sql.LATE_ARRIVAL_PROFILE_SQL),
+    "nightly_trip_load": (arrivals.nightly_trip_load, arrivals_sql.NIGHTLY_TRIP_LOAD_SQL),
+    "load_withdrawal": (arrivals.load_withdrawal, arrivals_sql.LOAD_WITHDRAWAL_SQL),
+    "trip_version_history": (arrivals.trip_version_history, arrivals_sql.TRIP_VERSION_HISTORY_SQL),
 }
 
 

@@ -76,3 +76,8 @@ def feed_path(source_dir: str, layout: FeedLayout) -> str:
 def feed_lines_path(source_dir: str) -> str:
     """Where a source folder keeps the raw CSV lines of separate feed files."""
     return f"{source_dir.rstrip('/')}/feed_lines.parquet"
+
+
+def arrivals_path(source_dir: str) -> str:
+    """Where a source folder keeps the trips of both feeds with their time of receipt."""
+    return f"{source_dir.rstrip('/')}/trip_arrivals.parquet"

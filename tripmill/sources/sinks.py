@@ -7,7 +7,7 @@ nothing beside it.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -27,12 +27,13 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists",
-              header: bool = True, single_file: bool = False) -> None:
+              header: bool = True, single_file: bool = False, partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` as comma-separated text, NULL as an empty field.
 
     Text is written exactly: no outer white space is trimmed. Times are
     written as ``yyyy-MM-dd HH:mm:ss``. ``single_file`` folds the output into
-    one part file and is meant only for small report tables.
+    one part file and is meant only for small report tables. ``partition_by``
+    names columns whose values become folders.
     """
     out = df.coalesce(1) if single_file else df
     (out.write.mode(_check_mode(mode))
@@ -42,6 +43,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists",
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+        .partitionBy(*partition_by)
         .csv(path))
 
 
