@@ -1,49 +1,16 @@
-"""Streaming jobs: keyed upserts, incremental Gold state and whole flows over landed chunks."""
+"""Streaming jobs over landed chunks: all layers, and hour counts with late trips."""
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from tests.compare import normalise, same_rows
 from tests.test_edge_cases import raw_feed
-from tripmill.operators import reports
-from tripmill.operators.dedupe import dedupe_trips
 from tripmill.plans.flow import TripFlow
-from tripmill.streaming.gold_state import GoldState
-from tripmill.streaming.jobs import StreamingFlow, drain
-from tripmill.streaming.keyed_table import KeyedTable
-
-
-def test_keyed_table_upserts_and_replays(spark, workdir):
-    table = KeyedTable(spark, os.path.join(workdir, "t"), os.path.join(workdir, "s"), ("k",), buckets=4)
-    schema = "k string, v int"
-    table.upsert(spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], schema), 0)
-    table.upsert(spark.createDataFrame([("a", 5), ("c", 7)], schema), 1)
-    table.upsert(spark.createDataFrame([("a", 5), ("c", 7)], schema), 1)
-    table.upsert(spark.createDataFrame([(None, 9)], schema), 2)
-    got = sorted((r.k or "", r.v) for r in table.read().collect())
-    assert got == [("", 9), ("a", 5), ("b", 2), ("c", 7)]
-
-
-def test_gold_state_retracts_replaced_rows(spark, workdir):
-    flow = TripFlow(raw_feed(spark, "Y"), raw_feed(spark, "G"))
-    valid = flow.valid.cache()
-    first = valid.where(F.col("TotalAmount") < 12)
-    state = GoldState(spark, os.path.join(workdir, "gold"))
-    state.apply(first.limit(0), dedupe_trips(first), 0)
-    old = dedupe_trips(first)
-    new_all = dedupe_trips(valid)
-    keys = ["VendorId", "PickUpDateTime", "DropOffDateTime", "PickUpLocationId", "DropOffLocationId"]
-    replaced = old.join(new_all.select(*keys), keys, "left_semi")
-    state.apply(replaced, new_all.join(old.select(*keys), keys, "left_semi").unionByName(
-        new_all.join(old.select(*keys), keys, "left_anti")), 1)
-    ok, why = same_rows(state.vendor_report().collect(), reports.vendor_report(new_all).collect())
-    assert ok, why
-    ok, why = same_rows(state.location_report().collect(), reports.location_report(new_all).collect())
-    assert ok, why
+from tripmill.schema import GREEN, YELLOW
+from tripmill.streaming.jobs import StreamingFlow, drain, layout_schema, stream_daily_counts_watermark
 
 
 def _land_chunk(spark, landing, chunk, parity):
@@ -57,8 +24,7 @@ def _land_chunk(spark, landing, chunk, parity):
 def test_streaming_flow_matches_batch(spark, workdir):
     landing = os.path.join(workdir, "landing")
     flow = StreamingFlow(spark, f"{landing}/yellow/chunk-*/*.parquet",
-                         f"{landing}/green/chunk-*/*.parquet", os.path.join(workdir, "out"),
-                         day_buckets=2)
+                         f"{landing}/green/chunk-*/*.parquet", os.path.join(workdir, "out"))
     _land_chunk(spark, landing, 0, 0)
     drain(flow.start_bronze() + flow.start_silver() + [flow.start_dedupe()])
     _land_chunk(spark, landing, 1, 1)
@@ -70,30 +36,34 @@ def test_streaming_flow_matches_batch(spark, workdir):
     assert layers.read("bronze/yellow").count() == 8 and layers.read("bronze/green").count() == 5
     assert normalise(layers.read("silver/valid").collect()) == normalise(batch.valid.collect())
     assert normalise(layers.read("silver/invalid").collect()) == normalise(batch.invalid.collect())
-    assert normalise(flow.deduped().collect()) == normalise(batch.deduped.collect())
-    ok, why = same_rows(layers.read("gold/vendors").collect(), batch.vendor_report().collect())
+    assert normalise(flow.loads.deduped().collect()) == normalise(batch.deduped.collect())
+    ok, why = same_rows(flow.loads.layers.read("gold/vendors").collect(), batch.vendor_report().collect())
     assert ok, why
-    ok, why = same_rows(layers.read("gold/locations").collect(), batch.location_report().collect())
+    ok, why = same_rows(flow.loads.layers.read("gold/locations").collect(), batch.location_report().collect())
     assert ok, why
 
 
-def test_hourly_counts_close_hours(spark, workdir):
-    landing = os.path.join(workdir, "landing")
-    _land_chunk(spark, landing, 0, 0)
-    _land_chunk(spark, landing, 1, 1)
-    flow = StreamingFlow(spark, f"{landing}/yellow/chunk-*/*.parquet",
-                         f"{landing}/green/chunk-*/*.parquet", os.path.join(workdir, "out"))
-    drain(flow.start_hourly_counts(lateness="1 hour"))
-    emitted = {r.HourStart: r.Trips for r in flow.layers.read("gold/hourly_trips").collect()}
-
-    valid = TripFlow(raw_feed(spark, "Y"), raw_feed(spark, "G")).valid.where(
-        F.col("PickUpDateTime").isNotNull())
-    brute = {r.h: r.n for r in valid.groupBy(
-        F.date_trunc("hour", "PickUpDateTime").cast("timestamp_ntz").alias("h")).agg(
-        F.count(F.lit(1)).alias("n")).collect()}
-    latest = max(r.PickUpDateTime for r in valid.collect())
-    closed = {h: n for h, n in brute.items()
-              if h + dt.timedelta(hours=2) <= latest}
-    # Everything arrived in one micro-batch, so no row was late: every hour the
-    # watermark (latest pickup minus one hour) has passed is emitted, exactly.
-    assert closed and emitted == closed
+def test_hour_counts_with_late_trips(spark, workdir):
+    """Late, wrongly dated and untimed trips all count; only those after their hour closed are late."""
+    batches = [["2021-01-05 10:10:00"] * 60 + ["2021-01-05 11:00:00"] * 140 + ["2031-01-01 00:00:00", None],
+               ["2021-01-05 10:59:59", "2021-01-05 15:00:00", "2021-01-05 15:30:00", None, "2001-01-01 00:00:00"],
+               ["2021-01-05 10:00:00", "2021-01-05 14:00:00", "2021-01-05 11:30:00"]]
+    flow = StreamingFlow(spark, f"{workdir}/yellow/*/*.parquet", f"{workdir}/green/*/*.parquet", f"{workdir}/out")
+    for number, times in enumerate(batches):
+        for layout in (YELLOW, GREEN):
+            rows = [tuple(time if "pickup" in c else "1" if c == "passenger_count" else None for c in layout.columns) for time in times if layout is YELLOW]
+            spark.createDataFrame(rows, layout_schema(layout)).write.parquet(f"{workdir}/{layout.name}/{number}")
+        drain(flow.start_hour_counts(allowance_hours=1))
+    found = {f"{r.PickUpDate} {r.PickUpHour}": (r.Trips, r.LateTrips) for r in flow.hour_counts().collect()}
+    # The first batch reaches 11 o'clock, the second one 15 o'clock.
+    assert found == {"2021-01-05 10": (62, 1), "2021-01-05 11": (141, 1), "2021-01-05 14": (1, 0), "2021-01-05 15": (2, 0),
+                     "2031-01-01 0": (1, 0), "2001-01-01 0": (1, 1), "None None": (2, 0)}
+
+
+def test_hour_counts_add_up_to_valid_trips(spark, data_root):
+    source = f"{data_root}/sf0.001"
+    counts = stream_daily_counts_watermark(spark, source)
+    assert counts.columns == ["PickUpDate", "PickUpHour", "Trips", "LateTrips"]
+    time = F.col("PickUpDateTime")
+    wanted = TripFlow.from_dir(spark, source).valid.groupBy(F.to_date(time), F.hour(time)).count()
+    assert normalise(counts.select("PickUpDate", "PickUpHour", "Trips").collect()) == normalise(wanted.collect())

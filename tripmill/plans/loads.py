@@ -25,7 +25,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,7 +72,7 @@ class TripLoads:
     # Reading ------------------------------------------------------------------
     def valid(self) -> DataFrame:
         """Valid trips of all loads, with the load and pickup day that each is stored under."""
-        return sinks.read_parquet(self.spark, self._path(SILVER_VALID), _BY_LOAD)
+        return sinks.read_parquet_if_stored(self.spark, self._path(SILVER_VALID), _BY_LOAD)
 
     def invalid(self) -> DataFrame:
         """Quarantined trips of all loads, as original text."""
@@ -96,11 +95,12 @@ class TripLoads:
         valid = _with_day(validate.valid_trips(trips)).persist()
         try:
             now, before = _days(valid), self._days_of(load)
-            others = self._valid_without(load, now | before)
-            rows = valid if others is None else others.drop(LOAD).unionByName(valid)
-            self._rebuild(rows, F.col(DAY).isin(list(now | before)))
-            for day in before - now - (set() if others is None else _days(others.where(F.col(DAY).isin(list(before - now))))):
-                self._empty_day(day)
+            touched = F.col(DAY).isin(list(now | before))
+            others = self.valid().where((F.col(LOAD) != load) & touched).drop(LOAD)
+            self._rebuild(others.unionByName(valid), touched)
+            if before - now:
+                for day in before - now - _days(others.where(F.col(DAY).isin(list(before - now)))):
+                    self._empty_day(day)
             self._publish()
             sinks.write_parquet(report_sums.vendor_report(self._day_sums()), self._path(GOLD_VENDOR_HISTORY, load), mode="overwrite")
             sinks.write_csv(validate.invalid_trips(trips), self._path(SILVER_INVALID, load), mode="overwrite")
@@ -139,21 +139,7 @@ class TripLoads:
 
     def _days_of(self, load: str) -> set[str]:
         """Pickup days of the stored trips of a load."""
-        try:
-            return _days(self.valid().where(F.col(LOAD) == load))
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return set()
-
-    def _valid_without(self, load: str, days: set[str]) -> DataFrame | None:
-        """Stored valid trips of the other loads on the given days; None before the first load."""
-        try:
-            return self.valid().where((F.col(LOAD) != load) & F.col(DAY).isin(list(days)))
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
+        return _days(self.valid().where(F.col(LOAD) == load))
 
     def _rebuild(self, valid: DataFrame, days: Column) -> None:
         """Deduplicate the chosen days anew, from all their valid trips, and add up their sums."""

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -75,6 +76,16 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
+def read_parquet_if_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A Parquet dataset, or no rows if nothing was ever stored at ``path``."""
+    try:
+        return read_parquet(spark, path, schema)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def write_jdbc(df: DataFrame, url: str, table: str,
                properties: Mapping[str, str] | None = None,
                mode: str = "errorifexists") -> None:

@@ -7,12 +7,15 @@ restarted from its saved progress:
 
 * Bronze and Silver use Spark's file sinks, which commit each micro-batch
   exactly once through the sink's metadata log;
-* deduplication is a streaming aggregation (the best row per trip key, kept
-  in the state store with no time limit) whose updated keys are upserted
-  into the stored deduplicated table, and whose replacements are folded into
-  incrementally maintained Gold reports;
-* hourly trip counts use an event-time watermark: an hour is closed and
-  emitted once the watermark passes its end plus the lateness allowance.
+* deduplication takes each micro-batch in as a load of its own (see
+  ``tripmill.plans.loads``): the stored layers and both Gold reports are
+  brought up to date for the days that its trips fall on, and no state is kept
+  in the stream itself;
+* hour counts are stored for each micro-batch and added up when they are read.
+  An hour closes a lateness allowance after its end; later trips still count
+  and are told apart as late.
+
+A micro-batch that is repeated after a stop replaces what it stored before.
 
 ``available_now=True`` drains what has landed and stops, which is how a
 scheduled job catches up; ``processing_time`` keeps a query running.
@@ -22,20 +25,25 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tripmill.operators import conform, dedupe, validate
-from tripmill.plans.layers import (BRONZE_GREEN, BRONZE_YELLOW, GOLD_LOCATIONS, GOLD_VENDORS,
-                                   SILVER_DEDUPED, SILVER_INVALID, SILVER_VALID, Layers)
-from tripmill.schema import GREEN, TRIP_KEY, YELLOW, FeedLayout
+from tripmill.operators import conform, validate
+from tripmill.plans.layers import BRONZE_GREEN, BRONZE_YELLOW, GOLD_LOCATIONS, GOLD_VENDORS, SILVER_INVALID, SILVER_VALID, Layers
+from tripmill.plans.loads import TripLoads
+from tripmill.schema import GREEN, YELLOW, FeedLayout
 from tripmill.sources import sinks, storage
-from tripmill.streaming.gold_state import GoldState
-from tripmill.streaming.keyed_table import PART, KeyedTable, time_partition
 
-HOURLY_TRIPS = "gold/hourly_trips"
+HOUR_COUNTS = "gold/hour_counts"
+BATCH = "Batch"
+_HOUR_COUNTS = T.StructType([
+    T.StructField("PickUpDate", T.DateType()), T.StructField("PickUpHour", T.IntegerType()),
+    T.StructField("Trips", T.LongType()), T.StructField("LateTrips", T.LongType()), T.StructField(BATCH, T.LongType())])
+
+#: Share of a micro-batch's trips picked up by the time that the stream has reached; the rest may have wrong dates.
+ON_TIME = 0.99
 
 
 def layout_schema(layout: FeedLayout) -> T.StructType:
@@ -68,7 +76,6 @@ class StreamingFlow:
     root: str
     fmt: str = "parquet"
     max_files_per_trigger: int | None = None
-    day_buckets: int = 4
 
     @property
     def layers(self) -> Layers:
@@ -122,54 +129,44 @@ class StreamingFlow:
                             "csv", available_now, processing_time),
         ]
 
-    def deduped_table(self) -> KeyedTable:
-        """The stored deduplicated table, partitioned by pickup day and key hash."""
-        return KeyedTable(self.spark, self.layers.path(SILVER_DEDUPED),
-                          f"{self.root.rstrip('/')}/_staging/deduped", TRIP_KEY,
-                          partition=time_partition("PickUpDateTime", TRIP_KEY, self.day_buckets))
-
-    def gold_state(self) -> GoldState:
-        return GoldState(self.spark, f"{self.root.rstrip('/')}/_state/gold")
+    @property
+    def loads(self) -> TripLoads:
+        """The layers that :meth:`start_dedupe` keeps up to date."""
+        return TripLoads(self.spark, f"{self.root.rstrip('/')}/loads")
 
     def start_dedupe(self, available_now: bool = True,
                      processing_time: str = "1 minute") -> StreamingQuery:
-        """Keep the best row per trip key and upsert it; keep both Gold reports current."""
-        best = dedupe.dedupe_trips(validate.valid_trips(self.merged()))
-        table, gold, layers = self.deduped_table(), self.gold_state(), self.layers
-
-        def upsert(batch: DataFrame, epoch: int) -> None:
-            staged = table.upsert(batch, epoch)
-            spark = batch.sparkSession
-            gold.apply(spark.read.parquet(staged.old).drop(PART),
-                       spark.read.parquet(staged.new).drop(PART), epoch)
-            sinks.write_csv(gold.location_report(), layers.path(GOLD_LOCATIONS), mode="overwrite")
-            sinks.write_csv(gold.vendor_report(), layers.path(GOLD_VENDORS), mode="overwrite")
-
-        writer = (best.writeStream.outputMode("update").foreachBatch(upsert)
-                  .option("checkpointLocation", self.checkpoint("silver_deduped")))
+        """Keep the best row per trip key and both Gold reports current, batch by batch."""
+        writer = (self.merged().writeStream.option("checkpointLocation", self.checkpoint("loads"))
+                  .foreachBatch(lambda trips, batch: self.loads.load(trips, f"{batch:012d}")))
         return self._trigger(writer, available_now, processing_time).start()
 
-    def start_hourly_counts(self, lateness: str = "2 hours", available_now: bool = True,
-                            processing_time: str = "1 minute") -> StreamingQuery:
-        """Valid trips per pickup hour, each hour emitted once the watermark closes it.
-
-        The watermark needs an instant, so the wall-clock pickup time is read in
-        the session time zone; the emitted hour bounds are wall-clock again.
-        """
-        events = (validate.valid_trips(self.merged())
-                  .select(F.col("PickUpDateTime").cast("timestamp").alias("event_time"))
-                  .where(F.col("event_time").isNotNull()))
-        hourly = (events.withWatermark("event_time", lateness)
-                  .groupBy(F.window("event_time", "1 hour"))
-                  .agg(F.count(F.lit(1)).alias("Trips"))
-                  .select(F.col("window.start").cast("timestamp_ntz").alias("HourStart"),
-                          F.col("window.end").cast("timestamp_ntz").alias("HourEnd"), "Trips"))
-        return self._file_sink(hourly, "hourly_trips", HOURLY_TRIPS, "parquet",
-                               available_now, processing_time)
+    def start_hour_counts(self, allowance_hours: int = 2, available_now: bool = True,
+                          processing_time: str = "1 minute") -> StreamingQuery:
+        """Count valid trips per pickup date and hour, and how many came after their hour had closed."""
+        path = self.layers.path(HOUR_COUNTS)
+
+        def count(trips: DataFrame, batch: int) -> None:
+            stored = sinks.read_parquet_if_stored(trips.sparkSession, path, _HOUR_COUNTS).where(F.col(BATCH) < batch)
+            reached = stored.groupBy(BATCH).agg(F.percentile(_hour_number(), ON_TIME, F.col("Trips")).alias("hour")).agg(F.max("hour")).first()[0]
+            late = F.coalesce(_hour_number() + 1 + allowance_hours <= F.lit(reached), F.lit(False))
+            hours = trips.groupBy(F.to_date("PickUpDateTime").alias("PickUpDate"), F.hour("PickUpDateTime").alias("PickUpHour")).agg(
+                F.count(F.lit(1)).alias("Trips"))
+            sinks.write_parquet(hours.withColumn("LateTrips", F.when(late, F.col("Trips")).otherwise(0)), f"{path}/{BATCH}={batch}", mode="overwrite")
+
+        writer = (validate.valid_trips(self.merged()).writeStream.foreachBatch(count)
+                  .option("checkpointLocation", self.checkpoint("hour_counts")))
+        return self._trigger(writer, available_now, processing_time).start()
 
     # Reading results -----------------------------------------------------------
-    def deduped(self) -> DataFrame:
-        return self.deduped_table().read()
+    def hour_counts(self) -> DataFrame:
+        """Trips per pickup date and hour over all batches; NULL pickup times form one row."""
+        counts = sinks.read_parquet(self.spark, self.layers.path(HOUR_COUNTS), _HOUR_COUNTS)
+        return counts.groupBy("PickUpDate", "PickUpHour").agg(F.sum("Trips").alias("Trips"), F.sum("LateTrips").alias("LateTrips"))
+
+
+def _hour_number() -> Column:
+    return F.unix_date("PickUpDate") * 24 + F.col("PickUpHour")
 
 
 def drain(queries: list[StreamingQuery] | StreamingQuery) -> None:
@@ -203,29 +200,28 @@ def stream_silver_validate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_dedupe_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream valid trips into the keyed deduplicated table, drained; the stored table."""
+    """Stream trips into the deduplicated table, drained; the stored table."""
     flow = flow_for_dir(spark, source_dir, "stream-dedupe")
     drain(flow.start_dedupe())
-    return flow.deduped()
+    return flow.loads.deduped()
 
 
 def stream_vendor_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The Gold vendors report kept current by the dedupe stream, read after draining."""
     flow = flow_for_dir(spark, source_dir, "stream-vendors")
     drain(flow.start_dedupe())
-    return flow.layers.read(GOLD_VENDORS)
+    return flow.loads.layers.read(GOLD_VENDORS)
 
 
 def stream_location_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The Gold locations report kept current by the dedupe stream, read after draining."""
     flow = flow_for_dir(spark, source_dir, "stream-locations")
     drain(flow.start_dedupe())
-    return flow.layers.read(GOLD_LOCATIONS)
+    return flow.loads.layers.read(GOLD_LOCATIONS)
 
 
 def stream_daily_counts_watermark(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Valid trips per pickup hour, as closed by a two-hour lateness allowance."""
-    flow = flow_for_dir(spark, source_dir, "stream-hourly")
-    drain(flow.start_hourly_counts())
-    return flow.layers.read(HOURLY_TRIPS)
-
+    """Valid trips per pickup date and hour, and those that came after their hour had closed."""
+    flow = flow_for_dir(spark, source_dir, "stream-hours")
+    drain(flow.start_hour_counts())
+    return flow.hour_counts()
