@@ -3,11 +3,10 @@
 import random
 
 import numpy as np
-import pyarrow as pa
 
 from tripmill.llm import jaccard
 from tripmill.llm.components import connected_components
-from tripmill.llm.shingles import SimilarityBound, overlaps, shingle_sets
+from tripmill.llm.shingles import SimilarityBound
 
 
 def plain_set(text, length):
@@ -66,17 +65,32 @@ def test_links_against_all_pairs(spark, monkeypatch):
     assert kept.columns == docs.columns and kept.where("text is null or trim(text) = ''").count() >= 2
 
 
-def test_similar_sets_share_a_signature():
-    rng = random.Random(10)
-    bound = SimilarityBound(85)
-    for length in (3, 8, 20, 60, 200, 700):
-        for _ in range(60):
-            source = [f"w{rng.randrange(10**6)}" for _ in range(length)]
-            sets = shingle_sets(pa.array([" ".join(source), altered(rng, source, max(1, length // 60))]), 1)
-            overlap = overlaps(sets.take(np.array([0])), sets.take(np.array([1])))[0, 0]
-            if bound.linked(overlap, sets.sizes().sum() - overlap):
-                found, holder, _ = bound.signatures(sets)
-                assert set(found[holder == 0]) & set(found[holder == 1])
+def test_deciding_items():
+    """Of similar sets in one order, the deciding items always meet, and one item less can miss."""
+    for percent in (50, 80, 85, 100):
+        bound = SimilarityBound(percent)
+        for size in range(1, 60):
+            deciding = int(bound.deciding(np.array([size]))[0])
+            lacking = max(k for k in range(size) if bound.linked(size - k, size))
+            assert deciding == lacking + 1
+
+
+def test_common_shingles_and_null_ids(spark):
+    """Made-up documents that mostly consist of one passage that all share, so that only common shingles link them."""
+    rng = random.Random(20)
+    passage = [f"p{k}" for k in range(60)]
+    texts = [" ".join(passage[rng.randrange(3):] + [f"own{k}-{n}" for n in range(rng.choice([0, 2, 4, 9, 30, 100]))]) for k in range(150)]
+    sets = [plain_set(text, 4) for text in texts]
+    links = [(a, b) for a in range(150) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    wanted = plain_components(range(150), links)
+    assert 20 < len(set(wanted.values())) < 130
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = jaccard.near_duplicates(docs, percent=85, shingle_words=4).collect()
+    assert {r.doc_id: r.component_id for r in found} == wanted
+    nulls = docs.selectExpr("if(doc_id % 3 = 0, null, doc_id) as doc_id", "text")
+    groups = {k: min((j for j in wanted if wanted[j] == wanted[k] and j % 3), default=None) for k in wanted}
+    found = jaccard.near_duplicates(nulls, percent=85, shingle_words=4).collect()
+    assert sorted(str((r.doc_id, r.component_id)) for r in found) == sorted(str((k if k % 3 else None, groups[k])) for k in wanted)
 
 
 def test_components(spark):

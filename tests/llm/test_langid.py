@@ -49,6 +49,16 @@ def test_odd_texts(model):
     assert langid.identify(pa.array([], pa.string()), model).to_pylist() == []
 
 
+def test_familiarity(spark, data_root, model):
+    """Held-out texts look familiar; sentences made up for the test in languages not learned don't."""
+    familiar = langid.familiarity_of(model)
+    least, = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").agg(F.min(familiar("text"))).first()
+    assert least > 0.7
+    texts = ["Ten tekst opowiada o historii miasta oraz jego mieszkańcach.", "Это русский текст о городе.", None, "", "a b 12"]
+    found = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "text string").select(familiar("text")).collect()]
+    assert max(found[:2]) < 0.6 and found[2:] == [1.0] * 3
+
+
 def test_sample_has_distinct_texts_of_each_label(spark, monkeypatch):
     rows = spark.range(6000).selectExpr("if(id < 5000, concat('copied ', id % 5), concat('single ', id)) AS text", "if(id < 5000, 'a', 'b') AS lang")
     monkeypatch.setattr(langid, "train", lambda texts, labels: list(zip(labels, texts)))

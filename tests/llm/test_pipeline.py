@@ -17,8 +17,9 @@ def test_planted_documents(spark, workdir, data_root):
     item = text(30)
     near = clean[0].split()
     near[50] = "altered"
-    planted = [clean[1].upper(), " ".join(near), f"{text(20)} {item} {text(20)}", None, "", "123 456"]
-    rows = [(k, t, "en", "made", 0) for k, t in enumerate(clean + planted)]
+    planted = [clean[1].upper(), " ".join(near), f"{text(20)} {item} {text(20)}", None, "", "123 456",
+                                   "Ten tekst opowiada o historii miasta oraz jego mieszkańcach. " * 3]
+    rows = [(k, t, None if t == planted[-1] else "en", "made", 0) for k, t in enumerate(clean + planted)]
     # Ids that are NULL or repeat: copies, a near copy, benchmark passages and a clean text with the id of one.
     twice, alone, again = text(200), text(200), text(200)
     near[60] = "changed"
@@ -31,3 +32,9 @@ def test_planted_documents(spark, workdir, data_root):
     assert {r.doc_id for r in found if r.doc_id is not None and r.doc_id < 50} == set(range(20)) - {1} | {20}
     assert sorted(str(r.doc_id) for r in found if r.doc_id is None or r.doc_id >= 50) == ["50", "51", "None"]
     assert all(r.restored and r.n_pieces == len(r.pieces) for r in found)
+
+
+def test_no_documents(spark, workdir):
+    spark.createDataFrame([], "doc_id long, text string, lang string, _row string").write.parquet(f"{workdir}/documents.parquet")
+    spark.createDataFrame([(0, "a")], "item_id long, text string").write.parquet(f"{workdir}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, workdir).count() == 0

@@ -1,4 +1,10 @@
-"""Near duplicates: documents linked by the overlap of their word shingles."""
+"""Near duplicates: documents linked by the overlap of their word shingles.
+
+Most shingles occur in one document only, and a document with many of those is
+similar to no other. Shingles are therefore counted first. Sets that share one
+of their rarest shingles form clusters, and within these, blocks of sets are
+compared by a sparse matrix product.
+"""
 
 from __future__ import annotations
 
@@ -20,55 +26,137 @@ PERCENT = 80
 #: Sets and shingles compared with as many others in one matrix product.
 BLOCK_SETS = 1000
 BLOCK_SHINGLES = 1 << 20
-#: Buckets of signatures for each shuffle partition; a task holds one at a time.
-BUCKETS_A_TASK = 4
+#: A shingle is common if at least one in so many sets of a batch holds it, in one of so many batches.
+COMMON_SHARE = 32
+COMMON_LEAST = 16
+#: What a common shingle counts as; others count as less.
+COMMON = 255
+
+_PARCELS = "bucket int, origin int, nodes binary, spare binary, counts binary, marks binary, holders binary"
 
 
-def _summaries(length: int, bound: SimilarityBound) -> Callable:
-    """Size, key and places of each document's set."""
+def _summaries(length: int) -> Callable:
+    """Size and key of each document's set; the first of a batch also lists the batch's common shingles."""
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            sizes, keys, items = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
             for piece in pieces(batch, "text"):
                 sets = shingle_sets(piece.column("text"), length)
-                yield pa.RecordBatch.from_arrays([
-                    piece.column("doc_id"), pa.array(sets.sizes()), pa.array(sets.keys()),
-                    pa.array(list(bound.places(sets)), pa.list_(pa.int64()))], ["doc_id", "n_shingles", "node", "places"])
+                sizes.append(sets.sizes())
+                keys.append(sets.keys())
+                items.append(sets.items)
+            items = np.sort(np.concatenate(items))
+            far = max(COMMON_LEAST, batch.num_rows // COMMON_SHARE) - 1
+            common = np.unique(items[far:][items[far:] == items[:-far]]).view(np.int64)
+            yield pa.RecordBatch.from_arrays([
+                batch.column("row"), batch.column("doc_id"), pa.array(np.concatenate(sizes)), pa.array(np.concatenate(keys)),
+                pa.array([common, *[None] * batch.num_rows][:batch.num_rows], pa.list_(pa.int64()))], ["row", "doc_id", "n_shingles", "node", "common"])
 
     return summarize
 
 
-def _signed(length: int, bound: SimilarityBound, buckets: int) -> Callable:
-    """Signatures and the places of their sets, packed for each bucket of signatures."""
+def _parcels(to: np.ndarray, buckets: int, origin: int, node: np.ndarray, spare: np.ndarray, marks: np.ndarray, holders: np.ndarray) -> pa.RecordBatch:
+    """Pack marks of sets for the buckets that they go to; marks of a set must be next to each other."""
+    order = np.argsort(to.astype(np.uint16 if buckets < 1 << 16 else np.int64), kind="stable")
+    to, node, marks, holders = to[order], node[order], marks[order], holders[order]
+    begins = np.flatnonzero(np.append(True, (to[1:] != to[:-1]) | (node[1:] != node[:-1]))[:len(to)])
+    counts = np.diff(begins, append=len(to)).astype(np.int32)
+    node, spare = node[begins], spare[order[begins]].astype(np.int32)
+    ends = np.searchsorted(to, np.arange(buckets + 1))
+    runs = np.searchsorted(begins, ends)
+    full = np.flatnonzero(np.diff(ends)).tolist()
+    cut = lambda part, at: pa.array([part[at[k]:at[k + 1]].tobytes() for k in full], pa.binary())
+    return pa.RecordBatch.from_arrays([
+        pa.array(full, pa.int32()), pa.array([origin] * len(full), pa.int32()), cut(node, runs), cut(spare, runs), cut(counts, runs),
+        cut(marks, ends), cut(holders, ends)], ["bucket", "origin", "nodes", "spare", "counts", "marks", "holders"])
+
+
+def _unpacked_marks(table: pa.Table) -> tuple[np.ndarray, ...]:
+    """Set, spare, mark and holders of each mark in the parcels."""
+    parts = [np.frombuffer(b"".join(table.column(name).to_pylist()), kind) for name, kind in (
+        ("nodes", np.int64), ("spare", np.int32), ("counts", np.int32), ("marks", np.uint32), ("holders", np.uint8))]
+    return np.repeat(parts[0], parts[2]), np.repeat(parts[1], parts[2]), parts[3], parts[4]
+
+
+def _marks(items: np.ndarray) -> np.ndarray:
+    return (items >> np.uint64(32)).astype(np.uint32)
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _sent(length: int, bound: SimilarityBound, common: np.ndarray, buckets: int) -> Callable:
+    """Shingles of each distinct set, on their way to be counted.
+
+    Of the common ones, only as many go as a set with few others needs.
+    """
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.zeros(0, np.int64)
         for batch in batches:
-            marks, nodes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            items, nodes, spares = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for piece in pieces(batch, "text"):
                 sets = shingle_sets(piece.column("text"), length)
                 keys, rows = np.unique(sets.keys(), return_index=True)
-                rows = rows[~np.isin(keys, known) & (keys != 0)]  # each distinct set once
+                sets = sets.take(rows[~np.isin(keys, known) & (keys != 0)])
                 known = np.union1d(known, keys)
-                found, holder, step = bound.signatures(sets.take(rows))
-                marks.append(found)
-                nodes.append(bound.places(sets)[rows[holder], step])
-            mark, node = np.concatenate(marks), np.concatenate(nodes)
-            bucket = (mark >> np.uint64(32)) % np.uint64(buckets)
-            order = np.argsort(bucket, kind="stable")
-            mark, node = mark[order].astype(np.uint32), node[order]
-            ends = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
-            parts = [(k, a, b) for k, (a, b) in enumerate(zip(ends.tolist(), ends[1:].tolist())) if a < b]
-            yield pa.RecordBatch.from_arrays([
-                pa.array([k for k, _, _ in parts], pa.int32()),
-                pa.array([mark[a:b].tobytes() for _, a, b in parts], pa.binary()),
-                pa.array([node[a:b].tobytes() for _, a, b in parts], pa.binary())], ["bucket", "marks", "nodes"])
-
-    return sign
+                owner, sizes = sets.owner(), sets.sizes()
+                usual = np.flatnonzero(np.isin(sets.items, common))
+                usual = usual[np.lexsort((sets.items[usual] % np.uint64(buckets), _marks(sets.items[usual]), owner[usual]))]
+                held = np.bincount(owner[usual], minlength=len(sizes))
+                place = np.arange(len(usual)) - (np.cumsum(held) - held)[owner[usual]]
+                stays = np.ones(len(owner), bool)
+                stays[usual[place >= (bound.deciding(sizes) - sizes + held)[owner[usual]]]] = False
+                spare = bound.deciding(sizes) - np.bincount(owner[stays], minlength=len(sizes))
+                items.append(sets.items[stays])
+                nodes.append(sets.keys()[owner[stays]])
+                spares.append(spare[owner[stays]])
+            item = np.concatenate(items)
+            yield _parcels(item % np.uint64(buckets), buckets, 0, np.concatenate(nodes), np.concatenate(spares), _marks(item), np.zeros(len(item), np.uint8))
+
+    return send
+
+
+def _counted(common: np.ndarray, buckets: int) -> Callable:
+    """Shingles that several sets hold, with the number of these, on their way back to their sets."""
+
+    def count(table: pa.Table) -> pa.Table:
+        bucket = table.column("bucket")[0].as_py()
+        node, spare, mark, _ = _unpacked_marks(table)
+        order = np.lexsort((node, mark))
+        order = order[np.append(True, (np.diff(mark[order]) != 0) | (np.diff(node[order]) != 0))]  # equal sets of several tasks
+        mark = mark[order]
+        begins = np.flatnonzero(np.append(True, mark[1:] != mark[:-1]))
+        sizes = np.diff(begins, append=len(mark))
+        holders = np.minimum(sizes, COMMON - 1).astype(np.uint8)
+        holders[np.isin(mark[begins], _marks(common[common % np.uint64(buckets) == bucket]))] = COMMON
+        holders = np.repeat(holders, sizes)
+        order, mark, holders = (part[holders > 1] for part in (order, mark, holders))
+        by_set = np.argsort(node[order], kind="stable")
+        order, mark, holders = order[by_set], mark[by_set], holders[by_set]
+        return pa.Table.from_batches([_parcels(node[order] % buckets, buckets, bucket, node[order], spare[order], mark, holders)])
+
+    return count
+
+
+def _rarest(table: pa.Table) -> pa.Table:
+    """The shingles by which each set can meet similar ones: its rarest, apart from those it holds alone."""
+    node, spare, mark, holders = _unpacked_marks(table)
+    sizes = [len(part) // 4 for part in table.column("marks").to_pylist()]
+    bucket = np.repeat(table.column("origin").to_numpy(), sizes)
+    order = np.lexsort((bucket, mark, holders, node))
+    node, spare, mark, bucket = node[order], spare[order], mark[order], bucket[order]
+    begins = np.flatnonzero(np.append(True, node[1:] != node[:-1]))
+    sizes = np.diff(begins, append=len(node))
+    # Shingles that were sent but didn't come back are held by one set alone and come first.
+    chosen = np.arange(len(node)) - np.repeat(begins, sizes) < spare + np.repeat(sizes, sizes)
+    node, mark, bucket = node[chosen], mark[chosen], bucket[chosen]
+    order = np.argsort(bucket, kind="stable")
+    full, begins = np.unique(bucket[order], return_index=True)
+    cut = lambda part: pa.array([some.tobytes() for some in np.split(part[order], begins[1:])][:len(full)], pa.binary())
+    return pa.table({"bucket": pa.array(full, pa.int32()), "marks": cut(mark), "nodes": cut(node)})
 
 
 def _meetings(table: pa.Table) -> pa.Table:
-    """Sets that share a signature of one bucket, each paired with the least of them."""
+    """Sets that share one of their rarest shingles, each paired with the least of them."""
     mark = np.frombuffer(b"".join(table.column("marks").to_pylist()), np.uint32)
     node = np.frombuffer(b"".join(table.column("nodes").to_pylist()), np.int64)
     order = np.argsort(mark)
@@ -142,41 +230,45 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle_words: int
     stands alone. All links between different sets count; equal sets are
     compared only once.
 
-    Similar sets share a signature, which brings them into one cluster. Each
-    cluster holds sets of two neighbouring size classes, since sets of other
-    sizes can't be similar. Within clusters, blocks of sets are compared by a
-    sparse matrix product.
+    Ids may be NULL or repeat; each row is judged by its own text, and NULL ids
+    name no group unless all its ids are NULL.
     """
     spark = docs.sparkSession
     bound_batches(spark)
     folder = fresh_location(spark, "near-duplicates")
-    bound, buckets = SimilarityBound(percent), BUCKETS_A_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    rows.mapInArrow(_summaries(shingle_words, bound), "doc_id long, n_shingles long, node long, places array<long>").write.parquet(f"{folder}/sets")
+    bound, buckets = SimilarityBound(percent), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    doc_id, text = F.col(id_column).cast("long"), F.col(text_column)
+    rows = docs.select(F.xxhash64(doc_id, text).alias("row"), doc_id.alias("doc_id"), text.alias("text"))
+    rows.mapInArrow(_summaries(shingle_words), "row long, doc_id long, n_shingles long, node long, common array<long>").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
-    met = rows.select("text").mapInArrow(_signed(shingle_words, bound, buckets), "bucket int, marks binary, nodes binary").groupBy(
-        "bucket").applyInArrow(_meetings, "a long, b long")
-    clusters = connected_components(met).toDF("place", "cluster")
+    # A batch lists at most COMMON_SHARE times the shingles of its mean set, which bounds the whole list as well.
+    batches = sets.where("common is not null").count()
+    common = sets.select(F.explode("common").alias("item")).groupBy("item").count().where(F.col("count") * COMMON_SHARE >= batches).collect()
+    common = np.array([r["item"] for r in common], np.int64).view(np.uint64)
+    counted = rows.select("text").mapInArrow(_sent(shingle_words, bound, common, buckets), _PARCELS).groupBy("bucket").applyInArrow(
+        _counted(common, buckets), _PARCELS)
+    met = counted.groupBy("bucket").applyInArrow(_rarest, "bucket int, marks binary, nodes binary").groupBy("bucket").applyInArrow(_meetings, "a long, b long")
+    clusters = connected_components(met).toDF("node", "cluster")
 
-    chosen = sets.where("node != 0").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("places").alias("places"))
-    chosen = chosen.withColumn("place", F.explode("places")).join(clusters, "place")
+    chosen = sets.where("node != 0").groupBy("node").agg(F.min("row").alias("row"), F.first("n_shingles").alias("n_shingles")).join(clusters, "node")
     blocks = chosen.groupBy("cluster").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     placed = chosen.join(blocks, "cluster").select(
-        "doc_id", "node", "cluster", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"))
-    packed = rows.join(placed, "doc_id").select("node", "cluster", "blocks", "block", "text").mapInArrow(
+        "row", "node", "cluster", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"))
+    packed = rows.join(placed, "row").select("node", "cluster", "blocks", "block", "text").mapInArrow(
         _packed_sets(shingle_words), "node long, cluster long, blocks int, block int, items binary")
     paired = packed.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "cluster", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("other"), "block", "node", "items")
     links = paired.groupBy("cluster", "one", "other").applyInArrow(_linked(bound), "a long, b long")
 
     groups = connected_components(links)
-    named = sets.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
-    least = named.where("node != 0").groupBy("group").agg(F.min("doc_id").alias("least"))
-    return named.join(least, "group", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("node") == 0, F.col("doc_id")).otherwise(F.col("least")).alias("component_id"))
+    named = sets.where("node != 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    least = named.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    named.join(least, "group").select("node", "component_id").write.parquet(f"{folder}/names")
+    names = spark.read.schema("node long, component_id long").parquet(f"{folder}/names")
+    return sets.join(names, "node", "left").select(
+        "doc_id", "n_shingles", F.when(F.col("node") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", row_column: str | None = None) -> DataFrame:

@@ -45,6 +45,7 @@ class Model:
     languages: list[str]
     weights: np.ndarray  # (FEATURES + 1, languages)
     moves: np.ndarray  # transition scores from row to column
+    seen: np.ndarray  # whether the training texts hold each hashed run of three letters
 
 
 def _slots(codes: np.ndarray, kind: int) -> np.ndarray:
@@ -96,6 +97,17 @@ def _chances(scores: np.ndarray) -> np.ndarray:
     return np.exp(scores - scores.max(-1, keepdims=True))
 
 
+def _letter_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed runs of three letters, and the text of each."""
+    data, offsets = text_bytes(texts)
+    letter, codes = _LETTERS[data], FOLDED[data].astype(np.uint64)
+    at = np.flatnonzero(letter[:-2] & letter[1:-1] & letter[2:])
+    text = np.searchsorted(offsets, at, "right") - 1
+    whole = at + 3 <= offsets[text + 1]
+    at, text = at[whole], text[whole]
+    return _slots(codes[at] << _U(16) | codes[at + 1] << _U(8) | codes[at + 2], 4), text
+
+
 def train(texts: list[str], labels: list[str]) -> Model:
     """Fit the field to labelled texts by maximum likelihood.
 
@@ -107,8 +119,10 @@ def train(texts: list[str], labels: list[str]) -> Model:
     words = split_words(pa.array(texts, pa.string()), _LETTERS, fold=True)
     starts = np.concatenate([np.arange(a, b - HALF + 1, HALF) for a, b in zip(words.first, words.first[1:])] or [[]]).astype(int)
     weights, moves = np.zeros((FEATURES + 1, count), np.float32), np.zeros((count, count), np.float32)
+    seen_runs = np.zeros(FEATURES, bool)
+    seen_runs[_letter_runs(pa.array(texts, pa.string()))[0]] = True
     if count < 2 or len(starts) < 2:
-        return Model(languages, weights, moves)
+        return Model(languages, weights, moves, seen_runs)
     language = np.array([languages.index(label) for label in labels])[words.owner()[starts]]
     rng = np.random.default_rng(7)
     order = rng.permutation(len(starts))
@@ -149,7 +163,7 @@ def train(texts: list[str], labels: list[str]) -> Model:
         slope = seen - expected - moves
         step_m += slope ** 2
         moves += 0.3 * slope / np.sqrt(step_m)
-    return Model(languages, weights, moves)
+    return Model(languages, weights, moves, seen_runs)
 
 
 def word_chances(texts: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray]:
@@ -212,6 +226,22 @@ def identify(texts: pa.Array, model: Model) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array([names[k] for k in best], pa.string()), pa.array(score)], ["lang", "score"])
 
 
+def familiarity_of(model: Model) -> Callable[[Column], Column]:
+    """A column function: the share of a text's runs of three letters that occur in the training texts.
+
+    Unlike the chances of the languages, it is low for text in another one.
+    Texts without such a run count as familiar.
+    """
+
+    @F.arrow_udf("double")
+    def familiarity(texts: pa.Array) -> pa.Array:
+        runs, text = _letter_runs(texts)
+        known, every = np.bincount(text[model.seen[runs]], minlength=len(texts)), np.bincount(text, minlength=len(texts))
+        return pa.array(np.where(every, known / np.maximum(every, 1), 1.0))
+
+    return familiarity
+
+
 def learn_languages(labelled: DataFrame, text_column: str = "text", label_column: str = "lang",
                     texts_each: int = SAMPLE_TEXTS) -> Model:
     """Fit a model to ``texts_each`` distinct texts of each label, or all if there are fewer.

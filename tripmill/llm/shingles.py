@@ -1,4 +1,4 @@
-"""Documents as sets of word shingles, and signatures that similar sets share."""
+"""Documents as sets of word shingles, and how much of them similar sets share."""
 
 from __future__ import annotations
 
@@ -10,8 +10,6 @@ import pyarrow as pa
 from tripmill.llm.words import mix, sequence_hashes, split_words
 
 _U = np.uint64
-#: Ways to cut a set into parts before empty parts count.
-CUTS = 12
 
 
 @dataclass
@@ -67,64 +65,18 @@ class SimilarityBound:
 
     def __init__(self, percent: int) -> None:
         self.percent = percent
-        starts = [1]  # similar sets lie in the same or neighbouring size classes
-        while starts[-1] < 1 << 40:
-            starts.append(starts[-1] * 100 // percent + 1)
-        self._starts = np.array(starts)
 
     def linked(self, overlap: np.ndarray, union: np.ndarray) -> np.ndarray:
         return 100 * overlap >= self.percent * union
 
-    def _classes(self, sizes: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self._starts, sizes, "right") - 1
+    def deciding(self, sizes: np.ndarray) -> np.ndarray:
+        """How many items of a set must be looked at to meet every similar set.
 
-    def places(self, sets: ShingleSets) -> np.ndarray:
-        """Two keys of each set: its places among sets up to its own size class and the next.
-
-        Any two similar sets have places on a common level.
-        """
-        level = self._classes(sets.sizes())[:, None] + np.arange(2)
-        return (mix(sets.keys().astype(_U)[:, None] + mix(level.astype(_U))) >> _U(1)).astype(np.int64)
-
-    def signatures(self, sets: ShingleSets) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hashes of parts of each set, the set of each hash, and which of its places it belongs to.
-
-        Similar sets of up to n items differ in at most d of them, where d
-        follows from n and the bound. Cut by hash into more than d parts, they
-        have an equal part, so they share a signature. A set takes part in the
-        cuts of its own size class and the next.
-
-        Empty parts are equal in many sets and tell nothing, so they have no
-        signature. Some parts more than needed allow for them. A set with still
-        more empty parts is cut anew by another hash, and so is any set that
-        could have only such parts in common with it. Empty parts count only
-        for sets that no cut suits.
+        A similar set lacks fewer of its items than this. So if all sets sort
+        their items in one common order, similar ones share an item among these
+        first items of each.
         """
-        found, holders, steps = [np.zeros(0, _U)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for step in (0, 1):
-            rows = np.flatnonzero(sets.sizes() > 0)
-            for cut in range(CUTS):
-                some = sets.take(rows)
-                owner, sizes = some.owner(), some.sizes()
-                level = self._classes(sizes) + step
-                largest = self._starts[level + 1] - 1
-                differ = 2 * largest * (100 - self.percent) // (100 + self.percent)
-                spare = differ // 12
-                parts = differ + 1 + spare
-                first = np.concatenate(([0], np.cumsum(parts)))
-                spread = mix(some.items + _U(cut))
-                part = first[owner] + ((spread >> _U(32)) % parts[owner].astype(_U)).astype(np.int64)
-                sums = np.bincount(part, (spread & _U(0xFFFFFFFF)).astype(float), first[-1]).astype(_U)
-                holder = np.repeat(np.arange(len(sizes)), parts)
-                empty = np.bincount(part, minlength=first[-1]) == 0
-                unsuited = np.bincount(holder[empty], minlength=len(sizes)) > spare
-                told = ~empty | (unsuited[holder] & (cut == CUTS - 1))
-                number = (level[holder] * CUTS + cut) * (1 << 32) + np.arange(first[-1]) - first[holder]
-                found.append(mix(sums + mix(number.astype(_U)))[told])
-                holders.append(rows[holder[told]])
-                steps.append(np.full(len(holders[-1]), step))
-                rows = rows[unsuited]
-        return np.concatenate(found), np.concatenate(holders), np.concatenate(steps)
+        return sizes + 1 + -self.percent * sizes // 100
 
 
 def overlaps(left: ShingleSets, right: ShingleSets, width: int = 2048) -> np.ndarray:
