@@ -16,8 +16,9 @@ from tripmill.llm import exact, jaccard, langid, pieces, positional
 from tripmill.llm.queries import tokenizer_file
 from tripmill.sources.storage import fresh_location
 
-#: Mean chance of its best language below which a document is rejected.
-MIN_LANGUAGE_SCORE = 0.3
+#: Share of a text's letter sequences that the learned languages know, below which a document is rejected. Held-out
+#: documents have 0.75 or more, ordinary text in other languages of the same script mostly less than 0.6.
+MIN_FAMILIAR = 0.6
 #: Encoded words that a task keeps; executors still hold memory of the earlier stages.
 REMEMBERED_WORDS = 50_000
 #: Number of each row, stored by the first stage; later stages drop rows by it, as ids may be NULL or repeat.
@@ -25,10 +26,11 @@ ROW = "_row"
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with a recognisable language, learned from the labelled ones."""
-    label = langid.language_of(langid.learn_languages(docs))
-    found = docs.withColumn("_found", label("text"))
-    known = found.where((F.col("_found.lang") != langid.UNDETERMINED) & (F.col("_found.score") >= MIN_LANGUAGE_SCORE)).drop("_found")
+    """Documents in the languages of the labelled ones; adds ``_row``, in place of any column of that name."""
+    model = langid.learn_languages(docs)
+    label, familiar = langid.language_of(model)("text"), langid.familiarity_of(model)("text")
+    found = docs.withColumn(ROW, F.struct(label["lang"].alias("lang"), familiar.alias("familiar")))
+    known = found.where((F.col(ROW)["lang"] != langid.UNDETERMINED) & (F.col(ROW)["familiar"] >= MIN_FAMILIAR))
     return known.withColumn(ROW, F.monotonically_increasing_id())
 
 
