@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmill.llm.words import FOLDED, Words, bound_batches, split_words, text_bytes
+from tripmill.llm.words import FOLDED, Words, bound_batches, pieces, split_words, text_bytes
 
 #: The label of texts without letters.
 UNDETERMINED = "und"
@@ -235,9 +235,12 @@ def familiarity_of(model: Model) -> Callable[[Column], Column]:
 
     @F.arrow_udf("double")
     def familiarity(texts: pa.Array) -> pa.Array:
-        runs, text = _letter_runs(texts)
-        known, every = np.bincount(text[model.seen[runs]], minlength=len(texts)), np.bincount(text, minlength=len(texts))
-        return pa.array(np.where(every, known / np.maximum(every, 1), 1.0))
+        shares = [np.zeros(0)]
+        for piece in pieces(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
+            runs, text = _letter_runs(piece.column("text"))
+            known, every = (np.bincount(part, minlength=piece.num_rows) for part in (text[model.seen[runs]], text))
+            shares.append(np.where(every, known / np.maximum(every, 1), 1.0))
+        return pa.array(np.concatenate(shares))
 
     return familiarity
 
