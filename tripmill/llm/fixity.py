@@ -36,7 +36,7 @@ def archive_records(pages: DataFrame, pages_each: int = PAGES_EACH) -> DataFrame
     """
     rows = pages.select("page_id", F.floor(F.col("page_id") / pages_each).alias("archive"), warc_record(F.col("url"), F.col("html")).alias("record"))
     rows = rows.withColumn("length", F.octet_length("record").cast("long"))
-    before = Window.partitionBy("archive").orderBy("page_id", "length").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("archive").orderBy("page_id", "length", F.xxhash64("record")).rowsBetween(Window.unboundedPreceding, -1)
     return rows.select("archive", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"), "length", "record")
 
 
@@ -69,17 +69,21 @@ def compare_trees(primary: list[DataFrame], replica: list[DataFrame]) -> DataFra
     only nodes under differing ones are compared. Records that repeat an offset
     are told apart by their digests.
     """
+    spark, folder = primary[0].sparkSession, fresh_location(primary[0].sparkSession, "differing-nodes")
     differing = above = None
     for width, ours, theirs in zip((None, *reversed(RANGES), 0), reversed(primary), reversed(replica)):
-        sides = [ours, theirs]
+        nodes = ours.withColumn("own", F.lit(True)).unionAll(theirs.withColumn("own", F.lit(False)))
         if differing is not None:
             parent = F.lit(0).cast("long") if above is None else F.col("offset") - F.pmod("offset", F.lit(above))
-            sides = [side.withColumn("parent", parent).join(
-                differing.select("archive", F.col("offset").alias("parent")).distinct(), ["archive", "parent"], "left_semi").drop("parent") for side in sides]
-        ours, theirs = (side.groupBy("archive", "offset").agg(F.array_sort(F.collect_list("digest")).alias(name)) for side, name in zip(sides, ("ours", "theirs")))
-        differing = ours.join(theirs, ["archive", "offset"], "full").where(~F.col("ours").eqNullSafe(F.col("theirs")))
+            nodes = nodes.withColumn("parent", parent).join(
+                differing.select("archive", F.col("offset").alias("parent")), ["archive", "parent"], "left_semi")
+        differing = nodes.groupBy("archive", "offset").agg(
+            F.array_sort(F.collect_list(F.when(F.col("own"), F.col("digest")))).alias("ours"),
+            F.array_sort(F.collect_list(F.when(~F.col("own"), F.col("digest")))).alias("theirs")).where("ours != theirs")
+        differing.write.parquet(f"{folder}/{width}")  # few nodes; without this, each level's plan would hold those above it twice
+        differing = spark.read.schema(differing.schema).parquet(f"{folder}/{width}")
         above = width
-    return differing.select("archive", "offset", F.when(F.col("theirs").isNull(), "missing").when(F.col("ours").isNull(), "extra").otherwise("changed").alias("damage"))
+    return differing.select("archive", "offset", F.when(F.size("theirs") == 0, "missing").when(F.size("ours") == 0, "extra").otherwise("changed").alias("damage"))
 
 
 def audit(primary: DataFrame, replica: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ SCORES = {
     "iban": (0.8, 0.2, "iban account bank konto compte cuenta"),
     "ssn": (0.3, 0.5, "ssn social security"),
 }
-_CONTEXT_WORDS = {kind: re.compile(rf"\b(?:{words.replace(' ', '|')})", re.I) for kind, (_, _, words) in SCORES.items()}
+_CONTEXT_WORDS = {kind: re.compile(rf"\b(?:{words.replace(' ', '|')})\b", re.I) for kind, (_, _, words) in SCORES.items()}
 
 # Each run of characters is read once from its start, so long runs stay cheap.
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")

@@ -96,10 +96,14 @@ def secret_spans(text: str) -> list[dict]:
     found = [("assign", *m.span(), 1.0) for m in _ASSIGN.finditer(text) if len(m[1]) >= 6]
     found += [("access", *m.span(), 1.0) for m in _ACCESS.finditer(text)]
     found += [("hex", *m.span(), 1.0) for m in _HEX.finditer(text)]
-    known, tested = list(found), []
+    known, tested = sorted((start, end) for _, start, end, _ in found), []
+    passed = reach = 0  # known spans that begin before the candidate ends, and how far they go
     for match in _CANDIDATE.finditer(text):
         start, end = match.span()
-        if any(start < upto and end > since for _, since, upto, _ in known):
+        while passed < len(known) and known[passed][0] < end:
+            reach = max(reach, known[passed][1])
+            passed += 1
+        if reach > start:
             continue
         chance, regular = randomness(match[0])
         tested.append((chance if regular >= MIN_CHANCE else 1.0, start, end))

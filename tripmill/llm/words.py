@@ -7,6 +7,7 @@ Python string per word. Sequences of words are hashed from the word hashes.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,6 +20,13 @@ PIECE_BYTES = 1 << 20
 #: Bytes that Spark hands to a Python task at once, on either side of the pipe.
 BATCH_BYTES = 8 << 20
 
+#: Arrays of so many bytes go back to the system once freed. Python workers live on from stage to stage, and by default
+#: the C library lets each keep most of what it ever held. The numbers name its limits for mapping and trimming.
+RETURNED_BYTES = 1 << 18
+if hasattr(ctypes.CDLL(None), "mallopt"):
+    for limit in (-3, -1):
+        ctypes.CDLL(None).mallopt(limit, RETURNED_BYTES)
+
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
