@@ -66,6 +66,30 @@ def test_bronze_has_the_columns_of_all_files(spark, workdir):
     assert found == {"1": (None, "2.5"), "2": ("1.25", None), "3": (None, None)}
 
 
+def test_tasks_share_large_files(spark, workdir):
+    """Files are read in splits, with one header or several, unless a quoted value runs over lines."""
+    columns, rows = list(YELLOW.columns), 2000
+    for name, orders in (("one", [columns]), ("several", [columns, columns[::-1]])):
+        os.makedirs(f"{workdir}/{name}")
+        for k, order in enumerate(orders):
+            with open(f"{workdir}/{name}/{k}.csv", "w") as file:
+                file.write("\n".join([",".join(order), *[trip_line(order, f'"{n}, ""x"""') for n in range(rows)], ""]))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    try:
+        for name, files in (("one", 1), ("several", 2)):
+            feed = feeds.read_feed_csv(spark, f"{workdir}/{name}")
+            assert feed.rdd.getNumPartitions() > 2 * files
+            named = {c.lower(): c for c in feed.columns}
+            assert sorted(r[0] for r in feed.select(named["vendorid"]).collect()) == sorted([f'{n}, "x"' for n in range(rows)] * files)
+            assert feed.where(F.col(named["total_amount"]) == "9").count() == rows * files
+        with open(f"{workdir}/several/2.csv", "w") as file:
+            file.write("\n".join([",".join(columns), trip_line(columns, '"two\nlines"'), ""]))
+        feed = feeds.read_feed_csv(spark, f"{workdir}/several")
+        assert feed.count() == 2 * rows + 1 and feed.where("vendorid = 'two\nlines'").count() == 1
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_extra_columns_and_foreign_files(spark, workdir):
     columns = ["airport_fee", *YELLOW.columns]
     lines = spark.createDataFrame([("a.csv", 1, ",".join(columns)), ("a.csv", 2, trip_line(columns)), ("b.csv", 1, "x,y"), ("b.csv", 2, "1,2")],

@@ -161,3 +161,22 @@ def test_duplicate_profile_keys_have_two_rows(flow):
     prof = dedupe.duplicate_key_profile(flow.valid_tagged)
     assert prof.where(F.col("rows") < 2).count() == 0
     assert prof.select(*TRIP_KEY).distinct().count() == prof.count()
+
+
+def test_discovery_samples_and_previews(spark, data_root):
+    """The profile comes with a sample of each feed and ten rows of each sample."""
+    flow = TripFlow.from_dir(spark, f"{data_root}/sf0.01")
+    conformed = [("yellow", flow.conformed_yellow), ("green", flow.conformed_green)]
+    found = profiling.discovery_profile(flow.merged_tagged, conformed, seed=5)
+    samples = found.samples.cache()
+    for label, feed in conformed:
+        rows, own = feed.count(), samples.where(F.col("Feed") == label).drop("Feed")
+        assert abs(own.count() - rows / 10) < 5 * (0.09 * rows) ** 0.5
+        assert own.join(feed, [own[c].eqNullSafe(feed[c]) for c in feed.columns], "left_anti").count() == 0
+        assert found.previews.where(F.col("Feed") == label).count() == 10
+
+
+def test_discovery_of_no_rows(spark, data_root):
+    merged = TripFlow.from_dir(spark, f"{data_root}/sf0.001").merged_tagged.limit(0)
+    counts = profiling.discovery_profile(merged, [("yellow", merged.drop("Feed"))]).profile.collect()
+    assert sorted((r.Stage, r.RowCount) for r in counts) == [(s, 0) for s in ("green", "invalid", "locations", "valid", "vendors", "yellow")]

@@ -130,28 +130,42 @@ class DiscoveryProfile:
     previews: DataFrame
 
 
-def discovery_profile(stage_count_rows: DataFrame, merged: DataFrame, valid: DataFrame,
-                      conformed: Sequence[tuple[str, DataFrame]], fraction: float = 0.1,
+def discovery_profile(merged: DataFrame, conformed: Sequence[tuple[str, DataFrame]], fraction: float = 0.1,
                       seed: int | None = None) -> DiscoveryProfile:
     """Stage counts and value frequencies stacked as ``(Stage, ColumnName, Value, RowCount)``.
 
-    Stage rows carry NULL ``ColumnName`` and ``Value``. Passenger counts are
+    ``merged`` has the canonical text columns and ``Feed``; one pass over it
+    gives the whole profile. Stage rows carry NULL ``ColumnName`` and
+    ``Value`` and count what :func:`stage_counts` does. Passenger counts are
     the raw merged text before validation; vendors are the typed valid
     vendors, as decimal text, after the default and before deduplication.
     Nothing is written.
     """
-    null = F.lit(None).cast("string")
-    stages = stage_count_rows.select("Stage", null.alias("ColumnName"), null.alias("Value"), "RowCount")
-    passengers = frequency(merged, "PassengerCount").select(
-        F.lit("merged").alias("Stage"), F.lit("PassengerCount").alias("ColumnName"),
-        F.col("PassengerCount").alias("Value"), "RowCount")
-    vendors = frequency(valid, "VendorId").select(
-        F.lit("valid").alias("Stage"), F.lit("VendorId").alias("ColumnName"),
-        F.col("VendorId").cast("string").alias("Value"), "RowCount")
+    vendor = F.coalesce(parse.parse_column("VendorId"), F.lit(DEFAULT_VENDOR)).cast("string")
+    zone = parse.parse_column("PickUpLocationId").cast("string")
+    rows = merged.select("Feed", "PassengerCount", parse.is_valid().alias("ok"), zone.alias("zone"), vendor.alias("vendor"))
+    rows = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n"))
+
+    def entry(stage: Column | str, column: str | None = None, value: str | None = None, group: str | None = None) -> Column:
+        """A count that the rows belong to; with ``group``, it counts that column's values instead of rows."""
+        text = F.lit(None).cast("string")
+        return F.struct((F.lit(stage) if isinstance(stage, str) else stage).alias("Stage"), F.lit(column).cast("string").alias("ColumnName"),
+                        (F.col(value) if value else text).alias("Value"), (F.col(group) if group else text).alias("Group"), F.lit(bool(group)).alias("Grouped"))
+
+    every = F.array(entry(F.when(F.col("Feed") == "Y", "yellow").otherwise("green")), entry(F.when(F.col("ok"), "valid").otherwise("invalid")),
+                    entry("merged", "PassengerCount", "PassengerCount"))
+    valid = F.array(entry("valid", "VendorId", "vendor"), entry("locations", group="zone"), entry("vendors", group="vendor"))
+    counted = rows.select("n", F.explode(F.when(F.col("ok"), F.concat(every, valid)).otherwise(every)).alias("entry"))
+    counted = counted.groupBy("entry").agg(F.sum("n").alias("n")).select("entry.*", "n")
+    counted = counted.select("Stage", "ColumnName", "Value", F.when(F.col("Grouped"), 1).otherwise(F.col("n")).alias("n"))
+    stages = F.explode(F.array(*map(F.lit, ("yellow", "green", "valid", "invalid", "locations", "vendors"))))
+    text = F.lit(None).cast("string")
+    none = merged.sparkSession.range(1).select(stages.alias("Stage"), text.alias("ColumnName"), text.alias("Value"), F.lit(0).cast("long").alias("n"))
+    profile = counted.unionByName(none).groupBy("Stage", "ColumnName", "Value").agg(F.sum("n").alias("RowCount"))
     samples = sample_feeds(conformed, fraction, seed)
     previews = preview_feeds([(label, samples.where(F.col("Feed") == label).drop("Feed"))
                               for label, _ in conformed])
-    return DiscoveryProfile(stages.unionByName(passengers).unionByName(vendors), samples, previews)
+    return DiscoveryProfile(profile, samples, previews)
 
 
 def out_of_period_trips(deduped: DataFrame, start: str = "2021-01-01 00:00:00",

@@ -224,9 +224,7 @@ def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def discovery_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage counts and value frequencies stacked into one table; writes nothing."""
     flow = _flow(spark, source_dir)
-    profile = profiling.discovery_profile(flow.stage_counts(), flow.merged, flow.valid,
-                                          _conformed_feeds(flow))
-    return profile.profile
+    return profiling.discovery_profile(flow.merged_tagged, _conformed_feeds(flow)).profile
 
 
 def raw_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,15 +7,19 @@ by the validation rules.
 
 from __future__ import annotations
 
+import csv
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.schema import GREEN, YELLOW, FeedLayout
 
 
+CSV_OPTIONS = {"header": True, "mode": "PERMISSIVE", "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read comma-separated feed files with a header line, all columns as text.
 
@@ -26,31 +30,51 @@ def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
     fails. Blank lines are skipped, short rows are padded with NULL and
     surplus fields are dropped; quoted values may hold commas, doubled quotes
     and line breaks. Empty fields, quoted or not, become NULL.
+
+    The lines are first looked through for headers and for quotes left open.
+    Tasks share large files, unless a quoted value may run over several lines:
+    then each file is read by one task.
     """
-    reader = (spark.read
-              .option("header", True)
-              .option("inferSchema", False)
-              .option("mode", "PERMISSIVE")
-              .option("multiLine", True)
-              .option("escape", '"')
-              .option("emptyValue", None)
-              .option("ignoreLeadingWhiteSpace", False)
-              .option("ignoreTrailingWhiteSpace", False))
     times = [layout.sources["PickUpDateTime"].lower() for layout in (YELLOW, GREEN)]
     line = F.lower("value")
-    header = F.when(line.contains(times[0]) | line.contains(times[1]), line)
-    found = (spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), header.alias("header"))
-             .groupBy("file").agg(F.min("header").alias("header"))
-             .groupBy("header").agg(F.collect_list("file").alias("files")).collect())
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.when(line.contains(times[0]) | line.contains(times[1]), line).alias("header"),
+        (F.length(F.regexp_replace("value", '[^"]', "")) % 2 == 1).alias("open"))
+    files = lines.groupBy("file").agg(F.min("header").alias("header"), F.max("open").alias("open"))
+    found = files.groupBy("header").agg(F.max("open").alias("open")).collect()
+    reader = spark.read.options(**CSV_OPTIONS).option("emptyValue", None).option("multiLine", any(row["open"] for row in found))
     if len(found) < 2:
         return reader.csv(path)
-    parts = []
-    for row in found:
-        part = reader.csv([unquote(file) for file in row["files"]])
-        parts.append(part.toDF(*[name.lower() for name in part.columns]))
+    columns = {row["header"]: [name.lower() for name in _names(row["header"])] for row in found}
+    names = list(dict.fromkeys(name for own in columns.values() for name in own))
     needed = {name.lower() for layout in (YELLOW, GREEN) for name in layout.sources.values()}
-    lacking = [name for name in needed if any(name not in part.columns for part in parts)]
-    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts).drop(*lacking)
+    names = [name for name in names if name not in needed or all(name in own for own in columns.values())]
+    if any(row["open"] for row in found):
+        lists = files.groupBy("header").agg(F.collect_list("file").alias("files")).collect()
+        parts = [reader.csv([unquote(file) for file in row["files"]]).toDF(*columns[row["header"]]) for row in lists]
+        return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts).select(*names)
+    return _read_by_header(spark, path, files, columns, names)
+
+
+def _names(header: str | None) -> list[str]:
+    """The names in a header line; none for files without a header that names a trip's times."""
+    return next(csv.reader([header])) if header else []
+
+
+def _read_by_header(spark: SparkSession, path: str, files: DataFrame, columns: dict[str, list[str]], names: list[str]) -> DataFrame:
+    """Records of files with different headers, each placed by its own file's header."""
+    width = max(map(len, columns.values()))
+    options = {name: str(value) for name, value in CSV_OPTIONS.items() if name != "header"}
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), "value").where("value != ''")
+    lines = lines.join(files.select("file", "header"), "file").where(F.lower("value") != F.col("header"))
+    fields = lines.select("header", F.from_csv("value", ", ".join(f"f{k} string" for k in range(width)), options).alias("fields"))
+
+    def value(name: str) -> Column:
+        places = [(header, own.index(name)) for header, own in columns.items() if name in own]
+        found = F.coalesce(*[F.when(F.col("header") == header, F.col(f"fields.f{place}")) for header, place in places])
+        return F.nullif(found, F.lit("")).alias(name)
+
+    return fields.select(*map(value, names))
 
 
 def read_feed_table(spark: SparkSession, path: str) -> DataFrame:
