@@ -34,5 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if now == before:
             break
         before = now
+    else:
+        raise RuntimeError("the components did not settle in 100 rounds")
     return edges.groupBy("a").agg(F.min("b").alias("component")).select(F.col("a").alias("node"), "component").unionAll(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
