@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import duck_rows, same_rows
-from tripmill.plans import arrivals, arrivals_sql, quarantine
+from tripmill.plans import arrivals, arrivals_sql, dispatch, dispatch_sql, quarantine
 from tripmill.plans import queries as q
 from tripmill.plans import reference_sql as sql
 
@@ -57,6 +57,9 @@ CASES = {
     "nightly_trip_load": (arrivals.nightly_trip_load, arrivals_sql.NIGHTLY_TRIP_LOAD_SQL),
     "load_withdrawal": (arrivals.load_withdrawal, arrivals_sql.LOAD_WITHDRAWAL_SQL),
     "trip_version_history": (arrivals.trip_version_history, arrivals_sql.TRIP_VERSION_HISTORY_SQL),
+    "peak_trips_in_progress": (dispatch.peak_trips_in_progress, dispatch_sql.PEAK_TRIPS_IN_PROGRESS_SQL),
+    "zone_next_pickup_wait": (dispatch.zone_next_pickup_wait, dispatch_sql.ZONE_NEXT_PICKUP_WAIT_SQL),
+    "zone_demand_forecast": (dispatch.zone_demand_forecast, dispatch_sql.ZONE_DEMAND_FORECAST_SQL),
 }
 
 
