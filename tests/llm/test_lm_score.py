@@ -15,15 +15,14 @@ def plain(docs, wanted):
         for k in ids:
             words.update(split[k])
             pairs.update(zip([None, *split[k]], split[k]))
-        counts[name] = words, pairs
+        counts[name] = words, pairs, sum(bool(split[k]) for k in ids)
     known = {w for w, n in counts["all"][0].items() if n >= 2}
     out = {}
     for k, words in split.items():
         loss = {}
-        for name, (single, pairs) in counts.items():
+        for name, (single, pairs, texts) in counts.items():
             own = int(name == "all" or k in wanted)
             rare, total = sum(n for w, n in single.items() if w not in known), 0.0
-            texts = sum(bool(w) for w in split.values())
             for before, word in zip([None, *words], words):
                 count = lambda w: texts if w is None else single[w] if w in known else rare
                 share = (count(word) - own + 1) / (single.total() + len(known) + 1)
@@ -50,6 +49,14 @@ def test_against_plain_models(spark, monkeypatch):
     assert found[90].score == 0
 
 
+def test_missing_and_repeated_ids(spark, monkeypatch):
+    monkeypatch.setattr(lm_score, "BLOCK_BYTES", 20)  # several blocks
+    texts = ["a b c a", "a b d", "c d a b", "b b a", "d c b a"]
+    find = lambda ids, wanted: sorted((row.n_words, round(row.target_loss, 9), round(row.background_loss, 9)) for row in lm_score.cross_entropy_difference(
+        spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string"), spark.createDataFrame([(k,) for k in wanted], "doc_id long")).collect())
+    assert find([7, 7, None, None, None], [7, 7, None]) == find([1, 2, 3, 4, 5], [1, 2])
+
+
 def test_no_rows(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert lm_score.cross_entropy_difference(none, none).count() == 0

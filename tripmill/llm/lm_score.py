@@ -76,14 +76,16 @@ class _Block:
         begins = self.first[:-1][self.n_words > 0]
         before[begins] = _START
         pairs = mix(before * _U(0xA0761D6478BD642F) + single) | _U(1)
-        grams, which, self.counts = np.unique(np.concatenate((single, pairs)), return_inverse=True, return_counts=True)
+        # The number of texts that begin is looked up like that of a pair.
+        starts = np.full(len(begins), _START | _U(1))
+        grams, which, self.counts = np.unique(np.concatenate((single, pairs, starts)), return_inverse=True, return_counts=True)
         bucket = (grams >> _U(40)) % _U(buckets)
         order = np.argsort(bucket, kind="stable")
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
-        self.grams, self.counts, which = grams[order], self.counts[order], place[which]
-        self.single, self.pairs = which[:len(single)], which[len(single):]
-        self.target_counts = np.bincount(which, np.tile(self.wanted, 2), len(grams))
+        self.grams, self.counts = grams[order], self.counts[order]
+        self.single, self.pairs, self.starts = np.split(place[which], [len(single), 2 * len(single)])
+        self.target_counts = np.bincount(place[which], np.concatenate((self.wanted, self.wanted, self.wanted[begins])), len(grams))
         self.ends = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=_U)).tolist()
         self.begins = begins
 
@@ -134,7 +136,7 @@ def _score(buckets: int) -> Callable:
         for counts, all_words, rare_words, own in ((target, target_size, target_rare, block.wanted.astype(int)), (total, size, rare, 1)):
             words = np.where(unknown, rare_words, counts[block.single])
             before = np.concatenate((words[:0], [0], words[:-1]))[:len(words)]
-            before[block.begins] = len(block.begins)
+            before[block.begins] = counts[block.starts]
             losses.append(_loss(words - own, np.maximum(before - own, 0), counts[block.pairs] - own, all_words, vocabulary + 1))
         means = [np.diff(np.concatenate(([0], np.cumsum(loss)))[block.first]) / np.maximum(block.n_words, 1) for loss in losses]
         return pa.table([block.rows.column("doc_id"), pa.array(block.n_words), *map(pa.array, means), pa.array(means[0] - means[1])],
@@ -150,12 +152,14 @@ def cross_entropy_difference(docs: DataFrame, wanted: DataFrame, id_column: str
     ``wanted`` has the ids of the documents that the target model learns from.
     Words are runs of characters other than white space, with A to Z in lower
     case. Texts without words, and NULL, score 0. Every row gets a score;
-    without wanted documents the target model is the same for all words.
+    without wanted documents the target model is the same for all words. All
+    rows that share a wanted id are wanted; a row without an id never is.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
-    number = F.pmod(F.xxhash64("doc_id"), F.lit(size // BLOCK_BYTES + 1)).cast("int").alias("block")
-    marks = wanted.select(F.col(id_column).cast("long").alias("doc_id"), F.lit(None).cast("string").alias("text"), F.lit(True).alias("wanted"))
+    # Rows without an id are spread by their text.
+    number = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(size // BLOCK_BYTES + 1)).cast("int").alias("block")
+    marks = wanted.select(F.col(id_column).cast("long").alias("doc_id"), F.lit(None).cast("string").alias("text"), F.lit(True).alias("wanted")).where("doc_id IS NOT NULL")
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"), F.lit(False).alias("wanted"))
     blocks = rows.unionAll(marks).select(number, "doc_id", "text", "wanted").groupBy("block")
     answers = blocks.applyInArrow(_ask(buckets), _ASKED).groupBy("bucket").applyInArrow(_answer, _TOLD)
