@@ -158,23 +158,23 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, window: int = WINDOW,
     up to ``slop`` places off, word-for-word ones included).
 
     The index is stored in the shared folder and searched for the items in
-    blocks of bounded size. Rows without text have no words; an item without an
+    blocks of bounded size; what one block finds is stored before the next is
+    made, so the driver and the tasks hold the phrases of one block. Rows without text have no words; an item without an
     id marks words but is not listed; repeated rows count separately.
     """
     spark = docs.sparkSession
-    path = fresh_location(spark, "positional-index")
+    path, found_path = fresh_location(spark, "positional-index"), fresh_location(spark, "benchmark-passages")
     build_index(docs, id_column, text_column).write.option("compression", "zstd").parquet(path)
     index = spark.read.schema(_INDEX).parquet(path)
-    rows = items.select(F.col("item_id").cast("string").alias("item"), F.col("text"))
+    rows = items.select(F.col("item_id").cast("string").alias("item"), F.col("text")).distinct()
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks, found = size // BLOCK_BYTES + 1, None
+    blocks = size // BLOCK_BYTES + 1
     for block in range(blocks):
         part = rows.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
         phrases = benchmark_phrases([row["text"] for row in part], window)
-        hits = index.select("segment", "n_words", "terms", "ends", "places").mapInArrow(
-            _search(phrases, [row["item"] for row in part], slop), _FOUND)
-        found = hits if found is None else found.unionAll(hits)
-    by_doc = found.groupBy("segment", "row").agg(
+        index.select("segment", "n_words", "terms", "ends", "places").mapInArrow(
+            _search(phrases, [row["item"] for row in part], slop), _FOUND).write.mode("append").parquet(found_path)
+    by_doc = spark.read.schema(_FOUND).parquet(found_path).groupBy("segment", "row").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("places")))).cast("long").alias("n_hit"),
         F.array_sort(F.collect_set(F.when(F.size("places") > 0, F.col("item")))).alias("items"),
         F.array_sort(F.collect_set("item")).alias("near_items"))
