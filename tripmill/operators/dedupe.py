@@ -52,11 +52,10 @@ def dedupe_discards(valid: DataFrame, columns: Sequence[str] = CANONICAL_COLUMNS
     """The multiset difference ``valid - dedupe_trips(valid)``: the rows deduplication removes.
 
     Works on distinct rows with their counts (one map-side combined
-    aggregate), from which the survivors are also taken, so the valid rows
-    are read once. Survivors are matched back on all columns, a key unique
-    per distinct row, so even a hot trip key spreads evenly; each distinct
-    row is then emitted ``copies - kept`` times by a two-level expansion that
-    never builds one large array.
+    aggregate), from which the survivors are also taken. Survivors are matched
+    back on all columns, a key unique per distinct row, so even a hot trip key
+    spreads evenly; each distinct row is then emitted ``copies - kept`` times.
+    ``valid`` is used on both sides of that join, so it should be a stored table.
     """
     counts = distinct_row_counts(valid, columns)
     kept = dedupe_trips(counts.select(*columns), key, order).withColumn("_kept", F.lit(1))

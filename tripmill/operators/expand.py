@@ -1,11 +1,8 @@
 """Turning a row count back into rows without a hot task.
 
-A row that stands for ``n`` identical rows is expanded directly when ``n`` is
-at most ``chunk``. Larger counts go in two steps: first into
-``ceil(n / chunk)`` chunk rows, which are hash-spread over the cluster, then
-each chunk into at most ``chunk`` rows. No task ever builds an array longer
-than ``chunk``, however large ``n`` is, and only the rare large counts pay
-for the extra shuffle.
+A row that stands for ``n`` identical rows first becomes ``ceil(n / chunk)``
+rows, which are spread over the cluster by hash; each of those then becomes at
+most ``chunk`` rows. So a single large count is shared by many tasks.
 """
 
 from __future__ import annotations
@@ -20,16 +17,7 @@ def repeat_rows(df: DataFrame, count_col: str, chunk: int = DEFAULT_CHUNK) -> Da
     """Each row repeated ``count_col`` times (rows with a count below 1 vanish)."""
     cols = df.columns
     n = F.col(count_col).cast("long")
-    one = F.lit(1).cast("long")
-
-    small = (df.where((n >= 1) & (n <= chunk))
-             .withColumn("_i", F.explode(F.sequence(one, n)))
-             .select(*cols))
-
-    chunks = df.where(n > chunk).withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk).cast("long"))))
-    spread = chunks.repartition(*[F.col(c) for c in cols], F.col("_chunk"))
-    sized = spread.withColumn("_size", F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk))
-    large = sized.withColumn("_i", F.explode(F.sequence(one, F.col("_size")))).select(*cols)
-
-    return small.unionByName(large)
+    zero, one, most = (F.lit(k).cast("long") for k in (0, 1, chunk))
+    chunks = df.where(n >= 1).withColumn("_chunk", F.explode(F.sequence(zero, F.floor((n - 1) / chunk).cast("long"))))
+    size = F.least(most, n - F.col("_chunk") * chunk)
+    return chunks.repartition(*cols, "_chunk").select(*cols, F.explode(F.sequence(one, size)).alias("_i")).select(*cols)

@@ -94,8 +94,8 @@ def silver_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dedupe_discards(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The valid rows deduplication removes."""
-    return dedupe_ops.dedupe_discards(_flow(spark, source_dir).valid)
+    """The valid rows deduplication removes, taken from the stored valid table."""
+    return dedupe_ops.dedupe_discards(valid_trips(spark, source_dir))
 
 
 def duplicate_key_profile(spark: SparkSession, source_dir: str) -> DataFrame:
