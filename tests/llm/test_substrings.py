@@ -45,8 +45,9 @@ def test_against_all_windows(spark, monkeypatch):
     docs += [(600 + k, f"a{k} {passages[3]} b{k}") for k in range(60)]
     table = spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "1 as start", "2 as covers").repartition(4)
     wanted = plain(docs, 8)
-    for common in (2000, 20):
+    for common, block in ((2000, 8 << 20), (20, 8 << 20), (20, 3000)):
         monkeypatch.setattr(substrings, "COMMON", common)
+        monkeypatch.setattr(substrings, "BLOCK_BYTES", block)
         found = substrings.remove_repeated_passages(table, window=8, anchor=5).collect()
         assert len(found) == len(docs)
         for r in found:
