@@ -59,6 +59,19 @@ def test_loads_one_by_one(spark, workdir):
     check(spark, loads, corrected)
 
 
+@pytest.mark.parametrize("few", [0, 3])
+def test_new_load_writes_only_its_own_changes(spark, workdir, monkeypatch, few):
+    monkeypatch.setattr("tripmill.plans.loads.FEW_TRIPS", few)
+    monday = [trip(total="10", dropoff=f"2021-01-05 10:20:{k:02}") for k in range(50)]
+    # Made-up late trips: a better copy, a worse one, a new trip, and a day of its own.
+    late = [trip(total="12", dropoff="2021-01-05 10:20:00"), trip(total="9", dropoff="2021-01-05 10:20:01"), trip(vendor=None), trip(pickup="2021-01-06 00:00:00")]
+    loads = TripLoads(spark, workdir)
+    for load, rows in (("a", monday), ("b", late)):
+        loads.load(frame(spark, rows), load)
+    check(spark, loads, {"a": monday, "b": late})
+    assert spark.read.parquet(f"{workdir}/silver/deduped/{LOAD}=b").count() == 4  # three trips in, one copy out
+
+
 def test_withdrawn_load(spark, workdir):
     loads = TripLoads(spark, workdir)
     loads.first_fill(frame(spark, NIGHTS["2021-01-05"]).withColumn(LOAD, F.lit("a")).unionByName(

@@ -2,17 +2,20 @@
 
 A load is whatever arrives together: one night's trips, or one micro-batch of
 a stream. Its valid and invalid trips are stored in a folder of their own, so
-loading it again replaces it. The deduplicated table is stored by pickup day.
-A load rebuilds only the days that its trips fall on, from the valid trips of
-all loads, so a better copy that arrives later replaces the one kept. Gold
-reports add up stored sums of each day and never read all trips again.
+loading it again replaces it. The deduplicated table is stored as the change
+that each load makes to it: the trips that come in, and the copies that leave
+because a better one arrived. So a new load writes and shuffles about as many
+trips as it brings, however many are stored. A load that is repeated or taken
+back has its change worked out anew, from all valid trips of the days that it
+falls on. Gold reports add up stored sums of the changes and never read all
+trips again.
 
 Layout under the root::
 
     silver/valid/Load=<load>/PickUpDay=<day>     Parquet
     silver/invalid/Load=<load>                   CSV with header, original text
-    silver/deduped/PickUpDay=<day>               Parquet
-    silver/day_sums/PickUpDay=<day>              Parquet, partial sums of the reports
+    silver/deduped/Load=<load>/PickUpDay=<day>   Parquet, trips that came in (Kept above 0) or left (below 0)
+    silver/sums/Load=<load>                      Parquet, partial sums of the reports
     silver/withdrawn/Load=<load>                 Parquet, what taking a load back changed
     gold/locations gold/vendors                  CSV with header
     gold/vendor_history/Load=<load>              Parquet, the vendors report after each load
@@ -23,7 +26,10 @@ are stored last, so until then the layers know which days it fell on before.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,14 +44,18 @@ LOAD = "Load"
 DAY = "PickUpDay"
 #: The day of trips without a pickup time, or with one outside the years 2000 to 2099.
 NO_DAY = "other"
-SILVER_DAY_SUMS = "silver/day_sums"
+#: How often a trip comes into the deduplicated table with a load; below 0 if it leaves.
+KEPT = "Kept"
+#: Up to so many new trips are sent to all tasks to find their stored copies.
+FEW_TRIPS = 100_000
+SILVER_SUMS = "silver/sums"
 SILVER_WITHDRAWN = "silver/withdrawn"
 GOLD_VENDOR_HISTORY = "gold/vendor_history"
 
-_BY_DAY = T.StructType([*TYPED_SCHEMA, T.StructField(DAY, T.StringType())])
 _BY_LOAD = T.StructType([*TYPED_SCHEMA, T.StructField(LOAD, T.StringType()), T.StructField(DAY, T.StringType())])
-_DAY_SUMS = "Report string, Id int, Trips bigint, " + "".join(
-    f"Sum_{m} decimal(22,2), Count_{m} bigint, " for m in report_sums.MEASURES) + f"{DAY} string"
+_CHANGES = T.StructType([*TYPED_SCHEMA, T.StructField(KEPT, T.IntegerType()), *_BY_LOAD[-2:]])
+_SUMS = f"{KEPT} int, Report string, Id int, Trips bigint, " + "".join(
+    f"Sum_{m} decimal(22,2), Count_{m} bigint, " for m in report_sums.MEASURES) + f"{LOAD} string"
 _HISTORY = T.StructType([VENDORS_SCHEMA["VendorId"], T.StructField("Trips", T.LongType()), *VENDORS_SCHEMA[1:], T.StructField(LOAD, T.StringType())])
 
 
@@ -80,7 +90,7 @@ class TripLoads:
 
     def deduped(self) -> DataFrame:
         """The deduplicated trips of all loads."""
-        return sinks.read_parquet(self.spark, self._path(SILVER_DEDUPED), _BY_DAY).select(*CANONICAL_COLUMNS)
+        return _in_force(self._changes()).select(*CANONICAL_COLUMNS)
 
     def vendor_history(self) -> DataFrame:
         """The vendors report as it stood after each load."""
@@ -92,21 +102,23 @@ class TripLoads:
 
         If the load was stored before, its earlier trips are taken out.
         """
-        valid = _with_day(validate.valid_trips(trips)).persist()
-        try:
-            now, before = _days(valid), self._days_of(load)
-            touched = F.col(DAY).isin(list(now | before))
-            others = self.valid().where((F.col(LOAD) != load) & touched).drop(LOAD)
-            self._rebuild(others.unionByName(valid), touched)
-            if before - now:
-                for day in before - now - _days(others.where(F.col(DAY).isin(list(before - now)))):
-                    self._empty_day(day)
+        before = _days(self.valid().select(LOAD, DAY).unionByName(self._changes().select(LOAD, DAY)).where(F.col(LOAD) == load))
+        with _persisted(_with_day(validate.valid_trips(trips))) as valid:
+            counts = {row[DAY]: row["count"] for row in valid.groupBy(DAY).count().collect()}
+            touched = (F.col(LOAD) != load) & F.col(DAY).isin([*(counts.keys() | before)])
+            others = self._changes().where(touched).drop(LOAD)
+            with _persisted(others if before else _copies_of(valid, counts, others)) as stored:
+                # Other loads' changes may rest on trips that this load had before, so then all copies are compared.
+                rivals = self.valid().where(touched).drop(LOAD) if before else _in_force(stored)
+                kept = dedupe.dedupe_trips(valid.unionByName(rivals), key=(*TRIP_KEY, DAY)).withColumn(KEPT, F.lit(1))
+                change = _add_up(kept.unionByName(stored.withColumn(KEPT, -F.col(KEPT)))).where(F.col(KEPT) != 0)
+                change.hint("rebalance", DAY).write.mode("overwrite").partitionBy(DAY).parquet(self._path(SILVER_DEDUPED, load))
+            sums = report_sums.report_sums(self._changes().where(F.col(LOAD) == load), KEPT)
+            sinks.write_parquet(sums, self._path(SILVER_SUMS, load), mode="overwrite")
             self._publish()
-            sinks.write_parquet(report_sums.vendor_report(self._day_sums()), self._path(GOLD_VENDOR_HISTORY, load), mode="overwrite")
+            sinks.write_parquet(report_sums.vendor_report(self._sums()), self._path(GOLD_VENDOR_HISTORY, load), mode="overwrite")
             sinks.write_csv(validate.invalid_trips(trips), self._path(SILVER_INVALID, load), mode="overwrite")
             valid.write.mode("overwrite").partitionBy(DAY).parquet(self._path(SILVER_VALID, load))
-        finally:
-            valid.unpersist()
 
     def first_fill(self, trips: DataFrame) -> None:
         """Store many loads at once under a new root; ``trips`` names each trip's load in ``Load``.
@@ -117,7 +129,9 @@ class TripLoads:
         valid = _with_day(validate.valid_trips(trips, keep=(LOAD,)))
         valid.write.partitionBy(LOAD, DAY).parquet(self._path(SILVER_VALID))
         sinks.write_csv(validate.invalid_trips(trips, keep=(LOAD,)), self._path(SILVER_INVALID), partition_by=(LOAD,))
-        self._rebuild(self.valid().drop(LOAD), F.lit(True))
+        kept = dedupe.dedupe_trips(self.valid(), key=(*TRIP_KEY, DAY)).withColumn(KEPT, F.lit(1))
+        kept.hint("rebalance", LOAD, DAY).write.partitionBy(LOAD, DAY).parquet(self._path(SILVER_DEDUPED))
+        report_sums.report_sums(self._changes(), LOAD, KEPT).write.partitionBy(LOAD).parquet(self._path(SILVER_SUMS))
         self._publish()
 
     def withdraw(self, load: str) -> DataFrame:
@@ -141,31 +155,36 @@ class TripLoads:
         """Pickup days of the stored trips of a load."""
         return _days(self.valid().where(F.col(LOAD) == load))
 
-    def _rebuild(self, valid: DataFrame, days: Column) -> None:
-        """Deduplicate the chosen days anew, from all their valid trips, and add up their sums."""
-        self._replace_days(dedupe.dedupe_trips(valid, key=(*TRIP_KEY, DAY)).hint("rebalance", DAY), SILVER_DEDUPED)
-        deduped = sinks.read_parquet(self.spark, self._path(SILVER_DEDUPED), _BY_DAY).where(days)
-        self._replace_days(report_sums.report_sums(deduped, DAY), SILVER_DAY_SUMS)
+    def _changes(self) -> DataFrame:
+        """The changes that all loads make to the deduplicated table."""
+        return sinks.read_parquet_if_stored(self.spark, self._path(SILVER_DEDUPED), _CHANGES)
 
-    def _replace_days(self, rows: DataFrame, dataset: str) -> None:
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(self._path(dataset))
+    def _sums(self) -> DataFrame:
+        """The sums of the deduplicated trips, from those of all changes."""
+        def total(column: str) -> Column:
+            return F.sum(F.col(KEPT) * F.col(column))
 
-    def _empty_day(self, day: str) -> None:
-        for dataset in (SILVER_DEDUPED, SILVER_DAY_SUMS):
-            path = f"{self._path(dataset)}/{DAY}={day}"
-            rows = self.spark.read.parquet(path)
-            self.spark.createDataFrame([], rows.schema).write.mode("overwrite").parquet(path)
-
-    def _day_sums(self) -> DataFrame:
-        return self.spark.read.schema(_DAY_SUMS).parquet(self._path(SILVER_DAY_SUMS))
+        sums = [f(m) for m in report_sums.MEASURES for f in (
+            lambda m: F.when(total(f"Count_{m}") > 0, total(f"Sum_{m}")).alias(f"Sum_{m}"), lambda m: total(f"Count_{m}").alias(f"Count_{m}"))]
+        changes = self.spark.read.schema(_SUMS).parquet(self._path(SILVER_SUMS))
+        return changes.groupBy("Report", "Id").agg(total("Trips").alias("Trips"), *sums).where("Trips > 0")
 
     def _publish(self) -> None:
-        """Write both Gold reports from the sums of all days."""
-        sums = self._day_sums()
+        """Write both Gold reports from the sums of all changes."""
+        sums = self._sums()
         sinks.write_csv(report_sums.vendor_report(sums).drop("Trips"), self._path(GOLD_VENDORS), mode="overwrite")
         sinks.write_csv(report_sums.location_report(sums), self._path(GOLD_LOCATIONS), mode="overwrite")
 
 
+@contextmanager
+def _persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def _with_day(valid: DataFrame) -> DataFrame:
     return valid.withColumn(DAY, pickup_day())
 
@@ -173,3 +192,31 @@ def _with_day(valid: DataFrame) -> DataFrame:
 def _days(valid: DataFrame) -> set[str]:
     """The pickup days of the trips; see :func:`pickup_day` for how many there can be."""
     return {row[0] for row in valid.select(DAY).distinct().collect()}
+
+
+def _in_force(changes: DataFrame) -> DataFrame:
+    """The trips that came in with one of the changes and did not leave with another."""
+    return _add_up(changes).where(F.col(KEPT) > 0).drop(KEPT)
+
+
+def _add_up(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(*CANONICAL_COLUMNS, DAY).agg(F.sum(KEPT).cast("int").alias(KEPT))
+
+
+def _copies_of(trips: DataFrame, counts: dict[str, int], stored: DataFrame) -> DataFrame:
+    """The stored rows with the key of one of the trips, of which ``counts`` tells how many fall on each day.
+
+    Days with few of the trips, such as late ones, are looked through where
+    they are stored; only days with many of them are shuffled.
+    """
+    few, total = [], 0
+    for day, count in sorted(counts.items(), key=lambda item: item[1]):
+        total += count
+        if total <= FEW_TRIPS:
+            few.append(day)
+    found = []
+    for days, send in ((few, F.broadcast), (list(counts.keys() - set(few)), lambda keys: keys)):
+        if days or not found:
+            keys, rows = (df.where(F.col(DAY).isin(days)) for df in (trips.select(*TRIP_KEY, DAY), stored))
+            found.append(rows.join(send(keys), dedupe.null_safe_join_condition(rows, keys, TRIP_KEY), "left_semi"))
+    return reduce(DataFrame.unionByName, found)
