@@ -128,3 +128,8 @@ def test_versions(spark, partitions):
     found = trip_versions(received(spark, rows).repartition(partitions)).select("Version", "TotalAmount", "TipAmount", "ValidFrom", "ValidTo")
     assert normalise(found.collect()) == normalise([
         (1, 10, None, "2021-01-05 11:00:00", "2021-01-05 12:00:00"), (2, 12, None, "2021-01-05 12:00:00", "2021-01-06 10:00:00"), (3, 12, 0, "2021-01-06 10:00:00", None)])
+
+
+def test_fields_are_parsed_beside_their_check(spark):
+    plan = validate.valid_trips(frame(spark, [trip()]))._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Generate" in line and "RLIKE" in line]

@@ -7,6 +7,8 @@ read as meant join the valid ones; the others stay quarantined, text unchanged.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,10 @@ _SHORT_TIME = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2})$"
 
 
 def standard_notation(name: str) -> Column:
-    """The text of a canonical column with known other notations rewritten."""
+    """The text of a canonical column with known other notations rewritten.
+
+    Each of them holds a slash, a dollar sign or a comma, so other text is left as it is.
+    """
     text, kind = parse.clean(name), parse.COLUMN_KINDS[name]
     if kind == "whole":
         return F.col(name)
@@ -32,7 +37,8 @@ def standard_notation(name: str) -> Column:
         text = F.regexp_replace(text, _SHORT_TIME, "$3-$1-$2 $4:00")
     if kind == "decimal":
         text = F.translate(F.regexp_replace(text, r"^(-?)\$([0-9])", "$1$2"), ",", ".")
-    return F.nullif(text, F.lit("N/A"))
+    other = reduce(Column.__or__, [F.col(name).contains(sign) for sign in ("/$," if kind == "decimal" else "/")])
+    return F.when(other, F.nullif(text, F.lit("N/A"))).otherwise(F.col(name))
 
 
 def _reread(trips: DataFrame) -> DataFrame:
