@@ -124,3 +124,17 @@ def test_demand_hours_are_wall_clock_hours(spark):
         assert reports.zone_hour_demand(trips).first().PickUpHour == datetime.datetime(2021, 3, 14, 2)
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_lines_meet_their_header_without_a_shuffle(spark, workdir):
+    names = list(YELLOW.sources.values())
+    for k, own in enumerate((names, names[::-1])):
+        spark.createDataFrame([tuple(str(names.index(name)) for name in own)], ", ".join(f"`{name}` string" for name in own)).write.option("header", True).csv(f"{workdir}/part={k}")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        feed = feeds.read_feed_csv(spark, f"{workdir}/*")
+        assert "SortMergeJoin" not in feed._jdf.queryExecution().executedPlan().toString()
+        assert [row.asDict() for row in feed.collect()] == [{name.lower(): str(k) for k, name in enumerate(names)}] * 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
