@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import normalise, same_rows
-from tripmill.operators import dedupe, reports, validate
+from tripmill.operators import dedupe, report_sums, reports, validate
 from tripmill.plans.arrivals import lateness_profile, trip_versions
 from tripmill.plans.layers import GOLD_LOCATIONS, GOLD_VENDORS, SILVER_DEDUPED, SILVER_INVALID, SILVER_VALID, Layers
 from tripmill.plans.loads import LOAD, TripLoads
@@ -72,6 +72,22 @@ def test_new_load_writes_only_its_own_changes(spark, workdir, monkeypatch, few):
     assert spark.read.parquet(f"{workdir}/silver/deduped/{LOAD}=b").count() == 4  # three trips in, one copy out
 
 
+def test_reports_read_the_totals_of_all_loads(spark, workdir, monkeypatch):
+    """However many loads are stored, the reports read one small table of totals."""
+    read = []
+    for name in ("vendor_report", "location_report"):
+        report = getattr(report_sums, name)
+        monkeypatch.setattr(report_sums, name, lambda sums, report=report: read.append(sums.inputFiles()) or report(sums))
+    loads = TripLoads(spark, workdir)
+    # Made-up nights: trips that come twice, without zones, and nothing at all.
+    no_zones = ("1", "2021-01-05 10:00:00", None, None, None, "1", None, None, None)
+    nights = {"a": [trip(), trip(), no_zones], "b": [no_zones, trip(total="12")], "c": []}
+    for night, rows in nights.items():
+        loads.load(frame(spark, rows), night)
+    check(spark, loads, nights)
+    assert len(read) == 6 and all("/silver/totals/" in file for files in read for file in files)
+
+
 def test_withdrawn_load(spark, workdir):
     loads = TripLoads(spark, workdir)
     loads.first_fill(frame(spark, NIGHTS["2021-01-05"]).withColumn(LOAD, F.lit("a")).unionByName(

@@ -16,6 +16,7 @@ Layout under the root::
     silver/invalid/Load=<load>                   CSV with header, original text
     silver/deduped/Load=<load>/PickUpDay=<day>   Parquet, trips that came in (Kept above 0) or left (below 0)
     silver/sums/Load=<load>                      Parquet, partial sums of the reports
+    silver/totals                                Parquet, the sums of all loads added up
     silver/withdrawn/Load=<load>                 Parquet, what taking a load back changed
     gold/locations gold/vendors                  CSV with header
     gold/vendor_history/Load=<load>              Parquet, the vendors report after each load
@@ -49,6 +50,7 @@ KEPT = "Kept"
 #: Up to so many new trips are sent to all tasks to find their stored copies.
 FEW_TRIPS = 100_000
 SILVER_SUMS = "silver/sums"
+SILVER_TOTALS = "silver/totals"
 SILVER_WITHDRAWN = "silver/withdrawn"
 GOLD_VENDOR_HISTORY = "gold/vendor_history"
 
@@ -102,21 +104,21 @@ class TripLoads:
 
         If the load was stored before, its earlier trips are taken out.
         """
-        before = _days(self.valid().select(LOAD, DAY).unionByName(self._changes().select(LOAD, DAY)).where(F.col(LOAD) == load))
+        changes = self._changes()
+        before = _days(self.valid().select(LOAD, DAY).unionByName(changes.select(LOAD, DAY)).where(F.col(LOAD) == load))
         with _persisted(_with_day(validate.valid_trips(trips))) as valid:
             counts = {row[DAY]: row["count"] for row in valid.groupBy(DAY).count().collect()}
             touched = (F.col(LOAD) != load) & F.col(DAY).isin([*(counts.keys() | before)])
-            others = self._changes().where(touched).drop(LOAD)
+            others = changes.where(touched).drop(LOAD)
             with _persisted(others if before else _copies_of(valid, counts, others)) as stored:
                 # Other loads' changes may rest on trips that this load had before, so then all copies are compared.
                 rivals = self.valid().where(touched).drop(LOAD) if before else _in_force(stored)
                 kept = dedupe.dedupe_trips(valid.unionByName(rivals), key=(*TRIP_KEY, DAY)).withColumn(KEPT, F.lit(1))
                 change = _add_up(kept.unionByName(stored.withColumn(KEPT, -F.col(KEPT)))).where(F.col(KEPT) != 0)
                 change.hint("rebalance", DAY).write.mode("overwrite").partitionBy(DAY).parquet(self._path(SILVER_DEDUPED, load))
-            sums = report_sums.report_sums(self._changes().where(F.col(LOAD) == load), KEPT)
-            sinks.write_parquet(sums, self._path(SILVER_SUMS, load), mode="overwrite")
-            self._publish()
-            sinks.write_parquet(report_sums.vendor_report(self._sums()), self._path(GOLD_VENDOR_HISTORY, load), mode="overwrite")
+            written = sinks.read_parquet(self.spark, self._path(SILVER_DEDUPED, load), _CHANGES)
+            sinks.write_parquet(report_sums.report_sums(written, KEPT), self._path(SILVER_SUMS, load), mode="overwrite")
+            self._publish(load)
             sinks.write_csv(validate.invalid_trips(trips), self._path(SILVER_INVALID, load), mode="overwrite")
             valid.write.mode("overwrite").partitionBy(DAY).parquet(self._path(SILVER_VALID, load))
 
@@ -169,11 +171,19 @@ class TripLoads:
         changes = self.spark.read.schema(_SUMS).parquet(self._path(SILVER_SUMS))
         return changes.groupBy("Report", "Id").agg(total("Trips").alias("Trips"), *sums).where("Trips > 0")
 
-    def _publish(self) -> None:
-        """Write both Gold reports from the sums of all changes."""
-        sums = self._sums()
-        sinks.write_csv(report_sums.vendor_report(sums).drop("Trips"), self._path(GOLD_VENDORS), mode="overwrite")
-        sinks.write_csv(report_sums.location_report(sums), self._path(GOLD_LOCATIONS), mode="overwrite")
+    def _publish(self, load: str | None = None) -> None:
+        """Write both Gold reports, and the vendors report into the history of ``load``.
+
+        The sums of all changes are added up once and stored. Every report reads that small table.
+        """
+        sums, path = self._sums(), self._path(SILVER_TOTALS)
+        sinks.write_parquet(sums, path, mode="overwrite")
+        totals = sinks.read_parquet(self.spark, path, sums.schema)
+        vendors = report_sums.vendor_report(totals)
+        sinks.write_csv(vendors.drop("Trips"), self._path(GOLD_VENDORS), mode="overwrite")
+        sinks.write_csv(report_sums.location_report(totals), self._path(GOLD_LOCATIONS), mode="overwrite")
+        if load is not None:
+            sinks.write_parquet(vendors, self._path(GOLD_VENDOR_HISTORY, load), mode="overwrite")
 
 
 @contextmanager
