@@ -72,6 +72,24 @@ def test_new_load_writes_only_its_own_changes(spark, workdir, monkeypatch, few):
     assert spark.read.parquet(f"{workdir}/silver/deduped/{LOAD}=b").count() == 4  # three trips in, one copy out
 
 
+def test_trips_of_a_load_are_read_once(spark, workdir):
+    """Valid and invalid trips come from one pass over the source, also when a load holds only one kind."""
+    reads = spark.sparkContext.accumulator(0)
+
+    def seen(vendor):
+        reads.add(1)
+        return vendor
+
+    loads, count = TripLoads(spark, workdir), F.udf(seen, "string").asNondeterministic()
+    # Made-up loads: both kinds with repeats and empty text, only invalid trips, only valid ones.
+    nights = {"a": [trip(), trip(), trip(vendor=None), trip(passengers=""), trip(passengers=None), trip(total="oops"), trip(total="oops")],
+              "b": [trip(passengers="0"), (None,) * 9], "c": [trip(total="11")]}
+    for night, rows in nights.items():
+        loads.load(frame(spark, rows).withColumn("VendorId", count("VendorId")), night)
+    assert reads.value == sum(map(len, nights.values()))
+    check(spark, loads, nights)
+
+
 def test_reports_read_the_totals_of_all_loads(spark, workdir, monkeypatch):
     """However many loads are stored, the reports read one small table of totals."""
     read = []

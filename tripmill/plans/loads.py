@@ -47,6 +47,8 @@ DAY = "PickUpDay"
 NO_DAY = "other"
 #: How often a trip comes into the deduplicated table with a load; below 0 if it leaves.
 KEPT = "Kept"
+#: The original text of a load's invalid trips, while the load is taken in.
+REJECTED = "Rejected"
 #: Up to so many new trips are sent to all tasks to find their stored copies.
 FEW_TRIPS = 100_000
 SILVER_SUMS = "silver/sums"
@@ -106,7 +108,8 @@ class TripLoads:
         """
         changes = self._changes()
         before = _days(self.valid().select(LOAD, DAY).unionByName(changes.select(LOAD, DAY)).where(F.col(LOAD) == load))
-        with _persisted(_with_day(validate.valid_trips(trips))) as valid:
+        with _persisted(_with_day(validate.valid_trips(trips, rejected=REJECTED))) as checked:
+            valid = checked.where(F.col(REJECTED).isNull()).drop(REJECTED)
             counts = {row[DAY]: row["count"] for row in valid.groupBy(DAY).count().collect()}
             touched = (F.col(LOAD) != load) & F.col(DAY).isin([*(counts.keys() | before)])
             others = changes.where(touched).drop(LOAD)
@@ -119,7 +122,7 @@ class TripLoads:
             written = sinks.read_parquet(self.spark, self._path(SILVER_DEDUPED, load), _CHANGES)
             sinks.write_parquet(report_sums.report_sums(written, KEPT), self._path(SILVER_SUMS, load), mode="overwrite")
             self._publish(load)
-            sinks.write_csv(validate.invalid_trips(trips), self._path(SILVER_INVALID, load), mode="overwrite")
+            sinks.write_csv(validate.invalid_trips(checked, rejected=REJECTED), self._path(SILVER_INVALID, load), mode="overwrite")
             valid.write.mode("overwrite").partitionBy(DAY).parquet(self._path(SILVER_VALID, load))
 
     def first_fill(self, trips: DataFrame) -> None:
